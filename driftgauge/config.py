@@ -9,6 +9,20 @@ AUXILIARY_SITE_ID = 9999
 AUXILIARY_SOURCE_FILE = "2024_reference"
 AUXILIARY_SLOT = 0
 
+# The depths measured by hand at the auxiliary plot in autumn 2024: local day and inches.
+AUTUMN_2024_DEPTHS = (
+    ("2024-10-16", 0),
+    ("2024-10-20", 0),
+    ("2024-10-26", 0),
+    ("2024-10-29", 7.5),
+    ("2024-10-31", 0),
+    ("2024-11-01", 8),
+    ("2024-11-02", 7),
+    ("2024-11-04", 5),
+    ("2024-11-05", 4),
+    ("2024-11-06", 3.5),
+)
+
 
 @dataclass(frozen=True)
 class Preset:

@@ -26,7 +26,7 @@ PREDICTED = "predicted_snow_depth_cm"
 
 TREES_PER_GROVE = 50
 _SEED_STRIDE = 1_000_003
-_SPLIT_STATISTICS_MB = 64
+_SPLIT_STATISTICS_MB = 128
 
 # Each running fit caches its own copy of the training rows, however many callers there are.
 _fit_slots = threading.BoundedSemaphore(MAX_CONCURRENT_FITS)

@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 _STARTUP_SETTINGS = {
@@ -24,8 +23,8 @@ _SQL_DEFAULTS = {
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. `settings` win over the library's own choices."""
-    conf = SparkConf(loadDefaults=False).setAll([*{**_STARTUP_SETTINGS, **(settings or {})}.items()])
-    spark = SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
+    chosen = {**_STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
     configured = spark.sparkContext.getConf()
     for key, value in _SQL_DEFAULTS.items():
         if not configured.contains(key):

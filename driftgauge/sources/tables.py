@@ -98,3 +98,17 @@ def read_inputs(
         auxiliary=read_auxiliary(spark, data_dir),
         sheet_layout=layout,
     )
+
+
+def write_inputs(inputs: Inputs, data_dir: str) -> None:
+    """Store inputs as new landing tables. Fails rather than replace a table that is there."""
+    file_path = F.concat(F.lit(SENSOR_FOLDER), "source_file").alias("file_path")
+    contents = {
+        "sensor_files": inputs.files.select("file_id", file_path, "header_text"),
+        "sensor_lines": inputs.lines,
+        "depth_sheet": inputs.sheet,
+    }
+    if inputs.auxiliary is not None:
+        contents |= {"aux_lines": inputs.auxiliary.lines, "aux_depths": inputs.auxiliary.depths}
+    for table, rows in contents.items():
+        rows.write.parquet(table_path(data_dir, table))

@@ -74,7 +74,8 @@ def start_depth_scoring(
     model = DepthModel.load(sensors.lines.sparkSession, model_path)
 
     def depths(days: DataFrame) -> DataFrame:
-        features = feature_days(days.withColumn("is_dropped", F.lit(False)), sensors.catalog, preset)
-        return model.score(features).select("source_file", "date", "n_samples", PREDICTED)
+        all_kept = sensors.catalog.attach(days).withColumn("is_dropped", F.lit(False))
+        scored = model.score(feature_days(all_kept, sensors.catalog, preset))
+        return scored.select("source_file", "date", "n_samples", PREDICTED)
 
     return _follow_revised_days(sensors, preset, depths, folder, every, period)
