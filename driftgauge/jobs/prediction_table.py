@@ -10,7 +10,12 @@ from driftgauge.models.forest import PREDICTED, DepthModel
 from driftgauge.operators.catalog import SensorData
 from driftgauge.operators.features import feature_days
 from driftgauge.operators.screening import header_is_usable
-from driftgauge.operators.training import labelled_sensors, scored_channel_days, training_set
+from driftgauge.operators.training import (
+    auxiliary_channel_days,
+    labelled_sensors,
+    scored_channel_days,
+    training_set,
+)
 from driftgauge.sources.inputs import Inputs
 from driftgauge.storage.versioned_table import VersionedTable, by_period
 
@@ -43,9 +48,9 @@ class PredictionTable:
         if self._table.has_version(delivery):
             return
         is_trained = DepthModel.is_saved(self._spark, self._model_path)
-        sensors = labelled_sensors(inputs, with_auxiliary=self._rollup.is_empty())
+        sensors = labelled_sensors(inputs, with_auxiliary=not is_trained)
         sensors = sensors.where(header_is_usable(EXTENDED.strict))
-        self._rollup.add(delivery, sensors)
+        self._rollup.add(delivery, sensors.where(~F.col("is_auxiliary")))
         model = DepthModel.load(self._spark, self._model_path) if is_trained else self._train(sensors)
 
         published = self._table.latest_version()
@@ -61,7 +66,9 @@ class PredictionTable:
         self._table.merge(delivery, changes, _DAY, delete_if=F.col(PREDICTED).isNull())
 
     def _train(self, sensors: SensorData) -> DepthModel:
-        training = training_set(sensors, EXTENDED, self._rollup.read())
+        auxiliary = auxiliary_channel_days(sensors, EXTENDED)
+        days = self._rollup.read().select(*auxiliary.columns).union(auxiliary)
+        training = training_set(sensors, EXTENDED, days)
         training.require_sensor_rows()
         model = DepthModel.fit(training.rows, self._forest)
         model.save(self._spark, self._model_path)

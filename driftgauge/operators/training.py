@@ -86,6 +86,12 @@ def labelled_sensors(inputs: Inputs, with_auxiliary: bool = False) -> SensorData
     return SensorData(Lookup.of(catalog, ["file_id"]), lines)
 
 
+def auxiliary_channel_days(sensors: SensorData, preset: Preset) -> DataFrame:
+    """The rollup of the auxiliary file alone."""
+    own_lines = sensors.lines.where(F.col("file_id") == _AUXILIARY_FILE_ID)
+    return channel_days(sensors.where(F.col("is_auxiliary")).with_lines(own_lines), preset.zone)
+
+
 def labelled_channel_days(sensors: SensorData, preset: Preset) -> DataFrame:
     """The least of the rollup that training needs: labelled days, and the faults of all others."""
     candidates = sensors.where(has_labels() & header_is_usable(preset.strict))
@@ -132,19 +138,18 @@ def training_set(sensors: SensorData, preset: Preset, days: DataFrame | None = N
     )
     training = TrainingSet(rows, **counts)
     if preset.uses_auxiliary:
-        _report_auxiliary(training, sensors.where(F.col("is_auxiliary")), preset)
+        _report_auxiliary(training, sensors, preset)
     return training
 
 
-def _report_auxiliary(training: TrainingSet, auxiliary: SensorData, preset: Preset) -> None:
+def _report_auxiliary(training: TrainingSet, sensors: SensorData, preset: Preset) -> None:
     if training.n_auxiliary_rows:
         log.info("added %d training rows from the auxiliary file", training.n_auxiliary_rows)
         return
+    auxiliary = sensors.catalog.where(F.col("is_auxiliary"))
     reason = "missing"
-    if not auxiliary.catalog.table.isEmpty():
-        own_lines = auxiliary.lines.where(F.col("file_id") == _AUXILIARY_FILE_ID)
-        days = channel_days(auxiliary.with_lines(own_lines), preset.zone)
-        reason = audit_files(days, auxiliary.catalog, preset).first().status
+    if not auxiliary.table.isEmpty():
+        reason = audit_files(auxiliary_channel_days(sensors, preset), auxiliary, preset).first().status
     log.warning("going on without the auxiliary file: %s", reason)
 
 

@@ -6,7 +6,15 @@ The statements favour being obviously right over being fast, and share no code w
 from importlib.resources import files
 
 
+def _read(name: str) -> str:
+    return files(__name__).joinpath(f"{name}.sql").read_text("utf-8")
+
+
+def over_definitions(query: str) -> str:
+    """A query preceded by the definitions that all statements share."""
+    return f"{_read('definitions')}SELECT * FROM (\n{query})"
+
+
 def statement(name: str) -> str:
-    """The SQL in `<name>.sql`, preceded by the definitions that all statements share."""
-    shared, body = (files(__name__).joinpath(f"{n}.sql").read_text("utf-8") for n in ("definitions", name))
-    return f"{shared}SELECT * FROM (\n{body})"
+    """The complete statement of the plan with that name."""
+    return over_definitions(_read(name))

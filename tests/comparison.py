@@ -4,6 +4,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -20,6 +21,11 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
+def read_csv_parts(folder: Path) -> pd.DataFrame:
+    """The rows of a CSV output, its parts taken in name order."""
+    return pd.concat(map(pd.read_csv, sorted(folder.glob("*.csv"))), ignore_index=True)
+
+
 def _plain_type(column_type: pa.DataType) -> pa.DataType:
     if pa.types.is_timestamp(column_type):
         return pa.timestamp("us")

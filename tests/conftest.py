@@ -2,11 +2,14 @@
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from driftgauge.session import build_session
+from driftgauge.storage.filesystem import FileSystem
 from tests import scenarios
 
 
@@ -47,6 +50,25 @@ def no_broadcast(set_conf) -> None:
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
+@pytest.fixture
+def crash_before_commit(monkeypatch) -> Callable[[str], AbstractContextManager]:
+    """A block that must fail, after the data of the named table is written but before its commit."""
+    create_json = FileSystem.create_json
+
+    @contextmanager
+    def crashing(table: str) -> Iterator[None]:
+        def create_or_crash(fs: FileSystem, path: str, content) -> None:
+            if Path(path.replace("/_commits/", "/")).parent.name.startswith(table):
+                raise OSError("simulated crash")
+            create_json(fs, path, content)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
+            patch.setattr(FileSystem, "create_json", create_or_crash)
+            yield
+
+    return crashing
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"

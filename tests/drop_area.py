@@ -20,9 +20,11 @@ Line = str | None | tuple[str | None, datetime | None]
 
 
 def _write(rows: list[tuple], schema: pa.Schema, path: Path) -> None:
-    """Rows are stored backwards, since their stored order must not matter."""
+    """Rows are stored backwards, since their order must not matter. The file appears whole."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in reversed(rows)], schema), path)
+    hidden = path.with_name(f".{path.name}")
+    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in reversed(rows)], schema), hidden)
+    hidden.rename(path)
 
 
 def add_lines(data_dir: str | Path, rows: list[tuple], part: str) -> None:
