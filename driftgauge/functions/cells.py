@@ -32,6 +32,7 @@ MISSING_TOKENS = (
 
 # Possessive quantifiers keep matching linear and off the stack, however long the text is.
 _NUMBER = r"^[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
+_PLAIN_DECIMAL = r"^-?+[0-9]{1,99}+(?:\.[0-9]*+)?+\z"
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _CELL_AFTER_COMMA = rf',((?:"{_INSIDE_QUOTES}"?+)?+[^,]*+)'
 _QUOTED_CELL = rf'(?s)^"({_INSIDE_QUOTES})"?+(.*)'
@@ -60,14 +61,14 @@ def unquote(cell: Column) -> Column:
     return F.when(cell.startswith('"'), F.concat(inside, trailing)).otherwise(cell)
 
 
-def cell_value(cells: Column, position: Column) -> Column:
-    """The unquoted, unpadded value at a position counted from 0; null if the line is too short."""
-    return strip_padding(unquote(F.get(cells, position)))
+def cell_value(cell: Column) -> Column:
+    """A cell of `split_cells` without its quoting and padding."""
+    return strip_padding(unquote(cell))
 
 
 def is_missing(value: Column) -> Column:
     """Whether an unpadded value stands for "no value"."""
-    return value.isNull() | value.isin(*MISSING_TOKENS)
+    return F.coalesce(value, F.lit("")).isin(*MISSING_TOKENS)
 
 
 def to_number(value: Column) -> Column:
@@ -78,3 +79,11 @@ def to_number(value: Column) -> Column:
     """
     number = F.when(value.rlike(_NUMBER), value.cast("double"))
     return F.nanvl(number + number * 0, F.lit(None))
+
+
+def cell_number(cell: Column) -> Column:
+    """The number in a cell of `split_cells`, or null.
+
+    This runs for every cell of every line. Nearly all are plain decimals, which are cast at once.
+    """
+    return F.when(cell.rlike(_PLAIN_DECIMAL), cell.cast("double")).otherwise(to_number(cell_value(cell)))

@@ -9,8 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftgauge.functions.arrays import array_literal
-from driftgauge.operators.features import collect_per_feature, feature_values
+from driftgauge.operators.features import collect_per_feature, feature_values, values_in_order
 from driftgauge.operators.lookup import hashed_slice
 from driftgauge.operators.medians import exact_medians
 from driftgauge.operators.training import ROW_KEY
@@ -41,25 +40,13 @@ class MedianFill:
         learnt = collect_per_feature(training_medians(rows, n_rows).select("feature", "median"))
         return cls([row.feature for row in learnt], [row.median for row in learnt])
 
-    def _aligned(self, with_medians: bool) -> Column:
-        known = F.map_from_arrays(
-            array_literal(self.features, "string"), array_literal(self.medians, "double")
-        )
-        # The zipped map starts with the first map's keys, in their order; unknown features follow.
-        zipped = F.map_zip_with(
-            known,
-            "features",
-            lambda _, median, value: F.coalesce(value, median) if with_medians else value,
-        )
-        return F.slice(F.map_values(zipped), 1, len(self.features))
-
     def values(self) -> Column:
         """Of a row with `features`: one value per known feature, gaps filled."""
-        return self._aligned(with_medians=True)
+        return values_in_order(self.features, self.medians)
 
     def n_known(self) -> Column:
         """Of a row with `features`: how many known features have a value of their own."""
-        return F.size(F.array_compact(self._aligned(with_medians=False)))
+        return F.size(F.array_compact(values_in_order(self.features)))
 
     def vector(self) -> Column:
         """`values` as the finite vector that tree models take.

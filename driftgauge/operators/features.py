@@ -4,6 +4,7 @@ Layouts differ between files, so feature names stay data: rows of a long table,
 They become columns or vector slots only against a *vocabulary*, the names that a set of files has.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
@@ -13,7 +14,7 @@ from driftgauge.config import Preset
 from driftgauge.errors import TooManyFeaturesError
 from driftgauge.functions.arrays import array_literal
 from driftgauge.operators import rollup
-from driftgauge.operators.catalog import SensorData, channel_at, has_upper_neighbour
+from driftgauge.operators.catalog import SensorData
 from driftgauge.operators.lookup import Lookup
 from driftgauge.operators.screening import header_is_usable, usable_channel_days
 
@@ -21,25 +22,28 @@ from driftgauge.operators.screening import header_is_usable, usable_channel_days
 MAX_FEATURES = 50_000
 
 
-def _entry(name: Column, value: Column) -> Column:
-    return F.struct(name.alias("feature"), value.alias("value"))
+def _with_gradient(own: list[Column], gradient: Column, level: Column, preset: Preset) -> Column:
+    has_gradient = F.lit(preset.gradients) & (level + 1 < F.size("channel_heights"))
+    return F.when(has_gradient, F.array(*own, gradient)).otherwise(F.array(*own))
 
 
-def _channel_features(preset: Preset) -> Column:
-    """Of a channel day with its catalog columns: an array of (feature, value)."""
-    values = {
+def _names_at(level: Column, preset: Preset) -> Column:
+    """Of a catalog row: the names of one channel's features."""
+    channel, upper = F.get("channel_names", level), F.get("channel_names", level + 1)
+    own = [F.concat(channel, F.lit(f"_{statistic}")) for statistic in preset.statistics]
+    return _with_gradient(own, F.concat(F.lit("grad_"), channel, F.lit("_to_"), upper), level, preset)
+
+
+def _values(preset: Preset) -> Column:
+    """Of a channel day with its catalog columns: the values that go with `_names_at` its level."""
+    statistics = {
         "mean": rollup.mean_temp(),
         "min": F.col("min_temp"),
         "max": F.col("max_temp"),
         "var": rollup.var_temp(),
     }
-    channel = channel_at()
-    own = [_entry(F.concat(channel, F.lit(f"_{name}")), values[name]) for name in preset.statistics]
-    if not preset.gradients:
-        return F.array(*own)
-    name = F.concat(F.lit("grad_"), channel, F.lit("_to_"), channel_at(1))
-    with_gradient = F.array(*own, _entry(name, rollup.mean_gradient()))
-    return F.when(has_upper_neighbour(), with_gradient).otherwise(F.array(*own))
+    own = [statistics[statistic] for statistic in preset.statistics]
+    return _with_gradient(own, rollup.mean_gradient(), F.col("level"), preset)
 
 
 def statistic_of(feature: Column) -> Column:
@@ -56,8 +60,11 @@ def screened_days(sensors: SensorData, preset: Preset) -> DataFrame:
 
 def long_features(usable_days: DataFrame, preset: Preset, *more: str) -> DataFrame:
     """One row per file, day and feature. `more` names further columns to carry along."""
-    return usable_days.where(~F.col("is_dropped")).select(
-        "site_id", "source_file", "date", F.inline(_channel_features(preset)), *more
+    return (
+        usable_days.where(~F.col("is_dropped"))
+        .withColumn("values", _values(preset))
+        .select("*", F.posexplode(_names_at(F.col("level"), preset)).alias("index", "feature"))
+        .select("site_id", "source_file", "date", "feature", F.get("values", "index").alias("value"), *more)
     )
 
 
@@ -66,17 +73,19 @@ def feature_days(usable_days: DataFrame, catalog: Lookup, preset: Preset, *more:
 
     A file that lost all its channels keeps its days. `more` are further aggregates over a day.
     """
-    entries = F.when(~F.col("is_dropped"), _channel_features(preset))
-    days = usable_days.groupBy("file_id", "date").agg(
-        F.max("n_lines").alias("n_samples"),
-        F.flatten(F.collect_list(entries)).alias("features"),
-        *more,
+    # Only numbers are gathered; their names are put beside them afterwards.
+    channel = F.when(~F.col("is_dropped"), F.struct("level", _values(preset).alias("values")))
+    days = (
+        usable_days.withColumn("channel", channel)
+        .groupBy("file_id", "date")
+        .agg(F.max("n_lines").alias("n_samples"), F.collect_list("channel").alias("channels"), *more)
     )
-    entries = F.col("features")
+    names = F.flatten(F.transform("channels.level", lambda level: _names_at(level, preset)))
+    values = F.flatten("channels.values")
     if preset.site_id_is_feature:
-        site_id = _entry(F.lit("site_id"), F.col("site_id").cast("double"))
-        entries = F.concat(entries, F.array(site_id))
-    return catalog.attach(days).withColumn("features", F.map_from_entries(entries))
+        names = F.array_append(names, F.lit("site_id"))
+        values = F.array_append(values, F.col("site_id").cast("double"))
+    return catalog.attach(days).withColumn("features", F.map_from_arrays(names, values)).drop("channels")
 
 
 def feature_values(rows: DataFrame, *keep: str) -> DataFrame:
@@ -98,11 +107,21 @@ def vocabulary(rows: DataFrame) -> list[str]:
     return [row.feature for row in collect_per_feature(names)]
 
 
+def values_in_order(names: Sequence[str], defaults: Sequence[float] | None = None) -> Column:
+    """Of a row with `features`: an array of one value per name. Gaps take the default, or null."""
+    wanted = F.map_from_arrays(
+        array_literal(names, "string"), array_literal(defaults or [None] * len(names), "double")
+    )
+    # One hashed pass, where a lookup per name would search the whole map each time. The zipped map
+    # starts with the first map's keys in their order, and features that were not asked for follow.
+    zipped = F.map_zip_with(wanted, "features", lambda _, default, value: F.coalesce(value, default))
+    return F.slice(F.map_values(zipped), 1, len(names))
+
+
 def aligned_values(rows: DataFrame, names: Sequence[str], *keep: str) -> DataFrame:
     """One row of `feature` and `value` per row and name, null where the row lacks the feature."""
-    return rows.withColumn("feature", F.explode(array_literal(names, "string"))).select(
-        *keep, "feature", F.col("features")[F.col("feature")].alias("value")
-    )
+    values = rows.select(*keep, F.posexplode(values_in_order(names)).alias("index", "value"))
+    return values.select(*keep, F.get(array_literal(names, "string"), "index").alias("feature"), "value")
 
 
 def widen(rows: DataFrame, names: Sequence[str], *keep: str) -> DataFrame:
@@ -110,8 +129,9 @@ def widen(rows: DataFrame, names: Sequence[str], *keep: str) -> DataFrame:
 
     Spark cannot store two columns that differ only in case, so later ones get a numbered suffix.
     """
-    columns, seen = [], {}
-    for name in names:
-        n_alike = seen[name.lower()] = seen.get(name.lower(), 0) + 1
-        columns.append(F.col("features")[name].alias(name if n_alike == 1 else f"{name}_{n_alike}"))
-    return rows.select(*keep, *columns)
+    columns, n_alike = [], Counter()
+    for index, name in enumerate(names):
+        n_alike[name.lower()] += 1
+        suffix = f"_{n_alike[name.lower()]}" if n_alike[name.lower()] > 1 else ""
+        columns.append(F.col("values")[index].alias(name + suffix))
+    return rows.withColumn("values", values_in_order(names)).select(*keep, *columns)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftgauge.config import LOCAL_ZONE
-from driftgauge.functions.cells import cell_value, has_content, is_missing, split_cells, to_number
+from driftgauge.functions.cells import cell_number, cell_value, has_content, is_missing, split_cells
 from driftgauge.functions.times import local_day, to_instant, written_clock
 from driftgauge.operators.catalog import (
     SensorData,
@@ -42,7 +42,7 @@ def parse_lines(sensors: SensorData, zone: str = LOCAL_ZONE) -> DataFrame:
         .attach(sensors.lines, slice_by=line_block())
         .where(has_content(F.col("line_text")))
         .withColumn("cells", split_cells(F.col("line_text")))
-        .withColumn("time_text", cell_value(F.col("cells"), F.col("time_position")))
+        .withColumn("time_text", cell_value(F.get("cells", "time_position")))
         .withColumn("clock", _once(written_clock(time_text)))
         .withColumn("instant", to_instant(time_text, clock))
         .withColumns(
@@ -65,29 +65,29 @@ def samples(sensors: SensorData, zone: str = LOCAL_ZONE) -> DataFrame:
 def channel_cells(lines: DataFrame) -> DataFrame:
     """One row per parsed line and channel; one with a null `level` if the file has no channel.
 
-    Adds `level`, `cell_text`, `temp`, `is_bad_cell` and `gradient`, which is the upper neighbour's
+    Adds `level`, the raw `cell`, `temp`, `is_bad_cell` and `gradient`, which is the upper neighbour's
     number minus this one. Neighbours come from the header, so a gap is never bridged.
     """
-    cells, temp = F.col("cells"), F.col("temp")
+    cell, temp = F.col("cell"), F.col("temp")
     upper_position = F.when(has_upper_neighbour(), F.get("channel_positions", F.col("level") + 1))
     return (
         lines.select("*", F.posexplode_outer("channel_positions").alias("level", "position"))
+        .withColumns({"cell": F.get("cells", "position"), "upper_cell": F.get("cells", upper_position)})
+        .withColumn("temp", cell_number(cell))
         .withColumns(
             {
-                "cell_text": cell_value(cells, F.col("position")),
-                "upper_text": cell_value(cells, upper_position),
-            }
-        )
-        .withColumn("temp", to_number(F.col("cell_text")))
-        .withColumns(
-            {
-                "is_bad_cell": temp.isNull() & ~is_missing(F.col("cell_text")),
-                "gradient": to_number(F.col("upper_text")) - temp,
+                "is_bad_cell": temp.isNull() & ~is_missing(cell_value(cell)),
+                "gradient": cell_number(F.col("upper_cell")) - temp,
             }
         )
     )
 
 
+def is_first_cell() -> Column:
+    """Of a row of `channel_cells`: true once per line, for counting what concerns whole lines."""
+    return F.coalesce("level", F.lit(0)) == 0
+
+
 def readings(sample_rows: DataFrame) -> DataFrame:
     """The `channel_cells` of samples that hold a number."""
     cells = channel_cells(sample_rows)
@@ -96,8 +96,8 @@ def readings(sample_rows: DataFrame) -> DataFrame:
 
 def profile() -> Column:
     """Of a parsed line: its numbers by level, null where a cell is missing or bad."""
-    texts = F.transform("channel_positions", lambda position: cell_value(F.col("cells"), position))
-    return F.transform(texts, to_number)
+    by_level = F.transform("channel_positions", lambda position: F.get("cells", position))
+    return F.transform(by_level, cell_number)
 
 
 def temperature_profiles(sensors: SensorData, zone: str = LOCAL_ZONE) -> DataFrame:

@@ -39,6 +39,11 @@ class FileSystem:
         fs, location = self._resolve(path)
         return fs.makeQualified(location).depth()
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        fs, location = self._resolve(path)
+        return fs.getContentSummary(location).getLength()
+
     def _matches(self, folder: str, pattern: str):
         fs, location = self._resolve(f"{escape_glob(folder)}/{pattern}")
         return fs.globStatus(location) or []

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from driftgauge.functions.times import MICROS_PER_HOUR
 from driftgauge.operators.catalog import SensorData, channel_at, height_at
-from driftgauge.operators.lines import channel_cells, parse_lines, readings, samples
+from driftgauge.operators.lines import channel_cells, is_first_cell, parse_lines, readings, samples
 from driftgauge.operators.screening import file_fault
 from driftgauge.operators.sheet import DEPTH
 from driftgauge.operators.training import has_labels, is_labelled_day, labels_of_day
@@ -19,7 +19,7 @@ LATE_AFTER_HOURS = 48
 
 def file_health(sensors: SensorData) -> DataFrame:
     """Lines, faults and late samples per file, and whether the file is clean so far."""
-    once_per_line = F.coalesce("level", F.lit(0)) == 0
+    once_per_line = is_first_cell()
     delay = F.unix_micros("received_at") - F.unix_micros("instant")
     lines = parse_lines(sensors).withColumn("is_late", delay > LATE_AFTER_HOURS * MICROS_PER_HOUR)
     fault = file_fault(True, F.col("is_overlong"), F.col("is_bad_time"), F.col("is_bad_cell"))
