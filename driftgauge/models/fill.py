@@ -16,7 +16,7 @@ from driftgauge.operators.training import ROW_KEY
 from driftgauge.storage.workspace import pin
 
 # MLlib keeps a full set of split statistics for each partition, so small partitions are wasteful.
-ROWS_PER_PARTITION = 25_000
+ROWS_PER_PARTITION = 10_000
 
 _FLOAT_MAX = float(np.finfo(np.float32).max)
 

@@ -5,6 +5,7 @@ independent, so together they are one forest. MLlib grows a forest level by leve
 and groves that grow side by side keep the cluster busy between them.
 """
 
+import math
 import threading
 import uuid
 from dataclasses import asdict, dataclass, replace
@@ -44,13 +45,14 @@ def grove_settings(forest: ForestSettings) -> list[ForestSettings]:
     ]
 
 
-def _fit_grove(matrix: DataFrame, grove: ForestSettings) -> RandomForestRegressionModel:
+def _fit_grove(matrix: DataFrame, grove: ForestSettings, sampling_rate: float) -> RandomForestRegressionModel:
     estimator = RandomForestRegressor(
         featuresCol="vector",
         numTrees=grove.n_trees,
         maxDepth=grove.max_depth,
         maxBins=grove.max_bins,
         seed=grove.seed,
+        subsamplingRate=sampling_rate,
         featureSubsetStrategy="all",
         maxMemoryInMB=_SPLIT_STATISTICS_MB,
     )
@@ -99,14 +101,27 @@ class DepthModel:
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, forest: ForestSettings = DEFAULT_FOREST, fill: MedianFill | None = None
+        cls,
+        rows: DataFrame,
+        forest: ForestSettings = DEFAULT_FOREST,
+        fill: MedianFill | None = None,
+        draws_per_row: float = 1.0,
     ) -> Self:
-        """Learn from pinned training rows, with their own medians unless `fill` is given."""
+        """Learn from pinned training rows, with their own medians unless `fill` is given.
+
+        Each tree draws its rows with replacement, `draws_per_row` times as many as there are.
+        """
         depths = TrainingDepths.of(rows)
         fill = fill or MedianFill.fit(rows, depths.n_rows)
         matrix = fill.matrix(rows, depths.n_rows, F.col(DEPTH) - depths.centre)
+        # MLlib draws at a rate of 1 at most, so a higher one is reached by repeating the rows.
+        n_copies = math.ceil(draws_per_row)
+        if n_copies > 1:
+            matrix = matrix.withColumn("label", F.explode(F.array_repeat("label", n_copies)))
         groves = side_by_side(
-            rows.sparkSession, lambda grove: _fit_grove(matrix, grove), grove_settings(forest)
+            rows.sparkSession,
+            lambda grove: _fit_grove(matrix, grove, draws_per_row / n_copies),
+            grove_settings(forest),
         )
         return cls(fill, depths, groves)
 

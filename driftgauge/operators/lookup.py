@@ -27,7 +27,7 @@ class Lookup:
     """A pinned table with one row per key, whose real size is known.
 
     Tables of files, sites and channels grow with the network, and Spark's estimate of their size
-    says little once they have been parsed or aggregated. A lookup is measured while it is pinned,
+    says little once they have been parsed or aggregated. A lookup is measured once it is pinned,
     and is broadcast only if it fits `spark.sql.autoBroadcastJoinThreshold`.
     """
 

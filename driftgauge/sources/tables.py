@@ -64,7 +64,9 @@ def stream_lines(spark: SparkSession, data_dir: str, max_batch_bytes: int = 64 <
     # A file stream takes a folder or a pattern, so a table of one file is named by a pattern.
     is_folder = FileSystem(spark).is_folder(path)
     source = escape_glob(path) if is_folder else f"{escape_glob(path[:-1])}[{path[-1]}]"
-    reader = spark.readStream.schema(LINES_SCHEMA).option("maxBytesPerTrigger", max_batch_bytes)
+    # By default Spark would pass over a file that is moved in with a date more than a week old.
+    options = {"maxBytesPerTrigger": max_batch_bytes, "maxFileAge": "36500d"}
+    reader = spark.readStream.schema(LINES_SCHEMA).options(**options)
     stored = _read(spark, data_dir, "sensor_lines", LINES_SCHEMA)
     return _use_all_cores(reader.parquet(source), stored)
 

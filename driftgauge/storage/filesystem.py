@@ -44,22 +44,24 @@ class FileSystem:
         fs, location = self._resolve(path)
         return fs.getContentSummary(location).getLength()
 
-    def _matches(self, folder: str, pattern: str):
-        fs, location = self._resolve(f"{escape_glob(folder)}/{pattern}")
-        return fs.globStatus(location) or []
-
     def file_names(self, folder: str, pattern: str) -> list[str]:
-        """The sorted names of a folder's files that match a glob pattern."""
-        return [m.getPath().getName() for m in self._matches(folder, pattern) if m.isFile()]
+        """The names of a folder's files that match a glob pattern."""
+        fs, location = self._resolve(folder)
+        matches = fs.listStatus(location, self._api.GlobFilter(pattern)) if fs.exists(location) else []
+        return [match.getPath().getName() for match in matches if match.isFile()]
 
     def last_name(self, folder: str, pattern: str) -> str | None:
         """The greatest name in a folder that matches a glob pattern, if any does."""
-        matches = self._matches(folder, pattern)
+        fs, location = self._resolve(f"{escape_glob(folder)}/{pattern}")
+        matches = fs.globStatus(location)
         return matches[-1].getPath().getName() if matches else None
 
     def copy(self, source: str, target: str) -> None:
         """Copy one file, leaving the source in place."""
-        self._api.FileUtil.copy(*self._resolve(source), *self._resolve(target), False, self._conf)
+        fs, location = self._resolve(source)
+        # The local file system's checksum layer cannot open a name that holds a colon.
+        reader = fs.getRaw() if fs.getClass().getSimpleName().endswith("LocalFileSystem") else fs
+        self._api.FileUtil.copy(reader, location, *self._resolve(target), False, self._conf)
 
     def read_json(self, path: str) -> Any:
         """The content of a small JSON file."""

@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from driftgauge.storage.sinks import replace_table
 
@@ -35,10 +35,9 @@ def pin(rows: DataFrame) -> DataFrame:
 
 
 def pin_and_measure(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like `pin`, and evaluate aggregates over all rows in the same pass."""
-    observation = Observation()
-    pinned = pin(rows.observe(observation, *(total.alias(name) for name, total in totals.items())))
-    return pinned, observation.get
+    """Like `pin`, and fetch some aggregates over all rows."""
+    pinned = pin(rows)
+    return pinned, pinned.agg(*(total.alias(name) for name, total in totals.items())).first().asDict()
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:

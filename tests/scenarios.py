@@ -118,7 +118,8 @@ def odd_network() -> DropArea:
     usual = [f"{day} {hour}:00,{hour - 20},-{hour % 3}.5" for hour in range(10, 22)]
     for name in ("old/site_12.csv", "year=2025/site_12.csv", ".site_12.csv", "site_12.CSV", "site_12.csv.bak"):
         area.add_file(name, "timestamp,0.2 m,0.0 m", *usual)
-    for name in ("_site_12.csv", "Rün 12+a 100%20[x].csv", "s007.csv", "s9999.csv", f"u{'9' * 25}.csv"):
+    awkward = ("_site_12.csv", "site_12 at 10:30 %3A+.csv", ".site_12 10:30.csv", "Rün 12+a 100%20[x].csv")
+    for name in (*awkward, "s007.csv", "s9999.csv", f"u{'9' * 25}.csv"):
         area.add_file(name, "timestamp,0.2 m,0.0 m", *usual)
     area.add_file("site_12_later.csv", "timestamp,0.0 m,0.2 m", *((line, early) for line in usual[:5]))
     area.add_file("site_12_blank_header.csv", " \t", *usual)
