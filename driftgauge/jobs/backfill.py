@@ -18,7 +18,7 @@ log = logging.getLogger(__name__)
 class FeatureBackfill:
     """A table of daily features for a fixed set of lines.
 
-    The first run rolls up all lines and keeps the result, so files and channels are judged on their
+    The first run rolls up all lines and keeps the result, so files and channels are screened on their
     whole history and a restart reads no raw line. Each month is then one commit, numbered `yyyyMM`.
     The commits are the record of finished months; a half-written month has none and is done anew.
     """

@@ -47,14 +47,14 @@ def usable_channel_days(days: DataFrame, catalog: Lookup, preset: Preset) -> Dat
     """
     whole_file = Window.partitionBy("file_id")
     whole_channel = Window.partitionBy("file_id", "level")
-    judged = days.withColumns(
+    flagged = days.withColumns(
         {f"file_{name}": F.max(name).over(whole_file) > 0 for name in FAULT_COUNTS}
     ).withColumn(
         "is_dropped",
         F.lit(False) if preset.strict else F.max("n_bad_cells").over(whole_channel) > 0,
     )
     fault = file_fault(preset.strict, *(F.col(f"file_{name}") for name in FAULT_COUNTS))
-    return catalog.attach(judged).where(fault.isNull() & F.col("date").isNotNull())
+    return catalog.attach(flagged).where(fault.isNull() & F.col("date").isNotNull())
 
 
 def clean_files(sensors: SensorData) -> SensorData:

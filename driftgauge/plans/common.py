@@ -1,4 +1,4 @@
-"""The usual first steps of a plan."""
+"""The usual first steps of a plan, and the thresholds that plans share."""
 
 from pyspark.sql import SparkSession
 
@@ -10,6 +10,10 @@ from driftgauge.sources import tables
 
 # Differences below this are rounding noise.
 TOLERANCE = 1e-9
+# A day's range means little with fewer readings than this.
+MIN_READINGS_FOR_RANGE = 4
+# The largest daily range, in degrees, of a sensor that counts as buried.
+DAMPED_RANGE = 1.0
 
 
 def load_sensors(spark: SparkSession, data_dir: str) -> SensorData:

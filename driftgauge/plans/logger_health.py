@@ -1,20 +1,22 @@
 """Faults of the loggers themselves: silences, spikes, fault codes and who reports at all."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftgauge.config import LOCAL_ZONE
-from driftgauge.functions.times import MICROS_PER_SECOND, local_day
-from driftgauge.operators.catalog import channel_at, has_channels
+from driftgauge.functions.times import MICROS_PER_DAY, MICROS_PER_SECOND, local_day
+from driftgauge.operators.catalog import channel_at, has_channels, height_at
 from driftgauge.operators.clipping import sigma_clip
 from driftgauge.operators.lines import line_block, profile, samples
 from driftgauge.operators.lookup import Lookup
 from driftgauge.operators.medians import exact_medians
+from driftgauge.operators.rollup import reading_days, temp_range
 from driftgauge.operators.series import cut_into_runs, with_neighbours
-from driftgauge.plans.common import load_sensors
+from driftgauge.plans.common import DAMPED_RANGE, MIN_READINGS_FOR_RANGE, load_sensors
 
 OUTAGE_FACTOR = 3
 SPIKE_DEGREES = 20.0
+RESET_DAYS = 30
 
 # Sketches of 2 ** 14 registers have a standard error of 0.8 percent.
 _SKETCH_BITS = 14
@@ -74,6 +76,36 @@ def temperature_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def clock_resets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Samples dated over 30 days before the sample above them: a reset clock, and days that never were."""
+    sensors = load_sensors(spark, data_dir)
+    # In line order, blocks of line numbers already are runs of bounded size.
+    runs = samples(sensors).select("file_id", "line_no", "instant", line_block().alias("run"))
+    days_back = (F.unix_micros("before") - F.unix_micros("instant")) / MICROS_PER_DAY
+    resets = with_neighbours(runs, ["file_id"], ["line_no"], "instant", keep=days_back > RESET_DAYS)
+    return sensors.catalog.attach(resets, slice_by=line_block()).select(
+        "source_file", "line_no", "instant", F.col("before").alias("instant_before"), days_back.alias("days_back")
+    )
+
+
+def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channels that hold one value all day while a lower one swings.
+
+    A model takes a still sensor for a buried one, but snow cannot bury a sensor above an exposed one.
+    """
+    sensors = load_sensors(spark, data_dir)
+    below = Window.partitionBy("file_id", "date").orderBy("level").rowsBetween(Window.unboundedPreceding, -1)
+    stuck = (
+        reading_days(sensors, min_readings=MIN_READINGS_FOR_RANGE)
+        .withColumn("range_below", F.max(temp_range()).over(below))
+        .where((temp_range() == 0) & (F.col("range_below") > DAMPED_RANGE))
+        .groupBy("file_id", "level")
+        .agg(F.count("*").alias("n_days"), F.min("date").alias("first_day"), F.max("date").alias("last_day"))
+    )
+    with_heights = sensors.catalog.attach(stuck).where(height_at().isNotNull())
+    return with_heights.select("source_file", channel_at().alias("channel"), "n_days", "first_day", "last_day")
+
+
 def sigma_clipped_channel_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's typical temperature and plausible range, once fault codes and the like are gone."""
     sensors = load_sensors(spark, data_dir)

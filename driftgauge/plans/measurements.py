@@ -123,6 +123,22 @@ def recorded_vs_actual_points(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def suspect_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels more than half a metre from what the monitor displayed, to be checked before training.
+
+    A mistyped hundreds digit is the usual cause. `suggested_cm` is the label moved by the whole metres
+    that bring it closest to the display.
+    """
+    difference = F.col(DEPTH) - F.col("recorded_cm")
+    return (
+        load_sheet(spark, data_dir)
+        .labels("recorded_cm")
+        .drop("site_id")
+        .where(F.abs(difference) > 50)
+        .withColumn("suggested_cm", F.col(DEPTH) - 100 * F.round(difference / 100))
+    )
+
+
 def site_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sites that lack files, lack measurements, or whose two never overlap in time."""
     has_key = F.col("site_key").isNotNull()

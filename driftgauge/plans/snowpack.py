@@ -13,19 +13,14 @@ from driftgauge.operators.lines import readings, samples
 from driftgauge.operators.rollup import mean_gradient, reading_days, temp_range
 from driftgauge.operators.sheet import DEPTH
 from driftgauge.operators.training import labels_of_day
-from driftgauge.plans.common import TOLERANCE, load_labelled, load_sensors
+from driftgauge.plans.common import DAMPED_RANGE, MIN_READINGS_FOR_RANGE, TOLERANCE, load_labelled, load_sensors
 from driftgauge.storage.workspace import pin
 
-# A day's range means little with fewer readings than this.
-MIN_READINGS = 4
-# The largest daily range, in degrees, of a sensor that counts as buried.
-DAMPED_RANGE = 1.0
-
 
 def damped_range_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily depth from the height where the swing reaches half the top sensor's, beside the label."""
     sensors = load_labelled(spark, data_dir)
-    above_ground = sensors.catalog.attach(reading_days(sensors, min_readings=MIN_READINGS)).where(
+    above_ground = sensors.catalog.attach(reading_days(sensors, min_readings=MIN_READINGS_FOR_RANGE)).where(
         height_at() >= 0
     )
     ground_up = F.sort_array(F.collect_list(F.struct("level", temp_range().alias("range"))))
@@ -84,7 +79,7 @@ def sensor_burial_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     # Consecutive dates keep the same distance from their own row number.
     in_order = Window.partitionBy("file_id", "level").orderBy("date")
     spells = (
-        reading_days(sensors, min_readings=MIN_READINGS)
+        reading_days(sensors, min_readings=MIN_READINGS_FOR_RANGE)
         .where(temp_range() <= DAMPED_RANGE)
         .withColumn("spell", F.unix_date("date") - F.row_number().over(in_order))
         .groupBy("file_id", "level", "spell")
@@ -111,7 +106,7 @@ def burial_regime_clusters(spark: SparkSession, data_dir: str, max_passes: int =
     takes no starting centres. Each pass is one small aggregate over the distinct ranges.
     """
     sensors = load_sensors(spark, data_dir)
-    days = reading_days(sensors, min_readings=MIN_READINGS)
+    days = reading_days(sensors, min_readings=MIN_READINGS_FOR_RANGE)
     points = pin(days.select("file_id", "level", "date", temp_range().alias("daily_range")))
     ranges = pin(points.groupBy("daily_range").count())
     x = F.log1p("daily_range")

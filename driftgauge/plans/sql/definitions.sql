@@ -114,18 +114,18 @@ headers AS (
     LEFT JOIN split s ON s.source_file = f.source_file AND s.line_no IS NULL
     LEFT JOIN header_names t ON t.source_file = f.source_file AND t.name = 'timestamp'
 ),
-all_lines AS (
+all_lines AS MATERIALIZED (
     SELECT h.source_file, site_key, site_id, is_auxiliary, s.line_no, line_text, received_us,
            c.text AS time_text, written_day, instant, local_clock, local_day,
            p.text IS NOT NULL AND instant IS NULL AS is_bad_time,
            len(parts) > n_columns AS is_overlong
     FROM split s JOIN headers h USING (source_file)
-    LEFT JOIN cells c ON (c.source_file, c.line_no, c.place) = (s.source_file, s.line_no, time_place)
+    LEFT JOIN cells c ON c.source_file = s.source_file AND c.line_no = s.line_no AND c.place = time_place
     LEFT JOIN present p ON p.text = c.text
     LEFT JOIN times t ON t.text = c.text
     WHERE s.line_no IS NOT NULL AND n_columns > 0
 ),
-all_channel_cells AS (
+all_channel_cells AS MATERIALIZED (
     SELECT l.* EXCLUDE (line_text), channel, height_m, height_rank, upper_channel,
            c.text AS cell_text, number AS temp, p.text IS NOT NULL AND number IS NULL AS is_bad_cell
     FROM all_lines l JOIN all_channels ch USING (source_file)

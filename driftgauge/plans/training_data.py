@@ -1,6 +1,6 @@
 """What the models learn from and are asked to score."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftgauge.config import BASIC, EXTENDED, Preset
@@ -104,17 +104,28 @@ def leave_one_out_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def scoring_set_basic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily features that the basic job scores: every day of each file that gives a training row."""
+    sensors = load_labelled(spark, data_dir).where(has_labels())
+    days = channel_days(sensors, BASIC.zone)
+    return long_features(scored_channel_days(days, sensors.catalog, BASIC), BASIC)
+
+
+def _filled(fill: MedianFill) -> list[Column]:
+    return [fill.values().alias("features"), (len(fill.features) - fill.n_known()).alias("n_filled")]
+
+
+def imputed_training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extended training rows as the forest sees them, for trying other learners on the same input."""
+    training = load_training(spark, data_dir)
+    return training.rows.select(*ROW_COLUMNS, *_filled(MedianFill.fit(training.rows, training.n_rows)))
+
+
 def imputed_scoring_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's input for every day to be scored, and how much of it was filled in."""
     data = JobData.prepare(tables.read_inputs(spark, data_dir), EXTENDED)
     fill = MedianFill.fit(data.training.rows, data.training.n_rows)
-    return data.scoring_days().select(
-        "site_id",
-        "source_file",
-        "date",
-        fill.values().alias("features"),
-        (len(fill.features) - fill.n_known()).alias("n_filled"),
-    )
+    return data.scoring_days().select("site_id", "source_file", "date", *_filled(fill))
 
 
 def feature_depth_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

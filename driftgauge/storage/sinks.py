@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from driftgauge.storage.filesystem import escape_glob
 
 
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
+def replace_table(rows: DataFrame, path: str, row_group_bytes: int = 128 << 20) -> DataFrame:
     """Overwrite a Parquet table and return its rows as they were stored."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.option("parquet.block.size", row_group_bytes).parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
 
 

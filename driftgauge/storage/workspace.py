@@ -41,5 +41,8 @@ def pin_and_measure(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
-    """Compute rows once into a scratch Parquet table, from which readers take only what they use."""
-    return replace_table(rows, scratch_path(rows.sparkSession, label))
+    """Compute rows once into a scratch Parquet table, from which readers take only what they use.
+
+    Small row groups let readers share the table evenly, however unevenly it was written.
+    """
+    return replace_table(rows, scratch_path(rows.sparkSession, label), row_group_bytes=4 << 20)

@@ -109,7 +109,7 @@ def odd_network() -> DropArea:
     area.add_sheet_row("13", ["5"] * 7)
     area.add_sheet_row("007", ["6", "6"], ["6", "6.0"])
     area.add_sheet_row("7.0", ["6", "6"], ["5", "6"])
-    area.add_sheet_row("9999", ["20"], ["21"])
+    area.add_sheet_row("9999", ["20", "131.5", "2"], ["21", "30", "95"])
     area.add_sheet_row("9" * 25, ["30"])
     area.auxiliary_lines += [None, " ", area.auxiliary_lines[3], ",1,2,3,4,5"]
 
@@ -155,5 +155,6 @@ def odd_network() -> DropArea:
     spiky = [f"{time},{temp}" for time, temp in zip(times, temps)]
     stuck = [f"2000-01-01 00:00:00.5,{temp}" for temp in (1, 50, 1, 1, -40, 1)]
     area.add_file("site_14_spiky.csv", "timestamp,0.2 m", *reversed(spiky), *stuck, spiky[20])
+    area.add_file("site_15_stuck.csv", "timestamp,0.2 m,0.0 m,0.4 m,-0.1 m,air m", *(f"{x},3,0,7" for x in usual))
     area.lines.append((10_000, 1, f"{day} 12:00,1,2", None))
     return area

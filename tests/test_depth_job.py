@@ -136,7 +136,7 @@ def test_the_spread_is_that_of_the_single_trees(spark, odd_tables, odd_predictio
     np.testing.assert_allclose(rows["spread_cm"], by_tree.std(axis=1), atol=1e-9)
 
 
-def test_extremes_are_judged_within_three_calendar_days(spark):
+def test_extremes_are_found_within_three_calendar_days(spark):
     depths = {1: 10.0, 2: 12.0, 3: 60.0, 4: 14.0, 7: 100.0, 20: 0.0, 21: 15.0, 22: 0.0}
     dates = pa.array(list(depths), pa.int32()).cast(pa.date32())
     table = pa.table({"source_file": ["a.csv"] * len(depths), "date": dates, PREDICTED: list(depths.values())})
