@@ -78,7 +78,7 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
-    score_unlabelled(_inputs(spark, args), args.model, args.out, _preset(args), args.max_parts)
+    score_unlabelled(_inputs(spark, args), args.model, args.out, args.max_parts)
 
 
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -151,7 +151,7 @@ def build_parser() -> argparse.ArgumentParser:
     train = command("train", _train, "train a model and save it", inputs, preset, forest)
     train.add_argument("--model", required=True, help="folder to save the model in")
 
-    score = command("score", _score, "predict the files without labels", inputs, preset, output)
+    score = command("score", _score, "predict the files without labels", inputs, output)
     score.add_argument("--model", required=True, help="folder of a saved model")
 
     land = command("land", _land, "turn CSV files into landing tables", inputs)

@@ -78,6 +78,10 @@ class ForestSettings:
     seed: int = 42
     max_bins: int = 32
 
+    def __post_init__(self):
+        if self.n_trees < 1:
+            raise ValueError("a forest needs at least one tree")
+
 
 DEFAULT_FOREST = ForestSettings()
 

@@ -7,6 +7,7 @@ from driftgauge.config import DEFAULT_FOREST, EXTENDED, ForestSettings
 from driftgauge.jobs.rollup_store import RollupStore
 from driftgauge.jobs.snow_depth import PREDICTION_COLUMNS
 from driftgauge.models.forest import PREDICTED, DepthModel
+from driftgauge.models.store import ModelStore
 from driftgauge.operators.catalog import SensorData
 from driftgauge.operators.features import feature_days
 from driftgauge.operators.screening import header_is_usable
@@ -33,9 +34,8 @@ class PredictionTable:
         forest: ForestSettings = DEFAULT_FOREST,
         period: str = "month",
     ):
-        self._spark = spark
         self._forest = forest
-        self._model_path = f"{path}/model"
+        self._models = ModelStore(spark, f"{path}/model")
         self._rollup = RollupStore(spark, f"{path}/rollup", EXTENDED, period)
         self._table = VersionedTable(spark, f"{path}/predictions", by_period(period))
 
@@ -47,11 +47,11 @@ class PredictionTable:
         """
         if self._table.has_version(delivery):
             return
-        is_trained = DepthModel.is_saved(self._spark, self._model_path)
+        is_trained = self._models.has_model()
         sensors = labelled_sensors(inputs, with_auxiliary=not is_trained)
         sensors = sensors.where(header_is_usable(EXTENDED.strict))
         self._rollup.add(delivery, sensors.where(~F.col("is_auxiliary")))
-        model = DepthModel.load(self._spark, self._model_path) if is_trained else self._train(sensors)
+        model = self._models.load()[0] if is_trained else self._train(sensors)
 
         published = self._table.latest_version()
         if published is None:
@@ -71,7 +71,7 @@ class PredictionTable:
         training = training_set(sensors, EXTENDED, days)
         training.require_sensor_rows()
         model = DepthModel.fit(training.rows, self._forest)
-        model.save(self._spark, self._model_path)
+        self._models.save(model, EXTENDED)
         return model
 
     def _due_days(self, sensors: SensorData, published: int) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from driftgauge.config import DEFAULT_FOREST, EXTENDED, ForestSettings, Preset
 from driftgauge.jobs.snow_depth import write_predictions
 from driftgauge.models.forest import PREDICTED, DepthModel
+from driftgauge.models.store import ModelStore
 from driftgauge.operators.features import feature_days, screened_days
 from driftgauge.operators.training import (
     has_labels,
@@ -23,24 +24,17 @@ def train_model(
     """Learn from all training rows and save the forest with its feature list and medians."""
     training = training_set(labelled_sensors(inputs, preset.uses_auxiliary), preset)
     model = DepthModel.fit(training.rows, forest)
-    model.save(training.rows.sparkSession, model_path)
+    ModelStore(inputs.files.sparkSession, model_path).save(model, preset)
     return model
 
 
-def score_unlabelled(
-    inputs: Inputs,
-    model_path: str,
-    output_path: str,
-    preset: Preset = EXTENDED,
-    max_parts: int | None = None,
-) -> DataFrame:
+def score_unlabelled(inputs: Inputs, model_path: str, output_path: str, max_parts: int | None = None) -> DataFrame:
     """Predict the usable files that give no training row, and overwrite a CSV with the result.
 
-    Nothing is trained; `preset` must be the one that the model was trained with. `reason` says why
-    the depth job skips the file, and `n_known_features` how much of a day's input is its own rather
-    than filled in.
+    Nothing is trained. `reason` says why the depth job skips the file, and `n_known_features` how much
+    of a day's input is its own rather than filled in.
     """
-    model = DepthModel.load(inputs.files.sparkSession, model_path)
+    model, preset = ModelStore(inputs.files.sparkSession, model_path).load()
     sensors = labelled_sensors(inputs)
     unmatched = with_training_flag(screened_days(sensors, preset)).where(~F.col("trains"))
     reason = (

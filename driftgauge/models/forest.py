@@ -7,12 +7,11 @@ and groves that grow side by side keep the cluster busy between them.
 
 import math
 import threading
-import uuid
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftgauge.config import DEFAULT_FOREST, ForestSettings
@@ -21,7 +20,6 @@ from driftgauge.functions.depths import floor_at_zero
 from driftgauge.models.concurrency import MAX_CONCURRENT_FITS, side_by_side
 from driftgauge.models.fill import MedianFill
 from driftgauge.operators.sheet import DEPTH
-from driftgauge.storage.filesystem import FileSystem
 
 PREDICTED = "predicted_snow_depth_cm"
 
@@ -86,6 +84,10 @@ class TrainingDepths:
         """
         return min(max(float(round(self.mean)), self.low), self.high)
 
+    def to_offset(self, depth: Column) -> Column:
+        """A depth as a label, in steps of 1/1024 cm. Sums of those are exact in whatever order they meet."""
+        return F.rint((depth - self.centre) * 1024) / 1024
+
     def from_offset(self, offset: Column) -> Column:
         """A predicted offset as a depth, which rounding cannot push outside the learnt range."""
         return F.least(F.greatest(offset + self.centre, F.lit(self.low)), F.lit(self.high))
@@ -113,7 +115,7 @@ class DepthModel:
         """
         depths = TrainingDepths.of(rows)
         fill = fill or MedianFill.fit(rows, depths.n_rows)
-        matrix = fill.matrix(rows, depths.n_rows, F.col(DEPTH) - depths.centre)
+        matrix = fill.matrix(rows, depths.n_rows, depths.to_offset(F.col(DEPTH)))
         # MLlib draws at a rate of 1 at most, so a higher one is reached by repeating the rows.
         n_copies = math.ceil(draws_per_row)
         if n_copies > 1:
@@ -138,31 +140,3 @@ class DepthModel:
     def score(self, days: DataFrame) -> DataFrame:
         """Add `predicted_snow_depth_cm`: the forest's value, floored at 0."""
         return self.predict(days, PREDICTED).withColumn(PREDICTED, floor_at_zero(F.col(PREDICTED)))
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store forest, feature list and medians. `load` sees the newest save that was completed."""
-        fs = FileSystem(spark)
-        attempt = uuid.uuid4().hex
-        folders = {f"{attempt}/grove-{index}": grove for index, grove in enumerate(self.groves)}
-        side_by_side(spark, lambda folder: folders[folder].save(f"{path}/{folder}"), folders)
-        manifest = {"fill": asdict(self.fill), "depths": asdict(self.depths), "groves": list(folders)}
-        number = len(fs.file_names(path, "model-*.json"))
-        fs.create_json(f"{path}/model-{number:06d}.json", manifest)
-
-    @staticmethod
-    def is_saved(spark: SparkSession, path: str) -> bool:
-        """Whether a complete model is stored there."""
-        return FileSystem(spark).last_name(path, "model-*.json") is not None
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Self:
-        """The model that was last saved to a path."""
-        fs = FileSystem(spark)
-        newest = fs.last_name(path, "model-*.json")
-        if newest is None:
-            raise FileNotFoundError(f"no model has been saved to {path}")
-        manifest = fs.read_json(f"{path}/{newest}")
-        groves = side_by_side(
-            spark, RandomForestRegressionModel.load, [f"{path}/{g}" for g in manifest["groves"]]
-        )
-        return cls(MedianFill(**manifest["fill"]), TrainingDepths(**manifest["depths"]), groves)

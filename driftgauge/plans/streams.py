@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from driftgauge.config import DEFAULT_FOREST, EXTENDED, ForestSettings
 from driftgauge.jobs.saved_model import train_model
-from driftgauge.models.forest import DepthModel
+from driftgauge.models.store import ModelStore
 from driftgauge.operators.catalog import SensorData
 from driftgauge.plans.common import load_labelled
 from driftgauge.sources import tables
@@ -59,6 +59,6 @@ def stream_depth_scoring(
     """A depth per file and day, revised as lines arrive. The model is trained on the first run."""
     folder = output_dir or scratch_path(spark, "depth-scoring")
     model_path = f"{folder}/model"
-    if not DepthModel.is_saved(spark, model_path):
+    if not ModelStore(spark, model_path).has_model():
         train_model(tables.read_inputs(spark, data_dir), model_path, EXTENDED, forest)
     return start_depth_scoring(_arriving(spark, data_dir), model_path, folder).finish()

@@ -39,11 +39,6 @@ class FileSystem:
         fs, location = self._resolve(path)
         return fs.makeQualified(location).depth()
 
-    def size(self, path: str) -> int:
-        """The bytes in a file, or in all files below a folder."""
-        fs, location = self._resolve(path)
-        return fs.getContentSummary(location).getLength()
-
     def file_names(self, folder: str, pattern: str) -> list[str]:
         """The names of a folder's files that match a glob pattern."""
         fs, location = self._resolve(folder)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from driftgauge.config import EXTENDED, Preset
 from driftgauge.jobs.rollup_store import RollupStore
-from driftgauge.models.forest import PREDICTED, DepthModel
+from driftgauge.models.forest import PREDICTED
+from driftgauge.models.store import ModelStore
 from driftgauge.operators import rollup
 from driftgauge.operators.catalog import SensorData, channel_at, has_channels, has_time_column
 from driftgauge.operators.features import feature_days
@@ -63,15 +64,10 @@ def start_daily_features(
 
 
 def start_depth_scoring(
-    sensors: SensorData,
-    model_path: str,
-    folder: str,
-    every: str | None = None,
-    preset: Preset = EXTENDED,
-    period: str = "month",
+    sensors: SensorData, model_path: str, folder: str, every: str | None = None, period: str = "month"
 ) -> LiveTable:
     """Keep a depth current per file and day with a saved model. Bad cells count as missing."""
-    model = DepthModel.load(sensors.lines.sparkSession, model_path)
+    model, preset = ModelStore(sensors.lines.sparkSession, model_path).load()
 
     def depths(days: DataFrame) -> DataFrame:
         all_kept = sensors.catalog.attach(days).withColumn("is_dropped", F.lit(False))

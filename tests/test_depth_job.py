@@ -76,6 +76,9 @@ def test_one_training_row_is_fitted_but_not_validated_and_a_rerun_overwrites(spa
         result = run_basic_job(spark, f"{folder}/sensor_csvs", f"{folder}/sheet.csv", outputs, SMALL)
     assert result.held_out is None and "not validating: 1 training rows" in caplog.text
     assert not (tmp_path / "out" / "held_out").exists()
+    assert read_csv_parts(tmp_path / "out" / "summary").fillna(-1).values.tolist() == [[1, 0, 1, -1, -1]]
+    preview = read_csv_parts(tmp_path / "out" / "training_preview")
+    assert preview.values.tolist() == [[1, 12, "2024-11-03", 10, "site_12.csv"]]
     (part,) = (tmp_path / "out" / "predictions").glob("*.csv")
     assert part.read_text().splitlines() == [
         "site_id,date,source_file,predicted_snow_depth_cm",

@@ -1,5 +1,7 @@
 """Merges into a versioned table are atomic, happen once, and leave other partitions alone."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -32,6 +34,7 @@ def test_untouched_partitions_are_not_rewritten(table, rows):
     before = table.read(["2"]).inputFiles()
     table.merge(2, rows("(1, 'a', 9)"), ["key"])
     assert table.read(["2"]).inputFiles() == before
+    assert sorted(Path(folder).parent.name[:2] for folder in table.live_folders()) == ["v1", "v1", "v2"]
 
 
 def test_a_version_is_applied_once_and_in_order(table, rows):
