@@ -114,24 +114,31 @@ headers AS (
     LEFT JOIN split s ON s.source_file = f.source_file AND s.line_no IS NULL
     LEFT JOIN header_names t ON t.source_file = f.source_file AND t.name = 'timestamp'
 ),
-all_lines AS MATERIALIZED (
-    SELECT h.source_file, site_key, site_id, is_auxiliary, s.line_no, line_text, received_us,
-           c.text AS time_text, written_day, instant, local_clock, local_day,
-           p.text IS NOT NULL AND instant IS NULL AS is_bad_time,
-           len(parts) > n_columns AS is_overlong
-    FROM split s JOIN headers h USING (source_file)
-    LEFT JOIN cells c ON c.source_file = s.source_file AND c.line_no = s.line_no AND c.place = time_place
-    LEFT JOIN present p ON p.text = c.text
-    LEFT JOIN times t ON t.text = c.text
-    WHERE s.line_no IS NOT NULL AND n_columns > 0
-),
-all_channel_cells AS MATERIALIZED (
-    SELECT l.* EXCLUDE (line_text), channel, height_m, height_rank, upper_channel,
-           c.text AS cell_text, number AS temp, p.text IS NOT NULL AND number IS NULL AS is_bad_cell
-    FROM all_lines l JOIN all_channels ch USING (source_file)
-    LEFT JOIN cells c USING (source_file, line_no, place)
-    LEFT JOIN present p ON p.text = c.text
-    LEFT JOIN numbers n ON n.text = c.text
+line_cells AS (
+    SELECT source_file, line_no, list(text ORDER BY place) AS cell_texts
+    FROM cells WHERE line_no IS NOT NULL GROUP BY ALL
+),
+all_lines AS (
+    SELECT l.*, written_day, instant, local_clock, local_day,
+           p.text IS NOT NULL AND instant IS NULL AS is_bad_time
+    FROM (
+        SELECT source_file, site_key, site_id, is_auxiliary, line_no, line_text, received_us, cell_texts,
+               cell_texts[time_place + 1] AS time_text, len(cell_texts) > n_columns AS is_overlong
+        FROM texts JOIN line_cells USING (source_file, line_no) JOIN headers USING (source_file)
+        WHERE n_columns > 0
+    ) l
+    LEFT JOIN present p ON p.text = time_text
+    LEFT JOIN times t ON t.text = time_text
+),
+all_channel_cells AS (
+    SELECT c.*, number AS temp, p.text IS NOT NULL AND number IS NULL AS is_bad_cell
+    FROM (
+        SELECT l.* EXCLUDE (line_text, cell_texts), channel, height_m, height_rank, upper_channel,
+               cell_texts[place + 1] AS cell_text
+        FROM all_lines l JOIN all_channels USING (source_file)
+    ) c
+    LEFT JOIN present p ON p.text = cell_text
+    LEFT JOIN numbers n ON n.text = cell_text
 ),
 all_gradients AS (
     SELECT lo.*, up.temp - lo.temp AS gradient, (lo.height_m + up.height_m) / 2 AS mid_height_m

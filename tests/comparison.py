@@ -13,7 +13,7 @@ TABLES = ("sensor_files", "sensor_lines", "depth_sheet", "aux_lines", "aux_depth
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a statement in an in-process DuckDB over a folder's landing tables."""
-    with duckdb.connect() as database:
+    with duckdb.connect(config={"memory_limit": "8GB", "temp_directory": ""}) as database:
         database.execute("SET TimeZone = 'UTC'")
         for table in TABLES:
             path = Path(data_dir, f"{table}.parquet")
