@@ -31,15 +31,15 @@ _SPLIT_STATISTICS_MB = 128
 _fit_slots = threading.BoundedSemaphore(MAX_CONCURRENT_FITS)
 
 
-def grove_settings(forest: ForestSettings) -> list[ForestSettings]:
+def grove_settings(forest: ForestSettings, size: int = TREES_PER_GROVE) -> list[ForestSettings]:
     """A forest's groves. A smaller forest of the same seed is a prefix of a larger one."""
     return [
         replace(
             forest,
-            n_trees=min(TREES_PER_GROVE, forest.n_trees - first_tree),
+            n_trees=min(size, forest.n_trees - first_tree),
             seed=forest.seed + index * _SEED_STRIDE,
         )
-        for index, first_tree in enumerate(range(0, forest.n_trees, TREES_PER_GROVE))
+        for index, first_tree in enumerate(range(0, forest.n_trees, size))
     ]
 
 
