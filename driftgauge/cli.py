@@ -50,12 +50,13 @@ def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def _inputs(spark: SparkSession, args: argparse.Namespace) -> Inputs:
     layout = SheetLayout(args.key_column, tuple(args.actual_columns))
     if args.tables:
-        return tables.read_inputs(spark, args.tables, layout)
-    if not args.sheet:
+        inputs = tables.read_inputs(spark, args.tables, layout)
+    elif args.sheet:
+        auxiliary = args.auxiliary_file, args.auxiliary_depths
+        inputs = read_csv_inputs(spark, args.sensor_folder, args.sheet, *auxiliary, layout)
+    else:
         raise InputError("--sensor-folder needs --sheet")
-    return read_csv_inputs(
-        spark, args.sensor_folder, args.sheet, args.auxiliary_file, args.auxiliary_depths, layout
-    )
+    return replace(inputs, time_formats=tuple(args.time_format))
 
 
 def _preset(args: argparse.Namespace) -> Preset:
@@ -102,6 +103,9 @@ def _input_options() -> argparse.ArgumentParser:
         default=AUTUMN_2024_DEPTHS,
         help="CSV of date and inches at that plot (default: those measured in autumn 2024)",
     )
+    options.add_argument(
+        "--time-format", action="append", default=[], help="a further spelling, such as 'M/d/yyyy h:mm a'"
+    )
     layout = DEFAULT_SHEET_LAYOUT
     options.add_argument("--key-column", type=int, default=layout.key_column)
     options.add_argument("--actual-columns", type=int, nargs="+", default=layout.actual_columns)

@@ -5,6 +5,8 @@ UTC) and a *local day* (the instant's date in a named zone). Nothing here depend
 time zone.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,15 +24,28 @@ _MONTH_FIRST_SHORT_YEAR = rf"^(\d\d?)/(\d\d?)/(\d\d)({_CLOCK})\z"
 
 
 def _has_offset(text: Column) -> Column:
-    return F.substring(text, -6, 1).isin("+", "-") & (F.length(text) > len("yyyy-MM-dd HH:mm"))
+    return F.substring(text, -6, 1).isin("+", "-") & (F.substring(text, 14, 1) == ":")
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01").cast("timestamp_ntz")
+
+
+def _clock_in_format(text: Column, pattern: str) -> Column:
+    as_utc = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+    clock = F.timestamp_add("MICROSECOND", F.unix_micros(as_utc), _epoch())
+    return F.when(F.year(clock).between(1970, 2099), clock)
+
 
+def written_clock(text: Column, extra_formats: Sequence[str] = ()) -> Column:
+    """The date and clock time in an unpadded text, without a zone; null if it is no real time.
 
-def written_clock(text: Column) -> Column:
-    """The date and clock time in an unpadded text, without a zone; null if it is no real time."""
+    `extra_formats` are Spark datetime patterns without a zone, tried after the built-in spellings.
+    """
     without_zone = F.when(_has_offset(text), F.left(text, F.length(text) - 6)).otherwise(
         F.rtrim(text, F.lit("Z"))
     )
-    return (
+    built_in = (
         F.when(text.rlike(_ISO), without_zone)
         .when(text.rlike(_MONTH_FIRST), F.regexp_replace(text, _MONTH_FIRST, "$3-$1-$2$4"))
         .when(
@@ -39,16 +54,16 @@ def written_clock(text: Column) -> Column:
         )
         .try_cast("timestamp_ntz")
     )
+    return F.coalesce(built_in, *(_clock_in_format(text, pattern) for pattern in extra_formats))
 
 
-def written_day(text: Column) -> Column:
+def written_day(text: Column, extra_formats: Sequence[str] = ()) -> Column:
     """The date as written in an unpadded text; null if it is no real time."""
-    return written_clock(text).cast("date")
+    return written_clock(text, extra_formats).cast("date")
 
 
 def _as_utc(clock: Column) -> Column:
-    since_epoch = clock - F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_seconds(since_epoch.cast("decimal(18, 6)"))
+    return F.timestamp_seconds((clock - _epoch()).cast("decimal(18, 6)"))
 
 
 def to_instant(text: Column, clock: Column) -> Column:

@@ -1,5 +1,6 @@
 """The file catalog: what each sensor file's name and header say, worked out once per file."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -97,15 +98,19 @@ def height_at(levels_up: int = 0) -> Column:
 
 @dataclass(frozen=True)
 class SensorData:
-    """Raw lines, as a batch or a stream, and the catalog that says how to read them."""
+    """Raw lines, as a batch or a stream, and the catalog that says how to read them.
+
+    `time_formats` are further spellings of times, as Spark datetime patterns.
+    """
 
     catalog: Lookup
     lines: DataFrame
+    time_formats: Sequence[str] = ()
 
     @classmethod
-    def of(cls, files: DataFrame, lines: DataFrame) -> Self:
+    def of(cls, files: DataFrame, lines: DataFrame, time_formats: Sequence[str] = ()) -> Self:
         """Catalog the files. Lines of any other file are no input."""
-        return cls(Lookup.of(describe_files(files), ["file_id"]), lines)
+        return cls(Lookup.of(describe_files(files), ["file_id"]), lines, time_formats)
 
     def where(self, condition: Column) -> Self:
         """Keep the files whose catalog row meets a condition. No other line gets parsed."""

@@ -43,7 +43,7 @@ def parse_lines(sensors: SensorData, zone: str = LOCAL_ZONE) -> DataFrame:
         .where(has_content(F.col("line_text")))
         .withColumn("cells", split_cells(F.col("line_text")))
         .withColumn("time_text", cell_value(F.get("cells", "time_position")))
-        .withColumn("clock", _once(written_clock(time_text)))
+        .withColumn("clock", _once(written_clock(time_text, sensors.time_formats)))
         .withColumn("instant", to_instant(time_text, clock))
         .withColumns(
             {

@@ -1,5 +1,7 @@
 """Which files a preset can use, and why not the others. A faulty file never stops a job."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,7 +66,7 @@ def clean_files(sensors: SensorData) -> SensorData:
     verdicts = channel_cells(parse_lines(candidates)).groupBy("file_id")
     faulty = verdicts.agg(F.bool_or(is_faulty).alias("is_faulty")).where("is_faulty")
     clean = candidates.catalog.table.join(faulty, "file_id", "left_anti")
-    return SensorData(Lookup.of(clean, ["file_id"]), sensors.lines)
+    return replace(sensors, catalog=Lookup.of(clean, ["file_id"]))
 
 
 def audit_files(days: DataFrame, catalog: Lookup, preset: Preset, *more: str) -> DataFrame:

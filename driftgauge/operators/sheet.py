@@ -4,6 +4,7 @@ The sheet's first row dates the slots. Only the first row of each site key count
 empty. A *label* is such a row's actual cell that is a number, in a slot that has a date.
 """
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +22,9 @@ DEPTH = "true_snow_depth_cm"
 class DepthSheet:
     """Views of a sheet given as `row_no` and text columns `c0`, `c1` and so on."""
 
-    def __init__(self, grid: DataFrame, layout: SheetLayout = DEFAULT_SHEET_LAYOUT):
+    def __init__(
+        self, grid: DataFrame, layout: SheetLayout = DEFAULT_SHEET_LAYOUT, time_formats: Sequence[str] = ()
+    ):
         def cells(shift: int) -> Column:
             return F.array(*(strip_padding(F.col(f"c{c + shift}")) for c in layout.actual_columns))
 
@@ -32,11 +35,12 @@ class DepthSheet:
             cells(1).alias("recorded_cells"),
         )
         self._n_slots = len(layout.actual_columns)
+        self._time_formats = time_formats
 
     @cached_property
     def slot_dates(self) -> Column:
         """A constant array with each slot's date, null where the first row holds no time."""
-        dates = F.transform("actual_cells", written_day).cast("array<string>")
+        dates = F.transform("actual_cells", lambda cell: written_day(cell, self._time_formats).cast("string"))
         date_row = self.rows.orderBy("row_no").limit(1).select(dates).first()
         found = date_row[0] if date_row else [None] * self._n_slots
         return array_literal(found, "string").cast("array<date>")

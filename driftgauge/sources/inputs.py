@@ -30,6 +30,7 @@ class Inputs:
         sheet: `row_no` and the depth sheet's cells as text columns `c0`, `c1` and so on.
         auxiliary: The auxiliary plot, if there is one.
         sheet_layout: Which columns of the sheet hold what.
+        time_formats: Further spellings of times, as Spark datetime patterns without a zone.
     """
 
     files: DataFrame
@@ -37,3 +38,4 @@ class Inputs:
     sheet: DataFrame
     auxiliary: AuxiliaryPlot | None = None
     sheet_layout: SheetLayout = DEFAULT_SHEET_LAYOUT
+    time_formats: tuple[str, ...] = ()
