@@ -1,5 +1,7 @@
 """Yardsticks for the forest: a penalised linear model and gradient-boosted trees."""
 
+import sys
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame
@@ -30,7 +32,7 @@ def ridge_weights(rows: DataFrame, penalty: float = 0.1) -> dict[str, float]:
         rows.select(F.posexplode(fill.values()).alias("feature", "value"))
         .groupBy("feature")
         .agg(F.avg("value").alias("mean"), F.stddev_pop("value").alias("deviation"))
-        .where(F.col("deviation") >= _MIN_DEVIATION)
+        .where(F.col("deviation").between(_MIN_DEVIATION, sys.float_info.max))
     )
     varying = MedianFill(
         [fill.features[m.feature] for m in moments], [fill.medians[m.feature] for m in moments]

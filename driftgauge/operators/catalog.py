@@ -18,6 +18,8 @@ from driftgauge.functions.names import (
 )
 from driftgauge.operators.lookup import Lookup
 
+LAYOUT_COLUMNS = ["n_columns", "time_position", "channel_names", "channel_positions", "channel_heights"]
+
 
 def describe_files(files: DataFrame) -> DataFrame:
     """Add each file's site and layout to `file_id`, `source_file` and `header_text`.

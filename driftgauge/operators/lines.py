@@ -12,6 +12,7 @@ from driftgauge.config import LOCAL_ZONE
 from driftgauge.functions.cells import cell_number, cell_value, has_content, is_missing, split_cells
 from driftgauge.functions.times import local_day, to_instant, written_clock
 from driftgauge.operators.catalog import (
+    LAYOUT_COLUMNS,
     SensorData,
     has_channels,
     has_header,
@@ -30,16 +31,17 @@ def _once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def parse_lines(sensors: SensorData, zone: str = LOCAL_ZONE) -> DataFrame:
-    """One row per non-blank line of a file with a header, with the file's catalog columns.
+def parse_lines(sensors: SensorData, *file_columns: str | Column, zone: str = LOCAL_ZONE) -> DataFrame:
+    """One row per non-blank line of a file with a header, with its layout and `file_columns`.
 
     Adds `cells`, `time_text`, `is_sample`, `instant`, `written_day`, `local_day`, `is_bad_time` and
-    `is_overlong`.
+    `is_overlong`. Millions of files share a few layouts, which reach the lines without a shuffle.
+    Columns that differ from file to file do not, so join those after aggregating where possible.
     """
     time_text, clock = F.col("time_text"), F.col("clock")
     return (
         sensors.catalog.where(has_header())
-        .attach(sensors.lines, slice_by=line_block())
+        .attach_shared(sensors.lines, [*LAYOUT_COLUMNS, *file_columns], slice_by=line_block())
         .where(has_content(F.col("line_text")))
         .withColumn("cells", split_cells(F.col("line_text")))
         .withColumn("time_text", cell_value(F.get("cells", "time_position")))
@@ -57,9 +59,9 @@ def parse_lines(sensors: SensorData, zone: str = LOCAL_ZONE) -> DataFrame:
     )
 
 
-def samples(sensors: SensorData, zone: str = LOCAL_ZONE) -> DataFrame:
+def samples(sensors: SensorData, *file_columns: str | Column, zone: str = LOCAL_ZONE) -> DataFrame:
     """The rows of `parse_lines` that have a time."""
-    return parse_lines(sensors.where(has_time_column()), zone).where("is_sample")
+    return parse_lines(sensors.where(has_time_column()), *file_columns, zone=zone).where("is_sample")
 
 
 def channel_cells(lines: DataFrame) -> DataFrame:
@@ -102,7 +104,7 @@ def profile() -> Column:
 
 def temperature_profiles(sensors: SensorData, zone: str = LOCAL_ZONE) -> DataFrame:
     """One typed row per sample of each file that has a channel, whatever its layout."""
-    return samples(sensors.where(has_channels()), zone).select(
+    return samples(sensors.where(has_channels()), "source_file", "site_id", zone=zone).select(
         "source_file",
         "site_id",
         "instant",

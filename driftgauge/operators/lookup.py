@@ -3,6 +3,7 @@
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -64,3 +65,20 @@ class Lookup:
         sliced = rows.withColumn("_slice", slice_by)
         per_slice = sliced.select(*keys, "_slice").distinct().join(self.table.hint("merge"), keys)
         return sliced.join(per_slice.hint("merge"), [*keys, "_slice"], how).drop("_slice")
+
+    def attach_shared(self, rows: DataFrame, columns: Sequence[str | Column], slice_by: Column) -> DataFrame:
+        """An inner `attach` of only some columns, whose values many keys have in common.
+
+        A lookup too large to broadcast is split into its distinct values and one small code per key.
+        Those fit long after the whole has stopped fitting, and so keep `rows` out of a shuffle.
+        """
+        narrow = replace(self, table=self.table.select(*self.keys, F.struct(*columns).alias("_shared")))
+        steps = [narrow]
+        if not self.fits_broadcast:
+            numbered = narrow.table.select("_shared").distinct().withColumn("_id", F.monotonically_increasing_id())
+            values = Lookup.of(numbered, ["_shared"])
+            if values.fits_broadcast:
+                codes = Lookup.of(values.attach(narrow.table).drop("_shared"), self.keys)
+                steps = [codes, replace(values, keys=("_id",))]
+        joined = reduce(lambda so_far, step: step.attach(so_far, slice_by=slice_by), steps, rows)
+        return joined.select(*rows.columns, "_shared.*")

@@ -29,12 +29,15 @@ def channel_days(
     `wanted_dates`, an array in the catalog, which leaves next to nothing to shuffle. Turning off
     `gradients` saves their work where the rollup is stored and unused columns cannot be pruned.
     """
-    date = F.col("local_day" if zone else "written_day")
+    date, file_columns = F.col("local_day" if zone else "written_day"), []
     if wanted_dates is not None:
-        date = F.when(F.array_contains(wanted_dates, date), date)
-    cells = channel_cells(parse_lines(sensors, zone or "UTC").withColumn("date", date))
+        date = F.when(F.array_contains("wanted_dates", date), date)
+        file_columns = [wanted_dates.alias("wanted_dates")]
+    lines = parse_lines(sensors, *file_columns, zone=zone or "UTC").withColumn("date", date)
+    needs_gradient = F.lit(gradients) & F.col("date").isNotNull()
     return (
-        cells.withColumn("gradient", F.when(F.lit(gradients) & F.col("date").isNotNull(), F.col("gradient")))
+        channel_cells(lines)
+        .withColumn("gradient", F.when(needs_gradient, F.col("gradient")))
         .groupBy(*KEYS)
         .agg(
             F.count("*").alias("n_lines"),
@@ -99,5 +102,5 @@ def reading_days(sensors: SensorData, zone: str = LOCAL_ZONE, min_readings: int
 
 def sample_days(sensors: SensorData, zone: str = LOCAL_ZONE) -> DataFrame:
     """`n_samples` per `file_id` and local `date`. No temperature is parsed for this."""
-    per_day = samples(sensors, zone).groupBy("file_id", F.col("local_day").alias("date"))
+    per_day = samples(sensors, zone=zone).groupBy("file_id", F.col("local_day").alias("date"))
     return per_day.agg(F.count("*").alias("n_samples"))

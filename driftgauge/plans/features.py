@@ -40,7 +40,7 @@ def adjacent_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upper minus lower temperature for every sample and pair of neighbours of each clean file."""
     sensors = load_sensors(spark, data_dir).where(F.size("channel_heights") > 1)
     return (
-        channel_cells(samples(clean_files(sensors)))
+        channel_cells(samples(clean_files(sensors), "source_file"))
         .where(has_upper_neighbour())
         .select(
             "source_file",

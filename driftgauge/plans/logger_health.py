@@ -129,7 +129,7 @@ def approx_reporting_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     sensors = load_sensors(spark, data_dir).where(F.col("site_key").isNotNull())
     daily = (
-        samples(sensors)
+        samples(sensors, "site_key")
         .groupBy("local_day")
         .agg(
             F.count("*").alias("n_samples"),

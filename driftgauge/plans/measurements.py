@@ -144,7 +144,7 @@ def site_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     has_key = F.col("site_key").isNotNull()
     sensors = load_sensors(spark, data_dir).where(has_key)
     sheet = load_sheet(spark, data_dir)
-    sampled = samples(sensors).select("site_key", F.col("local_day").alias("date"))
+    sampled = samples(sensors, "site_key").select("site_key", F.col("local_day").alias("date"))
     sources = {
         "files": sensors.catalog.table.select("site_key"),
         "sheet_rows": sheet.rows.where(has_key).select("site_key"),

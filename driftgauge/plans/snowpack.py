@@ -141,7 +141,7 @@ def site_daily_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     sensors = load_sensors(spark, data_dir).where(F.col("site_key").isNotNull())
     day = ["site_key", F.col("local_day").alias("date"), channel_at().alias("channel")]
     instants = (
-        readings(samples(sensors))
+        readings(samples(sensors, "site_key", "source_file"))
         .groupBy(*day, "instant")
         .agg(
             F.max_by("temp", F.struct("received_at", "source_file", "line_no")).alias("kept"),

@@ -21,7 +21,7 @@ def file_health(sensors: SensorData) -> DataFrame:
     """Lines, faults and late samples per file, and whether the file is clean so far."""
     once_per_line = is_first_cell()
     delay = F.unix_micros("received_at") - F.unix_micros("instant")
-    lines = parse_lines(sensors).withColumn("is_late", delay > LATE_AFTER_HOURS * MICROS_PER_HOUR)
+    lines = parse_lines(sensors, "source_file").withColumn("is_late", delay > LATE_AFTER_HOURS * MICROS_PER_HOUR)
     fault = file_fault(True, F.col("is_overlong"), F.col("is_bad_time"), F.col("is_bad_cell"))
     return (
         channel_cells(lines)
@@ -43,7 +43,7 @@ def latest_profile(sensors: SensorData) -> DataFrame:
     """The newest reading per site and channel. Ties go to the greatest file name, then line."""
     newest = F.max(F.struct("instant", "source_file", "line_no", "temp", height_at().alias("height_m")))
     return (
-        readings(samples(sensors.where(F.col("site_key").isNotNull())))
+        readings(samples(sensors.where(F.col("site_key").isNotNull()), "site_key", "source_file"))
         .groupBy("site_key", channel_at().alias("channel"))
         .agg(newest.alias("newest"))
         .select(
@@ -57,7 +57,7 @@ def latest_profile(sensors: SensorData) -> DataFrame:
 def labelled_days(sensors: SensorData) -> DataFrame:
     """Statistics per file, label and channel, for `labelled_sensors`. Other days are not parsed."""
     on_labelled_days = (
-        samples(sensors.where(has_labels()))
+        samples(sensors.where(has_labels()), "source_file", "labels")
         .withColumn("date", F.col("local_day"))
         .where(is_labelled_day())
         .withColumn("label", F.explode(labels_of_day()))

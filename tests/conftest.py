@@ -95,3 +95,8 @@ def snowy_tables(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def barren_tables(tmp_path_factory) -> str:
     return scenarios.barren_network().write_tables(tmp_path_factory.mktemp("barren"))
+
+
+@pytest.fixture(scope="session")
+def scrambled_tables(tmp_path_factory) -> str:
+    return scenarios.scrambled_network().write_tables(tmp_path_factory.mktemp("scrambled"))

@@ -158,3 +158,38 @@ def odd_network() -> DropArea:
     area.add_file("site_15_stuck.csv", "timestamp,0.2 m,0.0 m,0.4 m,-0.1 m,air m", *(f"{x},3,0,7" for x in usual))
     area.lines.append((10_000, 1, f"{day} 12:00,1,2", None))
     return area
+
+
+def scrambled_network(seed: int = 1) -> DropArea:
+    """Random headers, lines and sheet rows around a clock change, drawn from awkward spellings."""
+    rng, area = random.Random(seed), DropArea()
+    names = ["0.0 m", "-0 m", "0.2 m", "0.20 m", ".4 m", "1e0 m", "+2 m", " 3 m", '"5 m"', '"6 a,b m"']
+    names += ["7 `x` m", "8 😀 m", "8 ｚ m", "9\tq m", "-0.1 m", "note", "", "timestamp"]
+    keys = ["1", "2", "3", "01", "9999", str(2**63 - 1), str(2**63)]
+    bad = ["x", '"1""2"', "1e", "+-1", "1_0", "1\x0b", "1e400", '"', '"1"x', "9" * 400]
+    good = ["0", "-0.0", " 1 ", '"2"', '"1"5', "", "NaN", '" NA "', "1e1", "00012.", "0." + "3" * 120]
+    arrivals = [None, *(datetime(*day, tzinfo=UTC) for day in [(2025, 11, 4), (2026, 1, 1), (2026, 3, 1)])]
+
+    def time() -> str:
+        at = datetime(2025, 11, 1) + timedelta(minutes=30 * rng.randrange(150), microseconds=rng.choice([0, 1]))
+        zone = rng.choice(["Z", f"{rng.choice('+-')}{rng.randrange(18):02d}:{rng.choice(['00', '59'])}"])
+        return rng.choice([f"{at}", f'"{at} "', f"{at:%Y-%m-%dT%H:%M}{zone}", f"11/{at.day}/25 {at.hour}:00", "NA"])
+
+    def cell(name: str, fault_rate: float) -> str:
+        if rng.random() < fault_rate:
+            return rng.choice(bad)
+        return time() if name == "timestamp" else rng.choice([str(rng.randint(-160, 160) / 4), rng.choice(good)])
+
+    area.add_sheet_row("2", ["11/1/25", "2025-11-02T23:00-09:00", "5", "11/3/2025 1:00", " 2025-11-02 "])
+    for _ in range(25):
+        actual = [rng.choice([str(rng.randint(-2, 40) / 2), "7", "x", None]) for _ in range(7)]
+        area.add_sheet_row(rng.choice([*keys, None]), actual, rng.choices(["7", "-1", "99", None], k=7))
+    for index in range(60):
+        header, fault_rate = [*rng.choices(names, k=rng.randint(0, 7)), "timestamp"], rng.choice([0, 0, 0.02])
+        rng.shuffle(header)
+        lines = []
+        for _ in range(rng.choice([0, 1, 2, 30, 60])):
+            cells = [cell(name, fault_rate) for name in header][: rng.choice([2, *[9] * 20])]
+            lines += [(",".join(cells), rng.choice(arrivals))] * rng.choice([1, 1, 2])
+        area.add_file(f"{rng.choice('sS😀ｚ#?')}{rng.choice(keys)}_{index}.csv", ",".join(header), *lines)
+    return area

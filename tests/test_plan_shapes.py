@@ -4,7 +4,9 @@ import re
 
 import pytest
 
-from driftgauge.plans import features, ingest, measurements, training_data
+from driftgauge.plans import features, ingest, measurements, sql, training_data
+from driftgauge.plans.common import load_sensors
+from tests.comparison import assert_same_rows, run_sql
 
 # Shows in a plan wherever a cell is parsed as a number.
 NUMBER_PATTERN = "[0-9]{1,99}"
@@ -45,6 +47,15 @@ def test_basic_features_do_no_work_for_gradients(explain):
     assert explain(features.daily_features_basic).count(NUMBER_PATTERN) == 1
 
 
+def test_lines_stay_in_place_while_their_layouts_can_be_broadcast(spark, medium_tables, set_conf, capsys):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "30k")
+    assert not load_sensors(spark, medium_tables).catalog.fits_broadcast
+    result = features.daily_features_extended(spark, medium_tables)
+    result.explain()
+    assert "_slice" not in capsys.readouterr().out
+    assert_same_rows(result, run_sql(medium_tables, sql.statement("daily_features_extended")))
+
+
 def test_a_large_catalog_is_joined_by_file_and_block(explain, no_broadcast):
     text = explain(features.daily_features_extended)
     assert "Broadcast" not in text

@@ -1,4 +1,4 @@
-"""Every exact plan returns what its SQL statement says: on sample, odd and empty inputs."""
+"""Every exact plan returns what its SQL statement says: on sample, odd, scrambled and empty inputs."""
 
 from importlib.resources import files
 
@@ -33,8 +33,9 @@ def test_every_statement_has_a_plan():
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_plan_matches_its_statement(spark, name, small_tables, odd_tables, barren_tables):
-    side_by_side(spark, lambda folder: check(spark, name, folder), [small_tables, odd_tables, barren_tables])
+def test_plan_matches_its_statement(spark, name, small_tables, odd_tables, scrambled_tables, barren_tables):
+    folders = [small_tables, odd_tables, scrambled_tables, barren_tables]
+    side_by_side(spark, lambda folder: check(spark, name, folder), folders)
 
 
 @pytest.mark.parametrize("name", JOINING)
