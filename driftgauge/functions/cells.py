@@ -4,6 +4,8 @@ Every file has its own header, so lines are split into arrays and cells are pick
 None of these expressions can fail: text that does not parse becomes null.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,7 +34,8 @@ MISSING_TOKENS = (
 
 # Possessive quantifiers keep matching linear and off the stack, however long the text is.
 _NUMBER = r"^[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
-_PLAIN_DECIMAL = r"^-?+[0-9]{1,99}+(?:\.[0-9]*+)?+\z"
+_PLAIN_DECIMAL = r"-?+[0-9]{1,99}+(?:\.[0-9]*+)?+"
+_PLAIN_CELL = f"(?:{'|'.join([_PLAIN_DECIMAL, *map(re.escape, MISSING_TOKENS)])})(?![^,])"
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _CELL_AFTER_COMMA = rf',((?:"{_INSIDE_QUOTES}"?+)?+[^,]*+)'
 _QUOTED_CELL = rf'(?s)^"({_INSIDE_QUOTES})"?+(.*)'
@@ -86,4 +89,10 @@ def cell_number(cell: Column) -> Column:
 
     This runs for every cell of every line. Nearly all are plain decimals, which are cast at once.
     """
-    return F.when(cell.rlike(_PLAIN_DECIMAL), cell.cast("double")).otherwise(to_number(cell_value(cell)))
+    is_plain = cell.rlike(rf"^{_PLAIN_DECIMAL}\z")
+    return F.when(is_plain, cell.cast("double")).otherwise(to_number(cell_value(cell)))
+
+
+def is_plain_but_for_one_cell(line: Column) -> Column:
+    """Whether all of a line's cells, save one at most, are plain decimals or missing."""
+    return line.rlike(rf"^(?:{_PLAIN_CELL},)*+[^,]*+(?:,{_PLAIN_CELL})*+\z")

@@ -9,7 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftgauge.config import LOCAL_ZONE
-from driftgauge.functions.cells import cell_number, cell_value, has_content, is_missing, split_cells
+from driftgauge.functions.cells import (
+    cell_number,
+    cell_value,
+    has_content,
+    is_missing,
+    is_plain_but_for_one_cell,
+    split_cells,
+)
 from driftgauge.functions.times import local_day, to_instant, written_clock
 from driftgauge.operators.catalog import (
     LAYOUT_COLUMNS,
@@ -64,16 +71,26 @@ def samples(sensors: SensorData, *file_columns: str | Column, zone: str = LOCAL_
     return parse_lines(sensors.where(has_time_column()), *file_columns, zone=zone).where("is_sample")
 
 
-def channel_cells(lines: DataFrame) -> DataFrame:
-    """One row per parsed line and channel; one with a null `level` if the file has no channel.
+def is_suspect() -> Column:
+    """Of a parsed line: false where one look at the whole line shows that it has no fault.
+
+    A sample's time is no number, so it must be the one cell that is allowed to be something else. Most
+    lines pass, and a search for faults need not take them apart.
+    """
+    return ~F.col("is_sample") | F.col("is_overlong") | ~is_plain_but_for_one_cell(F.col("line_text"))
+
+
+def channel_cells(lines: DataFrame, only: Column | bool = True) -> DataFrame:
+    """One row per parsed line and channel. A line with none, or outside `only`, has a null `level`.
 
     Adds `level`, the raw `cell`, `temp`, `is_bad_cell` and `gradient`, which is the upper neighbour's
     number minus this one. Neighbours come from the header, so a gap is never bridged.
     """
     cell, temp = F.col("cell"), F.col("temp")
+    positions = F.when(F.lit(only), F.col("channel_positions"))
     upper_position = F.when(has_upper_neighbour(), F.get("channel_positions", F.col("level") + 1))
     return (
-        lines.select("*", F.posexplode_outer("channel_positions").alias("level", "position"))
+        lines.select("*", F.posexplode_outer(positions).alias("level", "position"))
         .withColumns({"cell": F.get("cells", "position"), "upper_cell": F.get("cells", upper_position)})
         .withColumn("temp", cell_number(cell))
         .withColumns(
@@ -85,6 +102,11 @@ def channel_cells(lines: DataFrame) -> DataFrame:
     )
 
 
+def suspect_cells(lines: DataFrame) -> DataFrame:
+    """The `channel_cells` that counting faults needs."""
+    return channel_cells(lines, only=is_suspect())
+
+
 def is_first_cell() -> Column:
     """Of a row of `channel_cells`: true once per line, for counting what concerns whole lines."""
     return F.coalesce("level", F.lit(0)) == 0

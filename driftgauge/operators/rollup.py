@@ -8,14 +8,24 @@ calendar day. That bound is what makes later windows over a file safe.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftgauge.config import LOCAL_ZONE
+from driftgauge.config import LOCAL_ZONE, Preset
 from driftgauge.operators.catalog import SensorData
-from driftgauge.operators.lines import channel_cells, parse_lines, samples
+from driftgauge.operators.lines import channel_cells, is_suspect, parse_lines, samples, suspect_cells
 
 KEYS = ["file_id", "date", "level"]
 FAULT_COUNTS = ["n_overlong", "n_bad_times", "n_bad_cells"]
 
 
+def _dated_lines(sensors: SensorData, zone: str | None, *file_columns: Column) -> DataFrame:
+    lines = parse_lines(sensors, *file_columns, zone=zone or "UTC")
+    return lines.withColumn("date", F.col("local_day" if zone else "written_day"))
+
+
+def _fault_counts() -> list[Column]:
+    flags = ["is_overlong", "is_bad_time", "is_bad_cell"]
+    return [F.count_if(flag).alias(name) for flag, name in zip(flags, FAULT_COUNTS)]
+
+
 def channel_days(
     sensors: SensorData,
     zone: str | None = LOCAL_ZONE,
@@ -24,16 +34,19 @@ def channel_days(
 ) -> DataFrame:
     """Statistics and fault counts per file, day and channel, in a form that can be merged.
 
-    Days are local to `zone`, or as written if it is `None`. Lines without a time are kept under a
-    null date, because their faults count against the file. So are lines on days outside
-    `wanted_dates`, an array in the catalog, which leaves next to nothing to shuffle. Turning off
-    `gradients` saves their work where the rollup is stored and unused columns cannot be pruned.
+    Days are local to `zone`, or as written if it is `None`. Lines without a time count under a null
+    date, because their faults count against the file. So do lines on days outside `wanted_dates`, an
+    array in the catalog, of which only the suspect ones are parsed. Turning off `gradients` saves their
+    work where the rollup is stored and unused columns cannot be pruned.
     """
-    date, file_columns = F.col("local_day" if zone else "written_day"), []
-    if wanted_dates is not None:
-        date = F.when(F.array_contains("wanted_dates", date), date)
-        file_columns = [wanted_dates.alias("wanted_dates")]
-    lines = parse_lines(sensors, *file_columns, zone=zone or "UTC").withColumn("date", date)
+    if wanted_dates is None:
+        lines = _dated_lines(sensors, zone)
+    else:
+        lines = (
+            _dated_lines(sensors, zone, wanted_dates.alias("wanted_dates"))
+            .withColumn("date", F.when(F.array_contains("wanted_dates", F.col("date")), F.col("date")))
+            .where(F.col("date").isNotNull() | is_suspect())
+        )
     needs_gradient = F.lit(gradients) & F.col("date").isNotNull()
     return (
         channel_cells(lines)
@@ -41,9 +54,7 @@ def channel_days(
         .groupBy(*KEYS)
         .agg(
             F.count("*").alias("n_lines"),
-            F.count_if("is_overlong").alias("n_overlong"),
-            F.count_if("is_bad_time").alias("n_bad_times"),
-            F.count_if("is_bad_cell").alias("n_bad_cells"),
+            *_fault_counts(),
             F.count("temp").alias("n_readings"),
             F.sum("temp").alias("sum_temp"),
             F.min("temp").alias("min_temp"),
@@ -55,6 +66,13 @@ def channel_days(
     )
 
 
+def fault_days(sensors: SensorData, preset: Preset) -> DataFrame:
+    """Just what screening needs of the channel days: one row per file and day, at level 0, with its faults."""
+    lines = _dated_lines(sensors, preset.zone)
+    cells = suspect_cells(lines) if preset.strict else lines.withColumn("is_bad_cell", F.lit(False))
+    return cells.groupBy("file_id", "date").agg(F.lit(0).alias("level"), *_fault_counts())
+
+
 def mean_temp() -> Column:
     """Of a channel day: the mean of its readings."""
     return F.try_divide("sum_temp", "n_readings")

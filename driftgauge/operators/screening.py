@@ -13,7 +13,7 @@ from driftgauge.operators.catalog import (
     has_header,
     has_time_column,
 )
-from driftgauge.operators.lines import channel_cells, parse_lines
+from driftgauge.operators.lines import parse_lines, suspect_cells
 from driftgauge.operators.lookup import Lookup
 from driftgauge.operators.rollup import FAULT_COUNTS
 
@@ -63,7 +63,7 @@ def clean_files(sensors: SensorData) -> SensorData:
     """Only the clean files, found in a pass of their own, for work on single samples."""
     candidates = sensors.where(header_is_usable(strict=True))
     is_faulty = F.col("is_overlong") | F.col("is_bad_time") | F.col("is_bad_cell")
-    verdicts = channel_cells(parse_lines(candidates)).groupBy("file_id")
+    verdicts = suspect_cells(parse_lines(candidates)).groupBy("file_id")
     faulty = verdicts.agg(F.bool_or(is_faulty).alias("is_faulty")).where("is_faulty")
     clean = candidates.catalog.table.join(faulty, "file_id", "left_anti")
     return replace(sensors, catalog=Lookup.of(clean, ["file_id"]))
@@ -72,8 +72,8 @@ def clean_files(sensors: SensorData) -> SensorData:
 def audit_files(days: DataFrame, catalog: Lookup, preset: Preset, *more: str) -> DataFrame:
     """One row per file of a labelled catalog: `ok`, or the first reason that the job skips it.
 
-    `days` must hold the channel days of at least the files that have labels. `more` names further
-    catalog columns to keep.
+    `days` must hold the channel days or the `fault_days` of at least the files that have labels. `more`
+    names further catalog columns to keep.
     """
     first_of_day = F.col("date").isNotNull() & (F.col("level") == 0)
     n_labels = F.size(F.filter("labels", lambda label: label["date"] == F.col("date")))

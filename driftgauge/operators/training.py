@@ -93,7 +93,7 @@ def auxiliary_channel_days(sensors: SensorData, preset: Preset) -> DataFrame:
     return channel_days(sensors.where(F.col("is_auxiliary")).with_lines(own_lines), preset.zone)
 
 
-def labelled_channel_days(sensors: SensorData, preset: Preset) -> DataFrame:
+def _labelled_channel_days(sensors: SensorData, preset: Preset) -> DataFrame:
     """The least of the rollup that training needs: labelled days, and the faults of all others."""
     candidates = sensors.where(has_labels() & header_is_usable(preset.strict))
     return channel_days(candidates, preset.zone, wanted_dates=F.col("labels.date"))
@@ -130,7 +130,7 @@ class TrainingSet:
 def training_set(sensors: SensorData, preset: Preset, days: DataFrame | None = None) -> TrainingSet:
     """The training rows of `labelled_sensors`. Pass `days` to reuse a rollup of their lines."""
     if days is None:
-        days = labelled_channel_days(sensors, preset)
+        days = _labelled_channel_days(sensors, preset)
     usable = usable_channel_days(days, sensors.catalog, preset).where(is_labelled_day())
     rows, counts = pin_and_measure(
         match_labels(feature_days(usable, sensors.catalog, preset), "features"),

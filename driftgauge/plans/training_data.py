@@ -10,7 +10,7 @@ from driftgauge.models.fill import MedianFill, training_medians
 from driftgauge.operators.features import aligned_values, feature_values, long_features, vocabulary
 from driftgauge.operators.lookup import Lookup, hashed_slice
 from driftgauge.operators.medians import median_without
-from driftgauge.operators.rollup import channel_days
+from driftgauge.operators.rollup import channel_days, fault_days
 from driftgauge.operators.screening import audit_files, usable_channel_days
 from driftgauge.operators.sheet import DEPTH
 from driftgauge.operators.training import (
@@ -18,7 +18,6 @@ from driftgauge.operators.training import (
     ROW_COLUMNS,
     ROW_KEY,
     has_labels,
-    labelled_channel_days,
     match_labels,
     preview,
     scored_channel_days,
@@ -46,7 +45,7 @@ def training_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def summarise(preset: Preset) -> DataFrame:
         files = sensors if preset.uses_auxiliary else sensors.where(is_sensor)
-        audit = audit_files(channel_days(files, preset.zone), files.catalog, preset, "is_auxiliary")
+        audit = audit_files(fault_days(files, preset), files.catalog, preset, "is_auxiliary")
         return audit.where(F.col("status") == "ok").select(
             F.lit(preset.name).alias("preset"),
             F.sum("n_training_rows").alias("n_training_rows"),
@@ -64,8 +63,8 @@ def training_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 20 training rows of the basic job. No temperature has to be parsed for this."""
-    sensors = load_labelled(spark, data_dir)
-    days = labelled_channel_days(sensors, BASIC).where(F.col("level") == 0)
+    sensors = load_labelled(spark, data_dir).where(has_labels())
+    days = fault_days(sensors, BASIC)
     return preview(match_labels(usable_channel_days(days, sensors.catalog, BASIC)))
 
 

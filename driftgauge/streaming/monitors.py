@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from driftgauge.functions.times import MICROS_PER_HOUR
 from driftgauge.operators.catalog import SensorData, channel_at, height_at
-from driftgauge.operators.lines import channel_cells, is_first_cell, parse_lines, readings, samples
+from driftgauge.operators.lines import is_first_cell, parse_lines, readings, samples, suspect_cells
 from driftgauge.operators.screening import file_fault
 from driftgauge.operators.sheet import DEPTH
 from driftgauge.operators.training import has_labels, is_labelled_day, labels_of_day
@@ -24,7 +24,7 @@ def file_health(sensors: SensorData) -> DataFrame:
     lines = parse_lines(sensors, "source_file").withColumn("is_late", delay > LATE_AFTER_HOURS * MICROS_PER_HOUR)
     fault = file_fault(True, F.col("is_overlong"), F.col("is_bad_time"), F.col("is_bad_cell"))
     return (
-        channel_cells(lines)
+        suspect_cells(lines)
         .groupBy("source_file")
         .agg(
             F.count_if(once_per_line).alias("n_lines"),
