@@ -33,3 +33,8 @@ def sorted_median(values: Column) -> Column:
     """The median of a sorted array; for an even count, the mean of the two middle values."""
     last = F.size(values) - 1
     return (F.get(values, F.shiftright(last, 1)) + F.get(values, F.shiftright(last + 1, 1))) / 2
+
+
+def once(value: Column) -> Column:
+    """The value as a generator's output, so that later filters reuse it and do not redo it."""
+    return F.explode(F.array(value))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftgauge.config import LOCAL_ZONE
+from driftgauge.functions.arrays import once
 from driftgauge.functions.cells import (
     cell_number,
     cell_value,
@@ -33,11 +34,6 @@ def line_block(bits: int = 16) -> Column:
     return F.shiftright("line_no", bits)
 
 
-def _once(value: Column) -> Column:
-    """The value as a generator's output, so that later filters reuse it and do not redo it."""
-    return F.explode(F.array(value))
-
-
 def parse_lines(sensors: SensorData, *file_columns: str | Column, zone: str = LOCAL_ZONE) -> DataFrame:
     """One row per non-blank line of a file with a header, with its layout and `file_columns`.
 
@@ -52,7 +48,7 @@ def parse_lines(sensors: SensorData, *file_columns: str | Column, zone: str = LO
         .where(has_content(F.col("line_text")))
         .withColumn("cells", split_cells(F.col("line_text")))
         .withColumn("time_text", cell_value(F.get("cells", "time_position")))
-        .withColumn("clock", _once(written_clock(time_text, sensors.time_formats)))
+        .withColumn("clock", once(written_clock(time_text, sensors.time_formats)))
         .withColumn("instant", to_instant(time_text, clock))
         .withColumns(
             {
@@ -115,7 +111,7 @@ def is_first_cell() -> Column:
 def readings(sample_rows: DataFrame) -> DataFrame:
     """The `channel_cells` of samples that hold a number."""
     cells = channel_cells(sample_rows)
-    return cells.withColumn("temp", _once(F.col("temp"))).where(F.col("temp").isNotNull())
+    return cells.withColumn("temp", once(F.col("temp"))).where(F.col("temp").isNotNull())
 
 
 def profile() -> Column:

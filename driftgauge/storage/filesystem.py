@@ -34,6 +34,16 @@ class FileSystem:
         fs, location = self._resolve(path)
         return fs.exists(location) and fs.getFileStatus(location).isDirectory()
 
+    def make_folder(self, path: str) -> None:
+        """Create a folder, and any that lead to it."""
+        fs, location = self._resolve(path)
+        fs.mkdirs(location)
+
+    def uri(self, path: str) -> str:
+        """The path in full and percent-encoded, as programs other than Spark want it."""
+        fs, location = self._resolve(path)
+        return fs.makeQualified(location).toUri().toASCIIString()
+
     def depth(self, path: str) -> int:
         """The number of names between the file system's root and the end of the path."""
         fs, location = self._resolve(path)
