@@ -50,27 +50,22 @@ class SparseRows:
 
 
 def fit_sparse_logistic(
-    rows: SparseRows,
-    labels: np.ndarray,
-    sparsity: float,
-    penalty: SparseRows,
-    penalty_weight: float,
-    n_steps: int = 600,
+    rows: SparseRows, labels: np.ndarray, sparsity: float, ridge: float, penalty: SparseRows, n_steps: int = 600
 ) -> tuple[np.ndarray, float]:
-    """Weights w >= 0 and a bias that minimise log loss + sparsity * sum(w) + penalty_weight * w' penalty w.
+    """Weights w >= 0 and a bias that minimise log loss + sparsity * sum(w) + ridge * w'w + w' penalty w.
 
     It takes accelerated proximal steps, each weight's scaled by a bound on its own curvature.
     """
     columns, ones = rows.transposed(), np.ones(rows.shape[1])
     row_sums = rows.times(ones) + 1
-    penalty_curvature = 2 * penalty_weight * replace(penalty, values=np.abs(penalty.values)).times(ones)
+    penalty_curvature = 2 * (ridge + replace(penalty, values=np.abs(penalty.values)).times(ones))
     curvature = np.append(columns.times(row_sums) / 4 + penalty_curvature, row_sums.sum() / 4) + 1e-9
     lowest = np.append(0 * ones, -np.inf)
 
     current = ahead = np.append(0 * ones, np.log(labels.mean() / (1 - labels.mean())))
     for step in range(n_steps):
         errors = sigmoid(rows.times(ahead[:-1]) + ahead[-1]) - labels
-        slopes = columns.times(errors) + sparsity + 2 * penalty_weight * penalty.times(ahead[:-1])
+        slopes = columns.times(errors) + sparsity + 2 * (ridge * ahead[:-1] + penalty.times(ahead[:-1]))
         previous, current = current, np.maximum(ahead - np.append(slopes, errors.sum()) / curvature, lowest)
         ahead = current + step / (step + 3) * (current - previous)
     return current[:-1], float(current[-1])

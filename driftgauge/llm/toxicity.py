@@ -6,14 +6,14 @@ other groups in its place, and the fit is penalised for any change in the score'
 (counterfactual logit pairing, Garg and others, 2019).
 
 The model is a logistic regression on *cues*: words, and beginnings of words, that lean toxic. No cue may
-have a negative weight, so an insult cannot be outweighed by adding harmless text.
+have a negative weight, and length dilutes them only so far, so harmless text cannot bury an insult.
 """
 
 import math
 import re
 import string
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -43,9 +43,11 @@ IDENTITY_TERMS = (
 )
 
 _STEM_BYTES = (4, 5, 6, 7)
+# A cue counts by the inverse fourth root of its text's length in words, between these lengths.
+_SHORT_TEXT, _USUAL_TEXT, _LONG_TEXT = 16, 256, 1024
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 # Latin-1 signs, general punctuation and ideographic punctuation.
-_OTHER_PUNCTUATION = re.compile("[ -¿ -⁯　-〿]")
+_OTHER_PUNCTUATION = re.compile(r"[\u00a0-\u00bf\u2000-\u206f\u3000-\u303f]")
 _SENTENCE = re.compile(r"[^.!?\n]+")
 
 
@@ -57,13 +59,15 @@ class ToxicitySettings:
         max_training_rows: At most so many labelled documents are learnt from, each of them whole.
         max_cues: The most cues in the model. Those that lean toxic most significantly are taken.
         sparsity: The L1 penalty on weights, against the loss summed over documents.
+        ridge: The L2 penalty, which spreads weight over cues that come together.
         counterfactual_weight: What a squared change in a sentence's logit costs, against that same loss.
         identity_terms: Sets of lower-case words, within which any may be swapped for any other.
     """
 
     max_training_rows: int = 20_000
     max_cues: int = 4096
-    sparsity: float = 0.5
+    sparsity: float = 0.2
+    ridge: float = 0.05
     counterfactual_weight: float = 5.0
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
@@ -72,9 +76,8 @@ def _plain(text: str) -> bytes:
     return _OTHER_PUNCTUATION.sub(" ", text).lower().encode().translate(_PUNCTUATION_TO_SPACE)
 
 
-def _features(texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The index of the text and the hash of each word, then likewise for the beginnings of longer words."""
-    words = Words([_plain(text) for text in texts])
     owners = words.owners()
     yield owners, words.hashes().view(np.int64)
     for n_bytes in _STEM_BYTES:
@@ -83,17 +86,20 @@ def _features(texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _cue_values(texts: Sequence[str], cues: np.ndarray) -> SparseRows:
-    """A row per text, with `1 + log(count)` for each of the sorted `cues` that it holds."""
+    """A row per text, with `1 + log(count)` for each of the sorted `cues` that it holds, scaled for its length."""
+    words = Words([_plain(text) for text in texts])
     # Few words are cues, and a table of low bits rules out most of the others faster than a search would.
     may_be_cue = np.zeros(1 << 18, bool)
     may_be_cue[cues & (len(may_be_cue) - 1)] = True
     cells = []
-    for owners, hashes in _features(texts):
+    for owners, hashes in _features(words):
         likely = np.flatnonzero(may_be_cue[hashes & (len(may_be_cue) - 1)])
         columns = np.minimum(np.searchsorted(cues, hashes[likely]), len(cues) - 1)
         cells.append((owners[likely] * len(cues) + columns)[cues[columns] == hashes[likely]])
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-    return SparseRows(*np.divmod(cells, max(1, len(cues))), 1 + np.log(counts), (len(texts), len(cues)))
+    rows, columns = np.divmod(cells, max(1, len(cues)))
+    scales = (np.clip(words.counts(), _SHORT_TEXT, _LONG_TEXT) / _USUAL_TEXT) ** -0.25
+    return SparseRows(rows, columns, (1 + np.log(counts)) * scales[rows], (len(texts), len(cues)))
 
 
 def _choose_cues(sample: DataFrame, n_toxic: int, n_rows: int, max_cues: int) -> np.ndarray:
@@ -102,7 +108,8 @@ def _choose_cues(sample: DataFrame, n_toxic: int, n_rows: int, max_cues: int) ->
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in chunks(batch["text"]):
-                owners, hashes = map(np.concatenate, zip(*_features(as_strings(batch["text"][chunk]))))
+                words = Words([_plain(text) for text in as_strings(batch["text"][chunk])])
+                owners, hashes = map(np.concatenate, zip(*_features(words)))
                 held = pa.table({"cue": hashes, "text": owners, "label": batch["label"][chunk].to_numpy()[owners]})
                 once = held.group_by(held.column_names, use_threads=False).aggregate([])
                 counts = once.group_by("cue", use_threads=False).aggregate([("label", "sum"), ("label", "count")])
@@ -206,5 +213,6 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), math.inf if n_toxic else -math.inf)
     cues = _choose_cues(sample, n_toxic, n_rows, settings.max_cues)
     rows, outcomes, changes = _training_rows(sample, cues, settings.identity_terms)
-    weights, bias = fit_sparse_logistic(rows, outcomes, settings.sparsity, changes, settings.counterfactual_weight)
+    penalty = replace(changes, values=settings.counterfactual_weight * changes.values)
+    weights, bias = fit_sparse_logistic(rows, outcomes, settings.sparsity, settings.ridge, penalty)
     return ToxicityModel(cues[weights > 0], weights[weights > 0], bias)
