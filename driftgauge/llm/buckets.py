@@ -10,7 +10,7 @@ Both steps take a stored table with `bucket` and `node` columns.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftgauge.llm.joins import attach, measured
+from driftgauge.llm.joins import attach, measured, salted_join
 from driftgauge.storage.workspace import pin
 
 _TILE_SIDE = 512
@@ -25,6 +25,13 @@ def hub_pairs(members: DataFrame, centrality: str) -> DataFrame:
     return pairs.where(F.col("node") != F.col("other")).select("node", "other")
 
 
+def with_both_ends(pairs: DataFrame, contents: DataFrame, name: str, other_name: str) -> DataFrame:
+    """Add the content of `node` and of `other`, from a table of nodes and their content. Only `other` may be hot."""
+    pairs = pin(pairs)
+    with_own = pairs.join(contents.toDF("node", name).hint("merge"), "node")
+    return salted_join(with_own, contents.toDF("other", other_name), "other", spread_by=["node"], keys_from=pairs)
+
+
 def with_components(members: DataFrame, components: DataFrame) -> DataFrame:
     """Add each node's `component`, from the result of `connected_components`."""
     joined = members.join(measured(components), "node", "left")

@@ -1,22 +1,28 @@
 """Connected components of a graph that stays distributed, with DataFrame functions alone."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftgauge.llm.joins import fits_broadcast, salted_join
-from driftgauge.storage.workspace import pin, stage
+from driftgauge.storage.workspace import stage
 
 
-def _with_parents(edges: DataFrame, parents: DataFrame) -> DataFrame:
+def _stored_edges(rows: DataFrame, one_end: Column, other_end: Column, has_moved: Column) -> DataFrame:
+    high, low = F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low")
+    edges = rows.where(one_end != other_end).select(high, low, has_moved.alias("has_moved"))
+    return stage(edges, "edges")
+
+
+def _with_parents(edges: DataFrame, is_small: bool) -> DataFrame:
     """Add `high_parent` and `low_parent`. A node without a smaller neighbour is its own parent."""
-    is_small = fits_broadcast(parents)
+    parents, joined = edges.groupBy("high").agg(F.min("low")), edges
     for end, other_end in (("high", "low"), ("low", "high")):
         named = parents.toDF(end, f"{end}_parent")
         if is_small:
-            edges = edges.join(F.broadcast(named), end, "left")
+            joined = joined.join(F.broadcast(named), end, "left")
         else:
-            edges = salted_join(edges, named, end, [other_end], "left")
-    return edges.withColumn("low_parent", F.coalesce("low_parent", "low"))
+            joined = salted_join(joined, named, end, [other_end], "left", keys_from=edges)
+    return joined.withColumn("low_parent", F.coalesce("low_parent", "low"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -26,19 +32,13 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     In every step a node takes its smallest neighbour as parent. The edge to a parent then jumps to the
     grandparent, and any other edge moves to the parents of its ends (Liu and Tarjan, 2019). Edges never
-    grow in number, and the steps needed grow with the logarithm of the longest path.
+    grow in number, so they are measured once, and paths halve in length from step to step.
     """
-    ends = links.columns
-    ordered = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = stage(ordered.where(F.col("high") != F.col("low")), "edges")
-    while True:
-        parents = pin(edges.groupBy("high").agg(F.min("low")))
-        leads_to_parent = F.col("low") == F.col("high_parent")
-        moved = F.when(leads_to_parent, F.col("high")).otherwise(F.col("high_parent"))
-        stepped = _with_parents(edges, parents)
-        if stepped.where(~leads_to_parent | (F.col("low_parent") != F.col("low"))).isEmpty():
-            return parents.toDF("node", "component")
-        ordered = stepped.select(
-            F.greatest(moved, "low_parent").alias("high"), F.least(moved, "low_parent").alias("low")
-        )
-        edges = stage(ordered.where(F.col("high") != F.col("low")), "edges")
+    edges = _stored_edges(links, *map(F.col, links.columns), has_moved=F.lit(True))
+    is_small = fits_broadcast(edges)
+    leads_to_parent = F.col("low") == F.col("high_parent")
+    upper_end = F.when(leads_to_parent, F.col("high")).otherwise(F.col("high_parent"))
+    has_moved = ~leads_to_parent | (F.col("low_parent") != F.col("low"))
+    while not edges.where("has_moved").isEmpty():
+        edges = _stored_edges(_with_parents(edges, is_small), upper_end, F.col("low_parent"), has_moved)
+    return edges.select(F.col("high").alias("node"), F.col("low").alias("component")).distinct()

@@ -37,12 +37,19 @@ def measured(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    spread_by: Sequence[str],
+    how: str = "inner",
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
     """An inner or left join in which the rows of a hot key are dealt out by the `spread_by` columns.
 
-    The key column of `rows` is read twice, so they should be a scan or stored.
+    Keys are counted in a pass of their own, over `rows` or a cheaper table `keys_from` that has the same.
     """
-    counts = rows.groupBy(key).agg(F.ceil(F.count("*") / _ROWS_PER_SALT).alias("_n_salts"))
+    counts = (rows if keys_from is None else keys_from).groupBy(key).agg(F.ceil(F.count("*") / _ROWS_PER_SALT).alias("_n_salts"))
     heaviest = counts.where(F.col("_n_salts") > 1).orderBy(F.desc("_n_salts"), key).limit(_MAX_SALTED_KEYS)
     hot = F.broadcast(pin(heaviest).withColumnRenamed(key, "_hot_key"))
 

@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftgauge.llm.buckets import hub_pairs, in_divided_buckets, pairs_across_components, with_components
+from driftgauge.llm.buckets import hub_pairs, in_divided_buckets, pairs_across_components, with_both_ends, with_components
 from driftgauge.llm.components import connected_components
-from driftgauge.llm.joins import attach, measured, salted_join
+from driftgauge.llm.joins import attach, measured
 from driftgauge.llm.lsh_forest import LshForest, search_forest
 from driftgauge.llm.shingles import shingle_sets
 from driftgauge.llm.words import as_bytes, chunks
@@ -78,9 +78,7 @@ def _full_sets(texts: DataFrame, pairs: DataFrame, n_words: int) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, settings: NearDedupSettings) -> DataFrame:
-    """The stored pairs that are linked. A hub, which may be in any number of them, is always `other`."""
-    with_own = pairs.join(sets.hint("merge"), "node")
-    both = salted_join(with_own, sets.toDF("other", "other_shingles"), "other", spread_by=["node"])
+    both = with_both_ends(pairs, sets, "shingles", "other_shingles")
     n_common = F.size(F.array_intersect("shingles", "other_shingles"))
     return both.where(settings.is_enough(n_common, F.size("shingles"), F.size("other_shingles"))).select("node", "other")
 
@@ -140,7 +138,7 @@ def near_duplicate_groups(docs: DataFrame, settings: NearDedupSettings = NearDed
     so_far = connected_components(_confirmed(candidates, sets, settings))
 
     unsettled = in_divided_buckets(with_components(crowded, so_far)).select("node", "component").distinct()
-    missing = _confirmed(pin(_prefix_pairs(sets.join(measured(unsettled), "node"), settings)), sets, settings)
+    missing = _confirmed(_prefix_pairs(sets.join(measured(unsettled), "node"), settings), sets, settings)
     components = connected_components(so_far.union(missing).union(_copy_links(linkable)))
     return with_components(sketches.select("node", "n_shingles"), components).select(
         F.col("node").alias("doc_id"),
