@@ -15,11 +15,11 @@ from driftgauge.config import (
     AUTUMN_2024_DEPTHS,
     BASIC,
     DEFAULT_FOREST,
-    DEFAULT_SHEET_LAYOUT,
+    DEFAULT_SETTINGS,
+    DEFAULT_ZONE,
     EXTENDED,
     ForestSettings,
-    Preset,
-    SheetLayout,
+    InputSettings,
 )
 from driftgauge.errors import InputError
 from driftgauge.jobs.saved_model import score_unlabelled, train_model
@@ -47,21 +47,31 @@ def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return found
 
 
-def _inputs(spark: SparkSession, args: argparse.Namespace) -> Inputs:
-    layout = SheetLayout(args.key_column, tuple(args.actual_columns))
-    if args.tables:
-        inputs = tables.read_inputs(spark, args.tables, layout)
-    elif args.sheet:
-        auxiliary = args.auxiliary_file, args.auxiliary_depths
-        inputs = read_csv_inputs(spark, args.sensor_folder, args.sheet, *auxiliary, layout)
-    else:
-        raise InputError("--sensor-folder needs --sheet")
-    return replace(inputs, time_formats=tuple(args.time_format))
+def _settings(spark: SparkSession, args: argparse.Namespace) -> InputSettings:
+    """Those stored with the tables, or the defaults, changed by whatever options were given."""
 
+    def changed[T](settings: T, **options) -> T:
+        given = {name: value for name, value in options.items() if value is not None}
+        return replace(settings, **{name: tuple(v) if isinstance(v, list) else v for name, v in given.items()})
 
-def _preset(args: argparse.Namespace) -> Preset:
-    preset = PRESETS[args.preset]
-    return replace(preset, zone=args.zone or preset.zone)
+    stored = tables.read_settings(spark, args.tables) if args.tables else DEFAULT_SETTINGS
+    spellings = {"patterns": args.time_format, "short_years": args.short_years, "day_first_over_12": args.day_first}
+    return changed(
+        stored,
+        zone=args.zone,
+        sheet_layout=changed(stored.sheet_layout, key_column=args.key_column, actual_columns=args.actual_columns),
+        time_formats=changed(stored.time_formats, **spellings),
+    )
+
+
+def _inputs(spark: SparkSession, args: argparse.Namespace, labelled_only: bool = False) -> Inputs:
+    settings = _settings(spark, args)
+    if args.tables:
+        return tables.read_inputs(spark, args.tables, settings)
+    if not args.sheet:
+        raise InputError("--sensor-folder needs --sheet")
+    auxiliary = args.auxiliary_file, args.auxiliary_depths
+    return read_csv_inputs(spark, args.sensor_folder, args.sheet, *auxiliary, settings, labelled_only)
 
 
 def _forest(args: argparse.Namespace) -> ForestSettings:
@@ -70,12 +80,12 @@ def _forest(args: argparse.Namespace) -> ForestSettings:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     outputs = OutputPaths.under(args.out, args.max_parts)
-    inputs = _inputs(spark, args)
-    run_depth_job(inputs, outputs, _preset(args), _forest(args), args.folds, args.validation)
+    inputs = _inputs(spark, args, labelled_only=True)
+    run_depth_job(inputs, outputs, PRESETS[args.preset], _forest(args), args.folds, args.validation)
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
-    train_model(_inputs(spark, args), args.model, _preset(args), _forest(args))
+    train_model(_inputs(spark, args, labelled_only=True), args.model, PRESETS[args.preset], _forest(args))
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -103,19 +113,20 @@ def _input_options() -> argparse.ArgumentParser:
         default=AUTUMN_2024_DEPTHS,
         help="CSV of date and inches at that plot (default: those measured in autumn 2024)",
     )
-    options.add_argument(
-        "--time-format", action="append", default=[], help="a further spelling, such as 'M/d/yyyy h:mm a'"
-    )
-    layout = DEFAULT_SHEET_LAYOUT
-    options.add_argument("--key-column", type=int, default=layout.key_column)
-    options.add_argument("--actual-columns", type=int, nargs="+", default=layout.actual_columns)
+    settings = options.add_argument_group("settings, which `land` stores with the tables")
+    settings.add_argument("--zone", help=f"time zone whose midnight ends a local day (default: {DEFAULT_ZONE})")
+    settings.add_argument("--key-column", type=int, help="the sheet's column of site keys, counted from 0")
+    settings.add_argument("--actual-columns", type=int, nargs="+", help="the sheet's columns of measured depths")
+    settings.add_argument("--time-format", action="append", help="a further spelling, such as 'M/d/yyyy h:mm a'")
+    switch = argparse.BooleanOptionalAction
+    settings.add_argument("--short-years", action=switch, help="whether 1/5/25 is a date (default: it is)")
+    settings.add_argument("--day-first", action=switch, help="whether 13/5/2025 is a date (default: it is not)")
     return options
 
 
 def _preset_options() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     options.add_argument("--preset", choices=PRESETS, default=EXTENDED.name)
-    options.add_argument("--zone", help="time zone whose midnight ends a day")
     return options
 
 

@@ -1,8 +1,16 @@
-"""Settings that change results: the two presets, the forest and the layout of the depth sheet."""
+"""Settings that change results: the two presets, the forest, and how a network's inputs are to be read."""
 
 from dataclasses import dataclass
+from typing import Self
 
-LOCAL_ZONE = "America/Anchorage"
+DEFAULT_ZONE = "America/Anchorage"
+# In place of a zone's name: whichever zone the inputs' own settings give.
+LOCAL_ZONE = "local"
+
+# A day's range means little with fewer readings than this.
+MIN_READINGS_FOR_RANGE = 4
+# The largest daily range, in degrees, of a sensor that counts as buried.
+DAMPED_RANGE = 1.0
 
 # How training rows of the auxiliary plot are identified in outputs.
 AUXILIARY_SITE_ID = 9999
@@ -71,16 +79,21 @@ EXTENDED = Preset(
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The regression forest. `max_bins` limits the split thresholds tried for each feature."""
+    """The regression forest.
+
+    `max_bins` limits the split thresholds tried for each feature. In leave-one-out validation, the rows are
+    drawn afresh for every `trees_per_deal` trees; 1 makes all trees independent, at the cost of more Spark jobs.
+    """
 
     n_trees: int = 300
     max_depth: int = 8
     seed: int = 42
-    max_bins: int = 32
+    max_bins: int = 64
+    trees_per_deal: int = 5
 
     def __post_init__(self):
-        if self.n_trees < 1:
-            raise ValueError("a forest needs at least one tree")
+        if min(self.n_trees, self.trees_per_deal) < 1:
+            raise ValueError("a forest, and each deal of it, needs at least one tree")
 
 
 DEFAULT_FOREST = ForestSettings()
@@ -103,4 +116,42 @@ class SheetLayout:
         return max(self.key_column, max(self.actual_columns) + 1) + 1
 
 
-DEFAULT_SHEET_LAYOUT = SheetLayout()
+@dataclass(frozen=True)
+class TimeFormats:
+    """Which spellings make a time, beside ISO 8601 and `M/d/yyyy[ H:mm[:ss]]`.
+
+    Attributes:
+        patterns: Further Spark datetime patterns without a zone, tried last.
+        short_years: Read `M/d/yy` as a date in this century.
+        day_first_over_12: Read a date with slashes day first if its first number cannot be a month.
+    """
+
+    patterns: tuple[str, ...] = ()
+    short_years: bool = True
+    day_first_over_12: bool = False
+
+
+@dataclass(frozen=True)
+class InputSettings:
+    """How a network's inputs are to be read. They are stored with its landing tables, so every output agrees."""
+
+    zone: str = DEFAULT_ZONE
+    sheet_layout: SheetLayout = SheetLayout()
+    time_formats: TimeFormats = TimeFormats()
+
+    @classmethod
+    def from_json(cls, stored: dict) -> Self:
+        """The settings whose `dataclasses.asdict` was written as JSON."""
+        layout, formats = stored["sheet_layout"], stored["time_formats"]
+        return cls(
+            stored["zone"],
+            SheetLayout(layout["key_column"], tuple(layout["actual_columns"])),
+            TimeFormats(**formats | {"patterns": tuple(formats["patterns"])}),
+        )
+
+    def zone_named(self, zone: str | None) -> str | None:
+        """The zone that a caller means, which for `LOCAL_ZONE` is the inputs' own."""
+        return self.zone if zone == LOCAL_ZONE else zone
+
+
+DEFAULT_SETTINGS = InputSettings()

@@ -35,3 +35,8 @@ def r_squared(actual: Column, estimate: Column) -> Column:
     return F.when(F.min(actual) == F.max(actual), (error == 0).cast("double")).otherwise(
         1 - F.try_divide(error, F.var_pop(actual))
     )
+
+
+def steady_mean(depth: Column) -> Column:
+    """The mean of a group's depths. A decimal sum does not depend on the order of its terms, so reruns agree exactly."""
+    return F.sum(depth.try_cast("decimal(38, 14)")).cast("double") / F.count(depth)

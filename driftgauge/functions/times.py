@@ -5,22 +5,22 @@ UTC) and a *local day* (the instant's date in a named zone). Nothing here depend
 time zone.
 """
 
-from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from driftgauge.config import TimeFormats
+
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
-# Accepted spellings: ISO 8601 with an optional offset, and month first with a long or short year.
+# Accepted spellings: ISO 8601 with an optional offset, and a date with slashes followed by `_CLOCK`.
 _YEAR = r"(?:19[7-9]\d|20\d\d)"
 _OFFSET = r"(?:Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00))"
 _ISO = rf"^{_YEAR}-\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d{{1,6}})?)?{_OFFSET}?)?\z"
 _CLOCK = r"(?: \d\d?:\d\d(?::\d\d)?)?"
-_MONTH_FIRST = rf"^(\d\d?)/(\d\d?)/({_YEAR})({_CLOCK})\z"
-_MONTH_FIRST_SHORT_YEAR = rf"^(\d\d?)/(\d\d?)/(\d\d)({_CLOCK})\z"
 
 
 def _has_offset(text: Column) -> Column:
@@ -37,29 +37,24 @@ def _clock_in_format(text: Column, pattern: str) -> Column:
     return F.when(F.year(clock).between(1970, 2099), clock)
 
 
-def written_clock(text: Column, extra_formats: Sequence[str] = ()) -> Column:
-    """The date and clock time in an unpadded text, without a zone; null if it is no real time.
-
-    `extra_formats` are Spark datetime patterns without a zone, tried after the built-in spellings.
-    """
+def written_clock(text: Column, formats: TimeFormats = TimeFormats()) -> Column:
+    """The date and clock time in an unpadded text, without a zone; null if it is no real time."""
     without_zone = F.when(_has_offset(text), F.left(text, F.length(text) - 6)).otherwise(
         F.rtrim(text, F.lit("Z"))
     )
-    built_in = (
-        F.when(text.rlike(_ISO), without_zone)
-        .when(text.rlike(_MONTH_FIRST), F.regexp_replace(text, _MONTH_FIRST, "$3-$1-$2$4"))
-        .when(
-            text.rlike(_MONTH_FIRST_SHORT_YEAR),
-            F.regexp_replace(text, _MONTH_FIRST_SHORT_YEAR, "20$3-$1-$2$4"),
-        )
-        .try_cast("timestamp_ntz")
-    )
-    return F.coalesce(built_in, *(_clock_in_format(text, pattern) for pattern in extra_formats))
+    years = {_YEAR: "$3"} | ({r"\d\d": "20$3"} if formats.short_years else {})
+    orders = ({r"1[3-9]|[23]\d": "$2-$1"} if formats.day_first_over_12 else {}) | {r"\d\d?": "$1-$2"}
+    as_iso = F.when(text.rlike(_ISO), without_zone)
+    for (year, iso_year), (first, month_and_day) in product(years.items(), orders.items()):
+        pattern = rf"^({first})/(\d\d?)/({year})({_CLOCK})\z"
+        as_iso = as_iso.when(text.rlike(pattern), F.regexp_replace(text, pattern, f"{iso_year}-{month_and_day}$4"))
+    further = (_clock_in_format(text, pattern) for pattern in formats.patterns)
+    return F.coalesce(as_iso.try_cast("timestamp_ntz"), *further)
 
 
-def written_day(text: Column, extra_formats: Sequence[str] = ()) -> Column:
+def written_day(text: Column, formats: TimeFormats = TimeFormats()) -> Column:
     """The date as written in an unpadded text; null if it is no real time."""
-    return written_clock(text, extra_formats).cast("date")
+    return written_clock(text, formats).cast("date")
 
 
 def _as_utc(clock: Column) -> Column:

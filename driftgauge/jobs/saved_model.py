@@ -1,5 +1,7 @@
 """Training and scoring as separate jobs, with a saved model between them."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +26,8 @@ def train_model(
     """Learn from all training rows and save the forest with its feature list and medians."""
     training = training_set(labelled_sensors(inputs, preset.uses_auxiliary), preset)
     model = DepthModel.fit(training.rows, forest)
-    ModelStore(inputs.files.sparkSession, model_path).save(model, preset)
+    trained_with = replace(preset, zone=inputs.settings.zone_named(preset.zone))
+    ModelStore(inputs.files.sparkSession, model_path).save(model, trained_with)
     return model
 
 

@@ -61,7 +61,11 @@ def predict_boosted(
     max_depth: int = 3,
     learning_rate: float = 0.1,
 ) -> DataFrame:
-    """Learn medians and boosted trees from `train`, and add their unfloored value to `rows`."""
+    """Learn medians and boosted trees from `train`, and add their unfloored value to `rows`.
+
+    The first tree has full weight and is the starting value. Each later one adds `learning_rate` times its
+    estimate of the residual.
+    """
     n_rows = TrainingDepths.of(train).n_rows
     fill = MedianFill.fit(train, n_rows)
     estimator = GBTRegressor(
@@ -69,7 +73,9 @@ def predict_boosted(
         predictionCol=column,
         maxIter=n_trees,
         maxDepth=max_depth,
-        stepSize=learning_rate,
+        maxBins=DEFAULT_FOREST.max_bins,
+        # MLlib fits the gradient of the squared error, which is twice the residual.
+        stepSize=learning_rate / 2,
         lossType="squared",
         seed=DEFAULT_FOREST.seed,
     )

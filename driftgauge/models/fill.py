@@ -62,8 +62,8 @@ class MedianFill:
         values = F.transform(self.values(), rounded) if self.features else F.array(F.lit(0.0))
         return array_to_vector(values)
 
-    def matrix(self, rows: DataFrame, n_rows: int, label: Column) -> DataFrame:
-        """Pinned `label` and `vector` for fitting.
+    def matrix(self, rows: DataFrame, n_rows: int, label: Column, *keep: str) -> DataFrame:
+        """Pinned `label` and `vector` for fitting, beside the columns to `keep`.
 
         MLlib's resampling follows partitions and row order. Both are made to depend on the rows'
         keys alone, so a fit is the same on any cluster and for any order of the input.
@@ -71,5 +71,5 @@ class MedianFill:
         return pin(
             rows.repartition(math.ceil(n_rows / ROWS_PER_PARTITION), *ROW_KEY)
             .sortWithinPartitions(*ROW_KEY)
-            .select(label.alias("label"), self.vector().alias("vector"))
+            .select(*keep, label.alias("label"), self.vector().alias("vector"))
         )

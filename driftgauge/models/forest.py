@@ -5,10 +5,10 @@ independent, so together they are one forest. MLlib grows a forest level by leve
 and groves that grow side by side keep the cluster busy between them.
 """
 
-import math
 import threading
 from dataclasses import dataclass, replace
-from typing import Self
+from functools import partial
+from typing import Any, Self
 
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
@@ -43,16 +43,17 @@ def grove_settings(forest: ForestSettings, size: int = TREES_PER_GROVE) -> list[
     ]
 
 
-def _fit_grove(matrix: DataFrame, grove: ForestSettings, sampling_rate: float) -> RandomForestRegressionModel:
+def fit_grove(matrix: DataFrame, grove: ForestSettings, **sampling: Any) -> RandomForestRegressionModel:
+    """Fit `label` on `vector`. Each tree draws a bootstrap, unless `sampling` gives MLlib other options."""
     estimator = RandomForestRegressor(
         featuresCol="vector",
         numTrees=grove.n_trees,
         maxDepth=grove.max_depth,
         maxBins=grove.max_bins,
         seed=grove.seed,
-        subsamplingRate=sampling_rate,
         featureSubsetStrategy="all",
         maxMemoryInMB=_SPLIT_STATISTICS_MB,
+        **sampling,
     )
     with _fit_slots:
         return estimator.fit(matrix)
@@ -102,30 +103,12 @@ class DepthModel:
     groves: list[RandomForestRegressionModel]
 
     @classmethod
-    def fit(
-        cls,
-        rows: DataFrame,
-        forest: ForestSettings = DEFAULT_FOREST,
-        fill: MedianFill | None = None,
-        draws_per_row: float = 1.0,
-    ) -> Self:
-        """Learn from pinned training rows, with their own medians unless `fill` is given.
-
-        Each tree draws its rows with replacement, `draws_per_row` times as many as there are.
-        """
+    def fit(cls, rows: DataFrame, forest: ForestSettings = DEFAULT_FOREST) -> Self:
+        """Learn the medians and the forest from pinned training rows."""
         depths = TrainingDepths.of(rows)
-        fill = fill or MedianFill.fit(rows, depths.n_rows)
+        fill = MedianFill.fit(rows, depths.n_rows)
         matrix = fill.matrix(rows, depths.n_rows, depths.to_offset(F.col(DEPTH)))
-        # MLlib draws at a rate of 1 at most, so a higher one is reached by repeating the rows.
-        n_copies = math.ceil(draws_per_row)
-        if n_copies > 1:
-            matrix = matrix.withColumn("label", F.explode(F.array_repeat("label", n_copies)))
-        groves = side_by_side(
-            rows.sparkSession,
-            lambda grove: _fit_grove(matrix, grove, draws_per_row / n_copies),
-            grove_settings(forest),
-        )
-        return cls(fill, depths, groves)
+        return cls(fill, depths, side_by_side(rows.sparkSession, partial(fit_grove, matrix), grove_settings(forest)))
 
     def predict(self, days: DataFrame, column: str) -> DataFrame:
         """Add the forest's unfloored value for each row's `features`. This needs no shuffle."""

@@ -1,12 +1,12 @@
 """The file catalog: what each sensor file's name and header say, worked out once per file."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftgauge.config import DEFAULT_SETTINGS, InputSettings
 from driftgauge.errors import NoSensorFilesError
 from driftgauge.functions.cells import has_content, split_cells, unquote
 from driftgauge.functions.names import (
@@ -100,19 +100,20 @@ def height_at(levels_up: int = 0) -> Column:
 
 @dataclass(frozen=True)
 class SensorData:
-    """Raw lines, as a batch or a stream, and the catalog that says how to read them.
+    """Raw lines, as a batch or a stream, and the catalog and settings that say how to read them.
 
-    `time_formats` are further spellings of times, as Spark datetime patterns.
+    `ignored_files` has the `file_id` of whatever else is known to lie in the drop area, such as backups.
     """
 
     catalog: Lookup
     lines: DataFrame
-    time_formats: Sequence[str] = ()
+    settings: InputSettings = DEFAULT_SETTINGS
+    ignored_files: DataFrame | None = None
 
     @classmethod
-    def of(cls, files: DataFrame, lines: DataFrame, time_formats: Sequence[str] = ()) -> Self:
+    def of(cls, files: DataFrame, lines: DataFrame, settings: InputSettings = DEFAULT_SETTINGS) -> Self:
         """Catalog the files. Lines of any other file are no input."""
-        return cls(Lookup.of(describe_files(files), ["file_id"]), lines, time_formats)
+        return cls(Lookup.of(describe_files(files), ["file_id"]), lines, settings)
 
     def where(self, condition: Column) -> Self:
         """Keep the files whose catalog row meets a condition. No other line gets parsed."""

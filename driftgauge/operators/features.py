@@ -4,6 +4,7 @@ Layouts differ between files, so feature names stay data: rows of a long table,
 They become columns or vector slots only against a *vocabulary*, the names that a set of files has.
 """
 
+import math
 from collections import Counter
 from collections.abc import Sequence
 
@@ -15,11 +16,14 @@ from driftgauge.errors import TooManyFeaturesError
 from driftgauge.functions.arrays import array_literal
 from driftgauge.operators import rollup
 from driftgauge.operators.catalog import SensorData
-from driftgauge.operators.lookup import Lookup
+from driftgauge.operators.lookup import Lookup, hashed_slice
 from driftgauge.operators.screening import header_is_usable, usable_channel_days
+from driftgauge.storage.workspace import pin
 
-# A vocabulary grows with the variety of channel names, not with the data. This is its hard limit.
-MAX_FEATURES = 50_000
+# A session setting: fail rather than give a model or a wide table more features than this. Unset, there is no limit.
+MAX_FEATURES = "spark.driftgauge.maxFeatures"
+
+_NAMES_PER_PAGE = 1_000
 
 
 def _with_gradient(own: list[Column], gradient: Column, level: Column, preset: Preset) -> Column:
@@ -94,34 +98,53 @@ def feature_values(rows: DataFrame, *keep: str) -> DataFrame:
 
 
 def collect_per_feature(per_feature: DataFrame) -> list[Row]:
-    """Fetch a table with one row per feature, in code point order; fail if it is too long."""
-    rows = per_feature.orderBy("feature").limit(MAX_FEATURES + 1).collect()
-    if len(rows) > MAX_FEATURES:
-        raise TooManyFeaturesError(f"over {MAX_FEATURES} features; unify the channels' spelling")
-    return rows
+    """Fetch a table with one row per feature, in code point order; fail if it is longer than `MAX_FEATURES` allows.
+
+    It grows with the variety of channel names, not with the data.
+    """
+    limit = per_feature.sparkSession.conf.get(MAX_FEATURES, None)
+    rows = (per_feature if limit is None else per_feature.limit(int(limit) + 1)).collect()
+    if limit is not None and len(rows) > int(limit):
+        raise TooManyFeaturesError(f"over {limit} features; unify the channels' spelling, or raise {MAX_FEATURES}")
+    return sorted(rows, key=lambda row: row.feature)
+
+
+def _distinct_names(rows: DataFrame) -> DataFrame:
+    return feature_values(rows).select("feature").distinct()
 
 
 def vocabulary(rows: DataFrame) -> list[str]:
     """Every name in the `features` of some row, with or without a value."""
-    names = feature_values(rows).select("feature").distinct()
-    return [row.feature for row in collect_per_feature(names)]
+    return [row.feature for row in collect_per_feature(_distinct_names(rows))]
 
 
-def values_in_order(names: Sequence[str], defaults: Sequence[float] | None = None) -> Column:
-    """Of a row with `features`: an array of one value per name. Gaps take the default, or null."""
-    wanted = F.map_from_arrays(
-        array_literal(names, "string"), array_literal(defaults or [None] * len(names), "double")
-    )
+def _values_for(defaults: Column) -> Column:
+    """Of a row with `features`: its value for each key of a map, or else the map's."""
     # One hashed pass, where a lookup per name would search the whole map each time. The zipped map
     # starts with the first map's keys in their order, and features that were not asked for follow.
-    zipped = F.map_zip_with(wanted, "features", lambda _, default, value: F.coalesce(value, default))
-    return F.slice(F.map_values(zipped), 1, len(names))
+    zipped = F.map_zip_with(defaults, "features", lambda _, default, value: F.coalesce(value, default))
+    return F.slice(F.map_values(zipped), 1, F.size(defaults))
+
 
+def values_in_order(names: Sequence[str], defaults: Sequence[float] | None = None) -> Column:
+    """Of a row with `features`: an array of one value per name. Gaps take the default, or null."""
+    values = array_literal(defaults or [None] * len(names), "double")
+    return _values_for(F.map_from_arrays(array_literal(names, "string"), values))
 
-def aligned_values(rows: DataFrame, names: Sequence[str], *keep: str) -> DataFrame:
-    """One row of `feature` and `value` per row and name, null where the row lacks the feature."""
-    values = rows.select(*keep, F.posexplode(values_in_order(names)).alias("index", "value"))
-    return values.select(*keep, F.get(array_literal(names, "string"), "index").alias("feature"), "value")
+
+def aligned_values(rows: DataFrame, *keep: str) -> DataFrame:
+    """For each pinned row and every name in the rows' vocabulary: `feature` and `value`, null where it is lacking.
+
+    The vocabulary stays in the cluster, as pages of bounded size that each row is matched with in turn.
+    """
+    names = pin(_distinct_names(rows))
+    n_pages = max(1, math.ceil(names.count() / _NAMES_PER_PAGE))
+    blanks = F.map_from_entries(F.collect_list(F.struct("feature", F.lit(None).cast("double"))))
+    pages = names.groupBy(F.pmod(F.hash("feature"), n_pages).alias("page")).agg(blanks.alias("blanks"))
+    paged = rows.withColumn("page", F.explode(F.sequence(F.lit(0), F.lit(n_pages - 1))))
+    aligned = F.map_from_arrays(F.map_keys("blanks"), _values_for(F.col("blanks")))
+    matched = Lookup.of(pages, ["page"]).attach(paged, slice_by=hashed_slice(*keep))
+    return feature_values(matched.withColumn("features", aligned), *keep)
 
 
 def widen(rows: DataFrame, names: Sequence[str], *keep: str) -> DataFrame:

@@ -48,13 +48,13 @@ def parse_lines(sensors: SensorData, *file_columns: str | Column, zone: str = LO
         .where(has_content(F.col("line_text")))
         .withColumn("cells", split_cells(F.col("line_text")))
         .withColumn("time_text", cell_value(F.get("cells", "time_position")))
-        .withColumn("clock", once(written_clock(time_text, sensors.time_formats)))
+        .withColumn("clock", once(written_clock(time_text, sensors.settings.time_formats)))
         .withColumn("instant", to_instant(time_text, clock))
         .withColumns(
             {
                 "is_sample": clock.isNotNull(),
                 "written_day": clock.cast("date"),
-                "local_day": local_day(F.col("instant"), zone),
+                "local_day": local_day(F.col("instant"), sensors.settings.zone_named(zone)),
                 "is_bad_time": clock.isNull() & ~is_missing(time_text),
                 "is_overlong": F.size("cells") > F.col("n_columns"),
             }

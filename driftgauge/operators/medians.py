@@ -23,10 +23,11 @@ _BRACKET = [0.5 - 5 / _ACCURACY, 0.5 + 5 / _ACCURACY]
 
 
 def _narrow_large_groups(values: DataFrame, keys: list[str], slice_by: Column) -> DataFrame:
-    sketches = values.groupBy(*keys).agg(
-        F.count("*").alias("n"), F.percentile_approx("value", _BRACKET, _ACCURACY).alias("bracket")
-    )
-    brackets = Lookup.of(sketches.where(F.col("n") > SMALL_GROUP).drop("n"), keys)
+    large = Lookup.of(values.groupBy(*keys).count().where(F.col("count") > SMALL_GROUP).drop("count"), keys)
+    if large.table.isEmpty():
+        return values
+    bracket = F.percentile_approx("value", _BRACKET, _ACCURACY).alias("bracket")
+    brackets = Lookup.of(large.attach(values, slice_by=slice_by).groupBy(*keys).agg(bracket), keys)
     narrowed = F.least(F.greatest("value", F.get("bracket", 0)), F.get("bracket", 1))
     return brackets.attach(values, "left", slice_by).withColumn("value", narrowed)
 

@@ -5,12 +5,15 @@ aggregated before the shuffle, so a file of any size comes out as at most one ro
 calendar day. That bound is what makes later windows over a file safe.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftgauge.config import LOCAL_ZONE, Preset
 from driftgauge.operators.catalog import SensorData
 from driftgauge.operators.lines import channel_cells, is_suspect, parse_lines, samples, suspect_cells
+from driftgauge.storage.workspace import pin
 
 KEYS = ["file_id", "date", "level"]
 FAULT_COUNTS = ["n_overlong", "n_bad_times", "n_bad_cells"]
@@ -73,6 +76,15 @@ def fault_days(sensors: SensorData, preset: Preset) -> DataFrame:
     return cells.groupBy("file_id", "date").agg(F.lit(0).alias("level"), *_fault_counts())
 
 
+def fault_days_by_preset(sensors: SensorData, as_written: Preset, local: Preset) -> dict[Preset, DataFrame]:
+    """The `fault_days` of a preset with written days and of one with local days, from a single pass."""
+    cells = suspect_cells(parse_lines(sensors, zone=local.zone))
+    parts = pin(cells.groupBy("file_id", "written_day", "local_day").agg(*_fault_counts()))
+    totals = [F.lit(0).alias("level"), *(F.sum(name).alias(name) for name in FAULT_COUNTS)]
+    calendars = {as_written: F.col("written_day"), local: F.col("local_day")}
+    return {preset: parts.groupBy("file_id", day.alias("date")).agg(*totals) for preset, day in calendars.items()}
+
+
 def mean_temp() -> Column:
     """Of a channel day: the mean of its readings."""
     return F.try_divide("sum_temp", "n_readings")
@@ -93,22 +105,18 @@ def mean_gradient() -> Column:
     return F.try_divide("sum_gradient", "n_gradients")
 
 
-def merge_channel_days(stored: DataFrame, new: DataFrame, *more: Column) -> DataFrame:
-    """The channel days of two sets of lines together. `more` aggregates any further columns."""
-    n_readings = F.nullif("n_readings", F.lit(0))
-    # The pairwise update of Chan, Golub and LeVeque: a key has at most one row on each side.
-    between = (F.max(mean_temp()) - F.min(mean_temp())) ** 2 * F.min(n_readings) * F.max(n_readings)
+def merge_channel_days(parts: DataFrame, *more: Column, keys: Sequence[str] = KEYS) -> DataFrame:
+    """The channel days of several sets of lines together. `more` aggregates any further columns."""
+    # The parts' squared deviations add up, together with those of their means from the common mean.
+    spread = F.sum(mean_temp() * F.col("sum_temp")) - F.try_divide(F.sum("sum_temp") ** 2, F.sum("n_readings"))
+    between = F.when(F.min(mean_temp()) < F.max(mean_temp()), F.greatest(spread, F.lit(0.0))).otherwise(0.0)
     additive = ["n_lines", *FAULT_COUNTS, "n_readings", "sum_temp", "n_gradients", "sum_gradient"]
-    return (
-        stored.unionByName(new)
-        .groupBy(*KEYS)
-        .agg(
-            *(F.sum(name).alias(name) for name in additive),
-            F.min("min_temp").alias("min_temp"),
-            F.max("max_temp").alias("max_temp"),
-            (F.sum("squared_deviations") + between / F.sum(n_readings)).alias("squared_deviations"),
-            *more,
-        )
+    return parts.groupBy(*keys).agg(
+        *(F.sum(name).alias(name) for name in additive),
+        F.min("min_temp").alias("min_temp"),
+        F.max("max_temp").alias("max_temp"),
+        (F.sum("squared_deviations") + between).alias("squared_deviations"),
+        *more,
     )
 
 

@@ -4,15 +4,14 @@ The sheet's first row dates the slots. Only the first row of each site key count
 empty. A *label* is such a row's actual cell that is a number, in a slot that has a date.
 """
 
-from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftgauge.config import DEFAULT_SHEET_LAYOUT, SheetLayout
-from driftgauge.functions.cells import strip_padding, to_number
+from driftgauge.config import DEFAULT_SETTINGS, InputSettings
 from driftgauge.functions.arrays import array_literal
+from driftgauge.functions.cells import strip_padding, to_number
 from driftgauge.functions.names import site_id_from_key, site_key_from_cell
 from driftgauge.functions.times import written_day
 
@@ -22,9 +21,9 @@ DEPTH = "true_snow_depth_cm"
 class DepthSheet:
     """Views of a sheet given as `row_no` and text columns `c0`, `c1` and so on."""
 
-    def __init__(
-        self, grid: DataFrame, layout: SheetLayout = DEFAULT_SHEET_LAYOUT, time_formats: Sequence[str] = ()
-    ):
+    def __init__(self, grid: DataFrame, settings: InputSettings = DEFAULT_SETTINGS):
+        layout = settings.sheet_layout
+
         def cells(shift: int) -> Column:
             return F.array(*(strip_padding(F.col(f"c{c + shift}")) for c in layout.actual_columns))
 
@@ -35,7 +34,7 @@ class DepthSheet:
             cells(1).alias("recorded_cells"),
         )
         self._n_slots = len(layout.actual_columns)
-        self._time_formats = time_formats
+        self._time_formats = settings.time_formats
 
     @cached_property
     def slot_dates(self) -> Column:

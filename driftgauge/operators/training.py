@@ -74,7 +74,7 @@ def _auxiliary_as_file(plot: AuxiliaryPlot) -> tuple[DataFrame, DataFrame]:
 
 def labelled_sensors(inputs: Inputs, with_auxiliary: bool = False) -> SensorData:
     """All sensor files, with `labels` (null if there are none) and `is_auxiliary` in the catalog."""
-    sheet = DepthSheet(inputs.sheet, inputs.sheet_layout, inputs.time_formats)
+    sheet = DepthSheet(inputs.sheet, inputs.settings)
     site_labels = Lookup.of(sheet.site_labels(), ["site_key"])
     catalog = site_labels.attach(
         describe_files(inputs.files), "left", slice_by=F.shiftright("file_id", 14)
@@ -84,7 +84,7 @@ def labelled_sensors(inputs: Inputs, with_auxiliary: bool = False) -> SensorData
         auxiliary_file, auxiliary_lines = _auxiliary_as_file(inputs.auxiliary)
         catalog = catalog.unionByName(auxiliary_file)
         lines = lines.unionByName(auxiliary_lines, allowMissingColumns=True)
-    return SensorData(Lookup.of(catalog, ["file_id"]), lines, inputs.time_formats)
+    return SensorData(Lookup.of(catalog, ["file_id"]), lines, inputs.settings)
 
 
 def auxiliary_channel_days(sensors: SensorData, preset: Preset) -> DataFrame:

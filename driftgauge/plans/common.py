@@ -1,4 +1,6 @@
-"""The usual first steps of a plan, and the thresholds that plans share."""
+"""The usual first steps of a plan."""
+
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
@@ -10,15 +12,12 @@ from driftgauge.sources import tables
 
 # Differences below this are rounding noise.
 TOLERANCE = 1e-9
-# A day's range means little with fewer readings than this.
-MIN_READINGS_FOR_RANGE = 4
-# The largest daily range, in degrees, of a sensor that counts as buried.
-DAMPED_RANGE = 1.0
 
 
 def load_sensors(spark: SparkSession, data_dir: str) -> SensorData:
     """The sensor files and their lines."""
-    return SensorData.of(tables.read_files(spark, data_dir), tables.read_lines(spark, data_dir))
+    files, lines = tables.read_files(spark, data_dir), tables.read_lines(spark, data_dir)
+    return SensorData.of(files, lines, tables.read_settings(spark, data_dir))
 
 
 def load_labelled(spark: SparkSession, data_dir: str, with_auxiliary: bool = False) -> SensorData:
@@ -26,9 +25,17 @@ def load_labelled(spark: SparkSession, data_dir: str, with_auxiliary: bool = Fal
     return labelled_sensors(tables.read_inputs(spark, data_dir), with_auxiliary)
 
 
+def load_arriving(spark: SparkSession, data_dir: str, with_labels: bool = False) -> SensorData:
+    """The files listed so far, and their lines as a stream."""
+    sensors = (load_labelled if with_labels else load_sensors)(spark, data_dir)
+    ignored = tables.read_ignored_files(spark, data_dir)
+    return replace(sensors, lines=tables.stream_lines(spark, data_dir), ignored_files=ignored)
+
+
 def load_sheet(spark: SparkSession, data_dir: str) -> DepthSheet:
     """The depth sheet."""
-    return DepthSheet(tables.read_sheet(spark, data_dir))
+    settings = tables.read_settings(spark, data_dir)
+    return DepthSheet(tables.read_sheet(spark, data_dir, settings.sheet_layout), settings)
 
 
 def load_training(spark: SparkSession, data_dir: str, preset: Preset = EXTENDED) -> TrainingSet:

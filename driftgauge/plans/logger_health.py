@@ -1,35 +1,35 @@
 """Faults of the loggers themselves: silences, spikes, fault codes and who reports at all."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftgauge.config import LOCAL_ZONE
-from driftgauge.functions.times import MICROS_PER_DAY, MICROS_PER_SECOND, local_day
-from driftgauge.operators.catalog import channel_at, has_channels, height_at
+from driftgauge.functions.times import MICROS_PER_SECOND, local_day
+from driftgauge.jobs.quality_control import run_quality_control
+from driftgauge.operators.catalog import channel_at, has_channels
 from driftgauge.operators.clipping import sigma_clip
+from driftgauge.operators.faults import TIME_ORDER, find_resets, find_spikes, find_stuck_days
 from driftgauge.operators.lines import line_block, profile, samples
 from driftgauge.operators.lookup import Lookup
 from driftgauge.operators.medians import exact_medians
-from driftgauge.operators.rollup import reading_days, temp_range
+from driftgauge.operators.rollup import reading_days
 from driftgauge.operators.series import cut_into_runs, with_neighbours
-from driftgauge.plans.common import DAMPED_RANGE, MIN_READINGS_FOR_RANGE, load_sensors
+from driftgauge.plans.common import load_sensors
+from driftgauge.storage.workspace import scratch_path, stage
 
 OUTAGE_FACTOR = 3
-SPIKE_DEGREES = 20.0
-RESET_DAYS = 30
 
 # Sketches of 2 ** 14 registers have a standard error of 0.8 percent.
 _SKETCH_BITS = 14
 
-_TIME_ORDER = ["instant", "line_no"]
-
 
 def logger_outages(spark: SparkSession, data_dir: str, zone: str = LOCAL_ZONE) -> DataFrame:
     """Silences of more than three times a file's median gap, and the whole days that they cost."""
     sensors = load_sensors(spark, data_dir)
-    runs = cut_into_runs(samples(sensors).select("file_id", *_TIME_ORDER), "file_id", _TIME_ORDER)
+    zone = sensors.settings.zone_named(zone)
+    runs = cut_into_runs(samples(sensors).select("file_id", *TIME_ORDER), "file_id", TIME_ORDER)
     gaps = with_neighbours(
-        runs, ["file_id"], _TIME_ORDER, "instant", keep=F.col("after") > F.col("instant")
+        runs, ["file_id"], TIME_ORDER, "instant", keep=F.col("after") > F.col("instant")
     ).withColumn("value", F.unix_micros("after") - F.unix_micros("instant"))
 
     usual = exact_medians(gaps, ["file_id"], slice_by=F.col("run"))
@@ -54,18 +54,13 @@ def temperature_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single readings more than 20 degrees above, or below, both the one before and the one after."""
     sensors = load_sensors(spark, data_dir).where(has_channels())
     # Whole samples are shuffled, and only then taken apart into channels.
-    profiles = samples(sensors).select("file_id", *_TIME_ORDER, profile().alias("temps"))
+    profiles = samples(sensors).select("file_id", *TIME_ORDER, profile().alias("temps"))
     series = (
-        cut_into_runs(profiles, "file_id", _TIME_ORDER)
-        .select("file_id", "run", *_TIME_ORDER, F.posexplode_outer("temps").alias("level", "temp"))
+        cut_into_runs(profiles, "file_id", TIME_ORDER)
+        .select("file_id", "run", *TIME_ORDER, F.posexplode_outer("temps").alias("level", "temp"))
         .where(F.col("temp").isNotNull())
     )
-    rise, fall = F.col("temp") - F.col("before"), F.col("temp") - F.col("after")
-    is_spike = ((rise > SPIKE_DEGREES) & (fall > SPIKE_DEGREES)) | (
-        (rise < -SPIKE_DEGREES) & (fall < -SPIKE_DEGREES)
-    )
-    spikes = with_neighbours(series, ["file_id", "level"], _TIME_ORDER, "temp", keep=is_spike)
-    return sensors.catalog.attach(spikes, slice_by=line_block()).select(
+    return sensors.catalog.attach(find_spikes(series), slice_by=line_block()).select(
         "source_file",
         channel_at().alias("channel"),
         "line_no",
@@ -77,33 +72,28 @@ def temperature_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clock_resets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Samples dated over 30 days before the sample above them: a reset clock, and days that never were."""
+    """Where a clock was reset: samples dated over 30 days before both the one above and their file's first."""
     sensors = load_sensors(spark, data_dir)
-    # In line order, blocks of line numbers already are runs of bounded size.
-    runs = samples(sensors).select("file_id", "line_no", "instant", line_block().alias("run"))
-    days_back = (F.unix_micros("before") - F.unix_micros("instant")) / MICROS_PER_DAY
-    resets = with_neighbours(runs, ["file_id"], ["line_no"], "instant", keep=days_back > RESET_DAYS)
+    resets = find_resets(stage(samples(sensors).select("file_id", *TIME_ORDER), "times"))
     return sensors.catalog.attach(resets, slice_by=line_block()).select(
-        "source_file", "line_no", "instant", F.col("before").alias("instant_before"), days_back.alias("days_back")
+        "source_file", "line_no", "instant", F.col("before").alias("instant_before"), "days_back"
     )
 
 
 def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Channels that hold one value all day while a lower one swings.
-
-    A model takes a still sensor for a buried one, but snow cannot bury a sensor above an exposed one.
-    """
+    """Channels that hold one value all day while a lower one swings, which a model would take for buried."""
     sensors = load_sensors(spark, data_dir)
-    below = Window.partitionBy("file_id", "date").orderBy("level").rowsBetween(Window.unboundedPreceding, -1)
-    stuck = (
-        reading_days(sensors, min_readings=MIN_READINGS_FOR_RANGE)
-        .withColumn("range_below", F.max(temp_range()).over(below))
-        .where((temp_range() == 0) & (F.col("range_below") > DAMPED_RANGE))
-        .groupBy("file_id", "level")
+    return (
+        find_stuck_days(reading_days(sensors), sensors.catalog)
+        .groupBy("source_file", channel_at().alias("channel"))
         .agg(F.count("*").alias("n_days"), F.min("date").alias("first_day"), F.max("date").alias("last_day"))
     )
-    with_heights = sensors.catalog.attach(stuck).where(height_at().isNotNull())
-    return with_heights.select("source_file", channel_at().alias("channel"), "n_days", "first_day", "last_day")
+
+
+def quality_control_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Flag every reading, quarantine the faulty ones, and publish daily statistics of the rest."""
+    folder = output_dir or scratch_path(spark, "quality-control")
+    return run_quality_control(load_sensors(spark, data_dir), f"{folder}/flagged_readings", f"{folder}/daily_statistics")
 
 
 def sigma_clipped_channel_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,8 +118,11 @@ def approx_reporting_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     Samples are sketched once, by day. Months and the whole are unions of those sketches.
     """
     sensors = load_sensors(spark, data_dir).where(F.col("site_key").isNotNull())
+    # Site keys are joined to bare times, should they be too many to broadcast.
+    times = samples(sensors).select("file_id", "instant", "local_day", line_block().alias("block"))
+    site_keys = Lookup.of(sensors.catalog.table.select("file_id", "site_key"), ["file_id"])
     daily = (
-        samples(sensors, "site_key")
+        site_keys.attach(times if site_keys.fits_broadcast else stage(times, "times"), slice_by=F.col("block"))
         .groupBy("local_day")
         .agg(
             F.count("*").alias("n_samples"),

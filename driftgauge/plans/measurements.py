@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from driftgauge.functions.cells import is_missing, to_number
 from driftgauge.functions.depths import floor_at_zero, mean_absolute_error, r_squared
-from driftgauge.operators.lines import samples
 from driftgauge.operators.lookup import Lookup, hashed_slice
 from driftgauge.operators.medians import exact_medians
 from driftgauge.operators.rollup import sample_days
@@ -17,6 +16,11 @@ from driftgauge.operators.training import has_labels
 from driftgauge.plans.common import load_labelled, load_sensors, load_sheet
 from driftgauge.storage.workspace import pin_and_measure
 
+# A label and the monitor's display are in dispute if they are further apart than this.
+DISPUTED_CM = 50
+# A gap this close to whole metres may be a mistyped hundreds digit.
+TYPO_TOLERANCE_CM = 20
+
 
 def depth_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sheet as one dated depth per site key and slot."""
@@ -124,18 +128,29 @@ def recorded_vs_actual_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suspect_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labels more than half a metre from what the monitor displayed, to be checked before training.
+    """Labels more than half a metre from what the monitor displayed, and which of the two is likely wrong.
 
-    A mistyped hundreds digit is the usual cause. `suggested_cm` is the label moved by the whole metres
-    that bring it closest to the display.
+    `nearby_cm` is the mean of the site's undisputed labels just before and after. The side that is further from it
+    is the `suspect`: "label", "monitor", or "unknown" if nothing tells. `suggested_cm` is given only for a suspect
+    label that is off by about whole metres, as after a mistyped hundreds digit, and is never negative.
     """
-    difference = F.col(DEPTH) - F.col("recorded_cm")
+    label, recorded, nearby = F.col(DEPTH), F.col("recorded_cm"), F.col("nearby_cm")
+    is_disputed = F.coalesce(F.abs(label - recorded) > DISPUTED_CM, F.lit(False))
+    before, after = (
+        F.last(F.when(~is_disputed, label), ignorenulls=True).over(Window.partitionBy("site_key").orderBy(*order))
+        for order in ([F.asc("date"), F.asc("slot")], [F.desc("date"), F.desc("slot")])
+    )
+    excess = F.abs(label - nearby) - F.abs(recorded - nearby)
+    corrected = label - 100 * F.round((label - recorded) / 100)
+    is_typo = (excess > 0) & (F.abs(corrected - recorded) <= TYPO_TOLERANCE_CM) & (corrected >= 0)
     return (
         load_sheet(spark, data_dir)
         .labels("recorded_cm")
         .drop("site_id")
-        .where(F.abs(difference) > 50)
-        .withColumn("suggested_cm", F.col(DEPTH) - 100 * F.round(difference / 100))
+        .withColumn("nearby_cm", F.coalesce((before + after) / 2, before, after))
+        .where(is_disputed)
+        .withColumn("suspect", F.when(excess > 0, "label").when(excess < 0, "monitor").otherwise("unknown"))
+        .withColumn("suggested_cm", F.when(is_typo, corrected))
     )
 
 
@@ -144,7 +159,7 @@ def site_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     has_key = F.col("site_key").isNotNull()
     sensors = load_sensors(spark, data_dir).where(has_key)
     sheet = load_sheet(spark, data_dir)
-    sampled = samples(sensors, "site_key").select("site_key", F.col("local_day").alias("date"))
+    sampled = sensors.catalog.attach(sample_days(sensors)).select("site_key", "date")
     sources = {
         "files": sensors.catalog.table.select("site_key"),
         "sheet_rows": sheet.rows.where(has_key).select("site_key"),

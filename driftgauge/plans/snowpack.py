@@ -6,14 +6,14 @@ Snow insulates: a buried sensor barely varies over a day, while an exposed one f
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from driftgauge.config import EXTENDED
+from driftgauge.config import DAMPED_RANGE, EXTENDED, MIN_READINGS_FOR_RANGE
 from driftgauge.operators.catalog import channel_at, height_at
 from driftgauge.operators.features import screened_days
 from driftgauge.operators.lines import readings, samples
 from driftgauge.operators.rollup import mean_gradient, reading_days, temp_range
 from driftgauge.operators.sheet import DEPTH
 from driftgauge.operators.training import labels_of_day
-from driftgauge.plans.common import DAMPED_RANGE, MIN_READINGS_FOR_RANGE, TOLERANCE, load_labelled, load_sensors
+from driftgauge.plans.common import TOLERANCE, load_labelled, load_sensors
 from driftgauge.storage.workspace import pin
 
 

@@ -1,6 +1,7 @@
 """The streams of `streaming`, each run until it has caught up with the landing tables.
 
-Called again with the same `output_dir`, a stream takes in only the files added since.
+Called again with the same `output_dir`, a stream takes in only the files added since. Lines whose file
+is not listed yet are held under `output_dir`, and taken in by the first call that finds it listed.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,16 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from driftgauge.config import DEFAULT_FOREST, EXTENDED, ForestSettings
 from driftgauge.jobs.saved_model import train_model
 from driftgauge.models.store import ModelStore
-from driftgauge.operators.catalog import SensorData
-from driftgauge.plans.common import load_labelled
+from driftgauge.plans.common import load_arriving
 from driftgauge.sources import tables
 from driftgauge.storage.workspace import scratch_path
 from driftgauge.streaming.daily import start_daily_features, start_depth_scoring
-from driftgauge.streaming.monitors import start_file_health, start_labelled_days, start_latest_profile
-
-
-def _arriving(spark: SparkSession, data_dir: str) -> SensorData:
-    return SensorData.of(tables.read_files(spark, data_dir), tables.stream_lines(spark, data_dir))
+from driftgauge.streaming.monitors import start_file_health, start_labelled_days, start_latest_profile, start_load_ledger
 
 
 def stream_daily_features(
@@ -25,13 +21,13 @@ def stream_daily_features(
 ) -> DataFrame:
     """Daily statistics and gradients per file and channel, kept current as lines arrive."""
     folder = output_dir or scratch_path(spark, "daily-features")
-    return start_daily_features(_arriving(spark, data_dir), folder).finish()
+    return start_daily_features(load_arriving(spark, data_dir), folder).finish()
 
 
 def stream_file_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each file's faults and delays, kept current as lines arrive."""
     folder = output_dir or scratch_path(spark, "file-health")
-    return start_file_health(_arriving(spark, data_dir), folder).finish()
+    return start_file_health(load_arriving(spark, data_dir), folder).finish()
 
 
 def stream_latest_profile(
@@ -39,17 +35,23 @@ def stream_latest_profile(
 ) -> DataFrame:
     """Each site's newest reading at every height, kept current as lines arrive."""
     folder = output_dir or scratch_path(spark, "latest-profile")
-    return start_latest_profile(_arriving(spark, data_dir), folder).finish()
+    return start_latest_profile(load_arriving(spark, data_dir), folder).finish()
 
 
 def stream_labelled_days(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The readings on days with a measured depth, kept current as lines arrive."""
-    sensors = load_labelled(spark, data_dir).with_lines(tables.stream_lines(spark, data_dir))
+    sensors = load_arriving(spark, data_dir, with_labels=True)
     return start_labelled_days(sensors, output_dir or scratch_path(spark, "labelled-days")).finish()
 
 
+def stream_unlisted_replay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Per file id, the lines that were loaded, ignored, or held and replayed, while the list of files grows."""
+    folder = output_dir or scratch_path(spark, "load-ledger")
+    return start_load_ledger(lambda: load_arriving(spark, data_dir), folder).finish()
+
+
 def stream_depth_scoring(
     spark: SparkSession,
     data_dir: str,
@@ -61,4 +63,4 @@ def stream_depth_scoring(
     model_path = f"{folder}/model"
     if not ModelStore(spark, model_path).has_model():
         train_model(tables.read_inputs(spark, data_dir), model_path, EXTENDED, forest)
-    return start_depth_scoring(_arriving(spark, data_dir), model_path, folder).finish()
+    return start_depth_scoring(load_arriving(spark, data_dir), model_path, folder).finish()

@@ -4,15 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftgauge.config import BASIC, EXTENDED, Preset
-from driftgauge.functions.arrays import array_literal
 from driftgauge.jobs.snow_depth import JobData
 from driftgauge.models.fill import MedianFill, training_medians
-from driftgauge.operators.features import aligned_values, feature_values, long_features, vocabulary
+from driftgauge.operators.features import aligned_values, feature_values, long_features
 from driftgauge.operators.lookup import Lookup, hashed_slice
 from driftgauge.operators.medians import median_without
-from driftgauge.operators.rollup import channel_days, fault_days
+from driftgauge.operators.rollup import channel_days, fault_days, fault_days_by_preset
 from driftgauge.operators.screening import audit_files, usable_channel_days
 from driftgauge.operators.sheet import DEPTH
+from driftgauge.operators.totals import with_position
 from driftgauge.operators.training import (
     MIN_ROWS_TO_VALIDATE,
     ROW_COLUMNS,
@@ -21,6 +21,7 @@ from driftgauge.operators.training import (
     match_labels,
     preview,
     scored_channel_days,
+    scoring_days,
 )
 from driftgauge.plans.common import TOLERANCE, load_labelled, load_training
 from driftgauge.sources import tables
@@ -29,23 +30,24 @@ from driftgauge.sources import tables
 def training_set_basic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The basic training rows in long form, all layouts aligned to one vocabulary."""
     rows = load_training(spark, data_dir, BASIC).rows
-    return aligned_values(rows, vocabulary(rows), *ROW_COLUMNS)
+    return aligned_values(rows, *ROW_COLUMNS)
 
 
 def training_set_extended(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extended training rows in long form, with those of the auxiliary plot."""
     rows = load_training(spark, data_dir).rows
-    return aligned_values(rows, vocabulary(rows), "site_id", *ROW_KEY, "is_auxiliary", DEPTH)
+    return aligned_values(rows, "site_id", *ROW_KEY, "is_auxiliary", DEPTH)
 
 
 def training_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each preset would train on and score, and whether that is enough to fit and validate."""
     sensors = load_labelled(spark, data_dir, with_auxiliary=True).where(has_labels())
     is_sensor = ~F.col("is_auxiliary")
+    days = fault_days_by_preset(sensors, BASIC, EXTENDED)
 
     def summarise(preset: Preset) -> DataFrame:
         files = sensors if preset.uses_auxiliary else sensors.where(is_sensor)
-        audit = audit_files(fault_days(files, preset), files.catalog, preset, "is_auxiliary")
+        audit = audit_files(days[preset], files.catalog, preset, "is_auxiliary")
         return audit.where(F.col("status") == "ok").select(
             F.lit(preset.name).alias("preset"),
             F.sum("n_training_rows").alias("n_training_rows"),
@@ -71,21 +73,15 @@ def training_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's feature list, and the exact training median that fills each feature's gaps."""
     training = load_training(spark, data_dir)
-    fill = MedianFill.fit(training.rows, training.n_rows)
-    place = F.array_position(array_literal(fill.features, "string"), F.col("feature"))
-    index = F.when(place > 0, place - 1).cast("int")
-    return (
-        feature_values(training.rows)
-        .groupBy("feature")
-        .agg(F.count("value").alias("n_observed"))
-        .withColumns(
-            {
-                "n_missing": training.n_rows - F.col("n_observed"),
-                "median_value": F.get(array_literal(fill.medians, "double"), index),
-                "is_kept": place > 0,
-                "feature_index": index,
-            }
-        )
+    medians = training_medians(training.rows, training.n_rows).select("feature", "median")
+    counts = feature_values(training.rows).groupBy("feature").agg(F.count("value").alias("n_observed"))
+    return counts.join(with_position(medians, "feature", "index"), "feature", "left").select(
+        "feature",
+        "n_observed",
+        (training.n_rows - F.col("n_observed")).alias("n_missing"),
+        F.col("median").alias("median_value"),
+        (F.col("n_observed") > 0).alias("is_kept"),
+        F.col("index").cast("int").alias("feature_index"),
     )
 
 
@@ -93,7 +89,7 @@ def leave_one_out_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fill values of every leave-one-out fold, from one ranking of each feature."""
     training = load_training(spark, data_dir)
     medians = Lookup.of(training_medians(training.rows, training.n_rows), ["feature"])
-    values = aligned_values(training.rows, vocabulary(training.rows), *ROW_KEY)
+    values = aligned_values(training.rows, *ROW_KEY)
     n_others = F.coalesce("n_values", F.lit(0)) - F.col("value").isNotNull().cast("long")
     return medians.attach(values, "left", slice_by=hashed_slice("source_file")).select(
         *ROW_KEY,
@@ -104,10 +100,13 @@ def leave_one_out_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scoring_set_basic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily features that the basic job scores: every day of each file that gives a training row."""
+    """The daily features that the basic job scores: every day of each file that gives a training row.
+
+    `site_id` is one of them, and the only one of a file that lost all its channels.
+    """
     sensors = load_labelled(spark, data_dir).where(has_labels())
-    days = channel_days(sensors, BASIC.zone)
-    return long_features(scored_channel_days(days, sensors.catalog, BASIC), BASIC)
+    days = scoring_days(channel_days(sensors, BASIC.zone), sensors.catalog, BASIC)
+    return feature_values(days, "site_id", "source_file", "date")
 
 
 def _filled(fill: MedianFill) -> list[Column]:

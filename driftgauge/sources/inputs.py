@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from driftgauge.config import DEFAULT_SHEET_LAYOUT, SheetLayout
+from driftgauge.config import DEFAULT_SETTINGS, InputSettings
 
 
 @dataclass(frozen=True)
@@ -14,10 +14,12 @@ class AuxiliaryPlot:
     Attributes:
         lines: `line_no`, `line_text`. The line with the smallest number is the header.
         depths: `obs_date`, `depth_in`, one row per local day.
+        read_error: Why both are empty, if reading them failed.
     """
 
     lines: DataFrame
     depths: DataFrame
+    read_error: str | None = None
 
 
 @dataclass(frozen=True)
@@ -29,13 +31,11 @@ class Inputs:
         lines: `file_id`, `line_no`, `line_text`, `received_at`, one row per line after a header.
         sheet: `row_no` and the depth sheet's cells as text columns `c0`, `c1` and so on.
         auxiliary: The auxiliary plot, if there is one.
-        sheet_layout: Which columns of the sheet hold what.
-        time_formats: Further spellings of times, as Spark datetime patterns without a zone.
+        settings: The time zone, the sheet's layout and the spellings of times.
     """
 
     files: DataFrame
     lines: DataFrame
     sheet: DataFrame
     auxiliary: AuxiliaryPlot | None = None
-    sheet_layout: SheetLayout = DEFAULT_SHEET_LAYOUT
-    time_formats: tuple[str, ...] = ()
+    settings: InputSettings = DEFAULT_SETTINGS

@@ -1,14 +1,18 @@
-"""The landing tables: a drop area's raw text, kept as five Parquet tables in one folder."""
+"""The landing tables: a drop area's raw text, kept as five Parquet tables in one folder, with its settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import asdict
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftgauge.config import DEFAULT_SHEET_LAYOUT, SheetLayout
+from driftgauge.config import DEFAULT_SETTINGS, InputSettings, SheetLayout
+from driftgauge.errors import InputError
 from driftgauge.functions.names import is_sensor_file_name
 from driftgauge.sources.inputs import AuxiliaryPlot, Inputs
 from driftgauge.storage.filesystem import FileSystem, escape_glob
 
 SENSOR_FOLDER = "sensor_csvs/"
+SETTINGS_FILE = "settings.json"
 
 FILES_SCHEMA = "file_id long, file_path string, header_text string"
 LINES_SCHEMA = "file_id long, line_no long, line_text string, received_at timestamp"
@@ -30,14 +34,34 @@ def _read(spark: SparkSession, data_dir: str, table: str, schema: str) -> DataFr
     return spark.read.schema(schema).parquet(escape_glob(table_path(data_dir, table)))
 
 
+def read_settings(spark: SparkSession, data_dir: str) -> InputSettings:
+    """The settings that the tables were landed with; the defaults if none are stored."""
+    fs, path = FileSystem(spark), f"{data_dir}/{SETTINGS_FILE}"
+    return InputSettings.from_json(fs.read_json(path)) if fs.exists(path) else DEFAULT_SETTINGS
+
+
+def _name_in_folder() -> Column:
+    return F.substr("file_path", F.lit(len(SENSOR_FOLDER) + 1))
+
+
+def _is_sensor_file() -> Column:
+    return F.col("file_path").startswith(SENSOR_FOLDER) & is_sensor_file_name(_name_in_folder())
+
+
+def read_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every file of the drop area, with its `file_path`."""
+    return _read(spark, data_dir, "sensor_files", FILES_SCHEMA)
+
+
 def read_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sensor files of the drop area. Subfolders, hidden files and backups are left out."""
-    name = F.substr("file_path", F.lit(len(SENSOR_FOLDER) + 1))
-    return (
-        _read(spark, data_dir, "sensor_files", FILES_SCHEMA)
-        .where(F.col("file_path").startswith(SENSOR_FOLDER) & is_sensor_file_name(name))
-        .select("file_id", name.alias("source_file"), "header_text")
-    )
+    files = read_listing(spark, data_dir).where(_is_sensor_file())
+    return files.select("file_id", _name_in_folder().alias("source_file"), "header_text")
+
+
+def read_ignored_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `file_id` of what `read_files` leaves out."""
+    return read_listing(spark, data_dir).where(~_is_sensor_file()).select("file_id")
 
 
 def _use_all_cores(lines: DataFrame, stored: DataFrame) -> DataFrame:
@@ -71,9 +95,7 @@ def stream_lines(spark: SparkSession, data_dir: str, max_batch_bytes: int = 64 <
     return _use_all_cores(reader.parquet(source), stored)
 
 
-def read_sheet(
-    spark: SparkSession, data_dir: str, layout: SheetLayout = DEFAULT_SHEET_LAYOUT
-) -> DataFrame:
+def read_sheet(spark: SparkSession, data_dir: str, layout: SheetLayout) -> DataFrame:
     """The rows of the depth sheet."""
     return _read(spark, data_dir, "depth_sheet", f"row_no long, {sheet_cells_schema(layout)}")
 
@@ -89,21 +111,24 @@ def read_auxiliary(spark: SparkSession, data_dir: str) -> AuxiliaryPlot | None:
     )
 
 
-def read_inputs(
-    spark: SparkSession, data_dir: str, layout: SheetLayout = DEFAULT_SHEET_LAYOUT
-) -> Inputs:
-    """All landing tables of a folder."""
+def read_inputs(spark: SparkSession, data_dir: str, settings: InputSettings | None = None) -> Inputs:
+    """All landing tables of a folder, with their stored settings unless others are given."""
+    settings = settings or read_settings(spark, data_dir)
     return Inputs(
         files=read_files(spark, data_dir),
         lines=read_lines(spark, data_dir),
-        sheet=read_sheet(spark, data_dir, layout),
+        sheet=read_sheet(spark, data_dir, settings.sheet_layout),
         auxiliary=read_auxiliary(spark, data_dir),
-        sheet_layout=layout,
+        settings=settings,
     )
 
 
 def write_inputs(inputs: Inputs, data_dir: str) -> None:
-    """Store inputs as new landing tables. Fails rather than replace a table that is there."""
+    """Store inputs and their settings as new landing tables. Fails rather than replace what is there."""
+    fs = FileSystem(inputs.files.sparkSession)
+    if fs.exists(table_path(data_dir, "sensor_files")) or fs.exists(f"{data_dir}/{SETTINGS_FILE}"):
+        raise InputError(f"{data_dir} holds landing tables already")
+    fs.create_json(f"{data_dir}/{SETTINGS_FILE}", asdict(inputs.settings))
     file_path = F.concat(F.lit(SENSOR_FOLDER), "source_file").alias("file_path")
     contents = {
         "sensor_files": inputs.files.select("file_id", file_path, "header_text"),

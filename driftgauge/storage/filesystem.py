@@ -17,6 +17,7 @@ class FileSystem:
     """Paths resolved with the session's Hadoop configuration, as Spark itself resolves them."""
 
     def __init__(self, spark: SparkSession):
+        self._jvm = spark._jvm
         self._api = spark._jvm.org.apache.hadoop.fs
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
 
@@ -49,11 +50,17 @@ class FileSystem:
         fs, location = self._resolve(path)
         return fs.makeQualified(location).depth()
 
+    def _matches(self, folder: str, pattern: str):
+        fs, location = self._resolve(folder)
+        return fs.listStatus(location, self._api.GlobFilter(pattern)) if fs.exists(location) else []
+
     def file_names(self, folder: str, pattern: str) -> list[str]:
         """The names of a folder's files that match a glob pattern."""
-        fs, location = self._resolve(folder)
-        matches = fs.listStatus(location, self._api.GlobFilter(pattern)) if fs.exists(location) else []
-        return [match.getPath().getName() for match in matches if match.isFile()]
+        return [match.getPath().getName() for match in self._matches(folder, pattern) if match.isFile()]
+
+    def folder_names(self, folder: str, pattern: str) -> list[str]:
+        """The names of a folder's subfolders that match a glob pattern."""
+        return [match.getPath().getName() for match in self._matches(folder, pattern) if match.isDirectory()]
 
     def last_name(self, folder: str, pattern: str) -> str | None:
         """The greatest name in a folder that matches a glob pattern, if any does."""
@@ -61,12 +68,25 @@ class FileSystem:
         matches = fs.globStatus(location)
         return matches[-1].getPath().getName() if matches else None
 
-    def copy(self, source: str, target: str) -> None:
-        """Copy one file, leaving the source in place."""
-        fs, location = self._resolve(source)
-        # The local file system's checksum layer cannot open a name that holds a colon.
-        reader = fs.getRaw() if fs.getClass().getSimpleName().endswith("LocalFileSystem") else fs
-        self._api.FileUtil.copy(reader, location, *self._resolve(target), False, self._conf)
+    def n_bytes(self, folder: str) -> int:
+        """The size of all files in a folder."""
+        fs, location = self._resolve(folder)
+        return fs.getContentSummary(location).getLength()
+
+    def remove_folder(self, path: str) -> None:
+        """Delete a folder that this run wrote."""
+        fs, location = self._resolve(path)
+        fs.delete(location, True)
+
+    def first_bytes(self, uri: str, n_bytes: int) -> bytes:
+        """The start of the file at a percent-encoded URI, unpacked if its name says that it is compressed."""
+        location = self._api.Path(self._jvm.java.net.URI(uri))
+        codec = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._conf).getCodec(location)
+        stream = location.getFileSystem(self._conf).open(location)
+        try:
+            return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(n_bytes))
+        finally:
+            stream.close()
 
     def read_json(self, path: str) -> Any:
         """The content of a small JSON file."""

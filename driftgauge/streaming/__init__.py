@@ -1,6 +1,5 @@
 """Result tables that stay current while sensor lines arrive.
 
-Loggers are read out weeks late and every line counts, so no stream here has a watermark. Where the
-keys are bounded by the network (`monitors`), the state lives in Spark's state store. Where they
-grow with every day (`daily`), it lives in the stored rollup instead and the stream holds none.
+Loggers are read out weeks late and every line counts, so no stream here has a watermark. Nor does any hold state:
+each micro-batch is aggregated like a batch of its own, and appended to a stored `AggregateTable`.
 """

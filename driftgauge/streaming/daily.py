@@ -1,57 +1,41 @@
-"""Streams keyed by day. Each micro-batch is a delivery to the stored rollup."""
+"""Streams keyed by file and day. Each micro-batch appends its own daily rollup."""
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftgauge.config import EXTENDED, Preset
-from driftgauge.jobs.rollup_store import RollupStore
 from driftgauge.models.forest import PREDICTED
 from driftgauge.models.store import ModelStore
 from driftgauge.operators import rollup
 from driftgauge.operators.catalog import SensorData, channel_at, has_channels, has_time_column
 from driftgauge.operators.features import feature_days
-from driftgauge.storage.versioned_table import VersionedTable, by_period
+from driftgauge.operators.lookup import Lookup
+from driftgauge.storage.aggregate_table import AggregateTable, Step
+from driftgauge.storage.workspace import pin
 from driftgauge.streaming.runner import LiveTable, start
 
 
-def _follow_revised_days(
-    sensors: SensorData,
-    preset: Preset,
-    to_rows: Callable[[DataFrame], DataFrame],
-    folder: str,
-    every: str | None,
-    period: str,
-) -> LiveTable:
-    """Replace a file day's rows by `to_rows` of its channel days whenever it gains a sample."""
-    spark = sensors.lines.sparkSession
-    sensors = sensors.where(has_time_column() & has_channels())
-    store = RollupStore(spark, f"{folder}/rollup", preset, period)
-    table = VersionedTable(spark, f"{folder}/table", by_period(period))
-
-    def commit(lines: DataFrame, batch: int) -> None:
-        store.add(batch, sensors.with_lines(lines))
-        revised = store.revised_days(since=table.latest_version())
-        table.merge(batch, to_rows(revised), ["source_file", "date"])
-
-    return LiveTable(start(sensors.lines, folder, commit, every), table)
+def _dated_days(sensors: SensorData, preset: Preset) -> DataFrame:
+    days = rollup.channel_days(sensors.where(has_time_column() & has_channels()), preset.zone, gradients=preset.gradients)
+    return days.where(F.col("date").isNotNull())
 
 
 def start_daily_features(
-    sensors: SensorData,
-    folder: str,
-    every: str | None = None,
-    preset: Preset = EXTENDED,
-    period: str = "month",
+    sensors: SensorData, folder: str, every: str | None = None, preset: Preset = EXTENDED
 ) -> LiveTable:
     """Keep statistics and gradients current per file, day and channel. Faults are passed over."""
+    keys = ["source_file", "date", "channel"]
+
+    def summarise(batch: SensorData, _: Step) -> DataFrame:
+        days = _dated_days(batch, preset).where(F.col("n_readings") > 0)
+        named = batch.catalog.attach(days).withColumn("channel", channel_at())
+        return named.select(*keys, *days.drop(*rollup.KEYS).columns)
 
     def statistics(days: DataFrame) -> DataFrame:
-        return sensors.catalog.attach(days.where(F.col("n_readings") > 0)).select(
-            "source_file",
-            "date",
-            channel_at().alias("channel"),
+        return days.select(
+            *keys,
             "n_readings",
             rollup.mean_temp().alias("mean_temp"),
             "min_temp",
@@ -60,18 +44,38 @@ def start_daily_features(
             rollup.mean_gradient().alias("gradient_mean"),
         )
 
-    return _follow_revised_days(sensors, preset, statistics, folder, every, period)
+    return start(sensors, folder, summarise, partial(rollup.merge_channel_days, keys=keys), every, statistics)
 
 
-def start_depth_scoring(
-    sensors: SensorData, model_path: str, folder: str, every: str | None = None, period: str = "month"
-) -> LiveTable:
-    """Keep a depth current per file and day with a saved model. Bad cells count as missing."""
-    model, preset = ModelStore(sensors.lines.sparkSession, model_path).load()
+def _on_same_days(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The stored rows of the file days that `new` has. Bounds on files and dates let the scan skip most others."""
+    touched = Lookup.of(new.select("file_id", "date").distinct(), ["file_id", "date"])
+    low, high, first, last = touched.table.agg(F.min("file_id"), F.max("file_id"), F.min("date"), F.max("date")).first()
+    return touched.attach(stored.where(F.col("file_id").between(low, high) & F.col("date").between(first, last)))
+
+
+def start_depth_scoring(sensors: SensorData, model_path: str, folder: str, every: str | None = None) -> LiveTable:
+    """Keep a depth current per file and day with a saved model. Bad cells count as missing.
+
+    Only the file days that gain a sample are put together and scored again.
+    """
+    spark = sensors.catalog.table.sparkSession
+    model, preset = ModelStore(spark, model_path).load()
+
+    def in_date_order(days: DataFrame) -> DataFrame:
+        return days.sortWithinPartitions("date", "file_id")
+
+    stored = AggregateTable(spark, f"{folder}/rollup", lambda parts: in_date_order(rollup.merge_channel_days(parts)))
+
+    def summarise(batch: SensorData, step: Step) -> DataFrame:
+        new = pin(_dated_days(batch, preset))
+        stored.add(step, in_date_order(new))
+        revised = stored.read(partial(_on_same_days, new=new))
+        all_kept = batch.catalog.attach(revised).withColumn("is_dropped", F.lit(False))
+        return model.score(feature_days(all_kept, batch.catalog, preset)).select("source_file", "date", "n_samples", PREDICTED)
 
-    def depths(days: DataFrame) -> DataFrame:
-        all_kept = sensors.catalog.attach(days).withColumn("is_dropped", F.lit(False))
-        scored = model.score(feature_days(all_kept, sensors.catalog, preset))
-        return scored.select("source_file", "date", "n_samples", PREDICTED)
+    def newest(depths: DataFrame) -> DataFrame:
+        latest = [F.max("n_samples").alias("n_samples"), F.max_by(PREDICTED, "n_samples").alias(PREDICTED)]
+        return depths.groupBy("source_file", "date").agg(*latest)
 
-    return _follow_revised_days(sensors, preset, depths, folder, every, period)
+    return start(sensors, folder, summarise, newest, every)

@@ -1,31 +1,39 @@
-"""Streaming aggregates keyed by file, site or label. Each also works on a batch of lines."""
+"""Streaming aggregates keyed by file, site or label. Each also works on a batch of lines.
 
-from collections.abc import Sequence
+Lines are parsed with their layout alone and aggregated by `file_id`. Names are joined to what is left.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftgauge.functions.cells import has_content
 from driftgauge.functions.times import MICROS_PER_HOUR
 from driftgauge.operators.catalog import SensorData, channel_at, height_at
-from driftgauge.operators.lines import is_first_cell, parse_lines, readings, samples, suspect_cells
+from driftgauge.operators.lines import channel_cells, is_first_cell, parse_lines, readings, samples, suspect_cells
+from driftgauge.operators.rollup import FAULT_COUNTS, mean_temp
 from driftgauge.operators.screening import file_fault
 from driftgauge.operators.sheet import DEPTH
-from driftgauge.operators.training import has_labels, is_labelled_day, labels_of_day
-from driftgauge.storage.versioned_table import VersionedTable, by_hash
+from driftgauge.operators.training import has_labels, labels_of_day
+from driftgauge.storage.aggregate_table import Step
 from driftgauge.streaming.runner import LiveTable, start
+from driftgauge.streaming.unlisted import REPLAY, HeldLines
 
 LATE_AFTER_HOURS = 48
 
+_HEALTH_COUNTS = ["n_lines", "n_samples", "n_bad_times", "n_bad_cells", "n_overlong", "n_late"]
+_LABEL_KEYS = ["source_file", "slot", "channel", "date", DEPTH]
+_LOAD_COUNTS = ["n_lines", "n_replayed", "n_samples", "n_readings"]
+
 
 def file_health(sensors: SensorData) -> DataFrame:
     """Lines, faults and late samples per file, and whether the file is clean so far."""
     once_per_line = is_first_cell()
     delay = F.unix_micros("received_at") - F.unix_micros("instant")
-    lines = parse_lines(sensors, "source_file").withColumn("is_late", delay > LATE_AFTER_HOURS * MICROS_PER_HOUR)
-    fault = file_fault(True, F.col("is_overlong"), F.col("is_bad_time"), F.col("is_bad_cell"))
-    return (
-        suspect_cells(lines)
-        .groupBy("source_file")
+    counts = (
+        suspect_cells(parse_lines(sensors).withColumn("is_late", delay > LATE_AFTER_HOURS * MICROS_PER_HOUR))
+        .groupBy("file_id")
         .agg(
             F.count_if(once_per_line).alias("n_lines"),
             F.count_if(once_per_line & F.col("is_sample")).alias("n_samples"),
@@ -34,37 +42,43 @@ def file_health(sensors: SensorData) -> DataFrame:
             F.count_if(once_per_line & F.col("is_overlong")).alias("n_overlong"),
             F.count_if(once_per_line & F.col("is_late")).alias("n_late"),
             F.max("instant").alias("last_sample_at"),
-            F.bool_and(fault.isNull()).alias("is_clean"),
         )
     )
+    is_clean = file_fault(True, *(F.col(name) > 0 for name in FAULT_COUNTS)).isNull()
+    return sensors.catalog.attach(counts).select("source_file", *_HEALTH_COUNTS, "last_sample_at", is_clean.alias("is_clean"))
+
+
+def _combine_health(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("source_file").agg(
+        *(F.sum(name).alias(name) for name in _HEALTH_COUNTS),
+        F.max("last_sample_at").alias("last_sample_at"),
+        F.bool_and("is_clean").alias("is_clean"),
+    )
+
+
+def _newest_per_site(rows: DataFrame) -> DataFrame:
+    newest = F.max(F.struct("instant", "source_file", "line_no", "temp")).alias("newest")
+    fields = (f"newest.{name}" for name in ("instant", "temp", "source_file", "line_no"))
+    return rows.groupBy("site_key", "channel", "height_m").agg(newest).select("site_key", "channel", "height_m", *fields)
 
 
 def latest_profile(sensors: SensorData) -> DataFrame:
-    """The newest reading per site and channel. Ties go to the greatest file name, then line."""
-    newest = F.max(F.struct("instant", "source_file", "line_no", "temp", height_at().alias("height_m")))
-    return (
-        readings(samples(sensors.where(F.col("site_key").isNotNull()), "site_key", "source_file"))
-        .groupBy("site_key", channel_at().alias("channel"))
-        .agg(newest.alias("newest"))
-        .select(
-            "site_key",
-            "channel",
-            *(f"newest.{name}" for name in ("height_m", "instant", "temp", "source_file")),
-        )
+    """The newest reading per site and channel. Ties go to the greatest file name, then `line_no`."""
+    per_file = (
+        readings(samples(sensors.where(F.col("site_key").isNotNull())))
+        .groupBy("file_id", "level")
+        .agg(F.max(F.struct("instant", "line_no", "temp")).alias("newest"))
     )
+    channel = [channel_at().alias("channel"), height_at().alias("height_m")]
+    return _newest_per_site(sensors.catalog.attach(per_file).select("site_key", "source_file", *channel, "newest.*"))
 
 
 def labelled_days(sensors: SensorData) -> DataFrame:
     """Statistics per file, label and channel, for `labelled_sensors`. Other days are not parsed."""
-    on_labelled_days = (
-        samples(sensors.where(has_labels()), "source_file", "labels")
-        .withColumn("date", F.col("local_day"))
-        .where(is_labelled_day())
-        .withColumn("label", F.explode(labels_of_day()))
-    )
-    return (
-        readings(on_labelled_days)
-        .groupBy("source_file", "label.slot", channel_at().alias("channel"), "date", f"label.{DEPTH}")
+    dated = samples(sensors.where(has_labels()), F.col("labels.date").alias("label_dates"))
+    days = (
+        readings(dated.where(F.array_contains("label_dates", F.col("local_day"))))
+        .groupBy("file_id", "level", F.col("local_day").alias("date"))
         .agg(
             F.count("*").alias("n_readings"),
             F.avg("temp").alias("mean_temp"),
@@ -72,24 +86,75 @@ def labelled_days(sensors: SensorData) -> DataFrame:
             F.max("temp").alias("max_temp"),
         )
     )
+    return (
+        sensors.catalog.attach(days)
+        .withColumn("label", F.explode(labels_of_day()))
+        .withColumns({"slot": F.col("label.slot"), "channel": channel_at(), DEPTH: F.col("label")[DEPTH]})
+        .select(*_LABEL_KEYS, "n_readings", "mean_temp", "min_temp", "max_temp")
+    )
 
 
-def _keep_current(result: DataFrame, keys: Sequence[str], folder: str, every: str | None) -> LiveTable:
-    table = VersionedTable(result.sparkSession, f"{folder}/table", by_hash(keys[0]))
-    query = start(result, folder, lambda changed, batch: table.merge(batch, changed, keys), every)
-    return LiveTable(query, table)
+def _combine_labelled_days(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*_LABEL_KEYS).agg(
+        F.sum("n_readings").alias("n_readings"),
+        (F.sum(F.col("n_readings") * F.col("mean_temp")) / F.sum("n_readings")).alias("mean_temp"),
+        F.min("min_temp").alias("min_temp"),
+        F.max("max_temp").alias("max_temp"),
+    )
+
+
+def _loaded(sensors: SensorData, step: Step) -> DataFrame:
+    """Per listed file: what a step's lines hold. `source_file` is null if it is no sensor file."""
+    n_lines = sensors.lines.where(has_content(F.col("line_text"))).groupBy("file_id").agg(F.count("*").alias("n_lines"))
+    contents = (
+        channel_cells(samples(sensors))
+        .groupBy("file_id")
+        .agg(F.count_if(is_first_cell()).alias("n_samples"), F.count("temp").alias("n_readings"), F.sum("temp").alias("sum_temp"))
+    )
+    is_replayed = F.lit(step.source == REPLAY) & F.col("source_file").isNotNull()
+    return (
+        sensors.catalog.attach(n_lines.join(contents, "file_id", "left"), "left")
+        .withColumn("n_replayed", F.when(is_replayed, F.col("n_lines")))
+        .select("file_id", "source_file", *_LOAD_COUNTS, "sum_temp")
+    )
+
+
+def _combine_loaded(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("file_id", "source_file").agg(*(F.sum(name).alias(name) for name in [*_LOAD_COUNTS, "sum_temp"]))
 
 
 def start_file_health(sensors: SensorData, folder: str, every: str | None = None) -> LiveTable:
     """Keep `file_health` current, so that a file's coming rejection shows before the model runs."""
-    return _keep_current(file_health(sensors), ["source_file"], folder, every)
+    return start(sensors, folder, lambda batch, _: file_health(batch), _combine_health, every)
 
 
 def start_latest_profile(sensors: SensorData, folder: str, every: str | None = None) -> LiveTable:
     """Keep `latest_profile` current."""
-    return _keep_current(latest_profile(sensors), ["site_key", "channel"], folder, every)
+    return start(
+        sensors, folder, lambda batch, _: latest_profile(batch), _newest_per_site, every, lambda rows: rows.drop("line_no")
+    )
 
 
 def start_labelled_days(sensors: SensorData, folder: str, every: str | None = None) -> LiveTable:
     """Keep `labelled_days` current."""
-    return _keep_current(labelled_days(sensors), ["source_file", "slot", "channel"], folder, every)
+    return start(sensors, folder, lambda batch, _: labelled_days(batch), _combine_labelled_days, every)
+
+
+def start_load_ledger(list_files: Callable[[], SensorData], folder: str, every: str | None = None) -> LiveTable:
+    """Account for every non-blank line by `file_id`, asking `list_files` anew for each micro-batch.
+
+    `status` is "loaded" for a sensor file, "ignored" for another listed file, and "held" until a file is listed.
+    """
+    sensors = list_files()
+    held = HeldLines(sensors.catalog.table.sparkSession, folder)
+
+    def ledger(loaded: DataFrame) -> DataFrame:
+        waiting = held.waiting().where(has_content(F.col("line_text"))).groupBy("file_id")
+        return (
+            loaded.withColumn("status", F.when(F.col("source_file").isNull(), "ignored").otherwise("loaded"))
+            .unionByName(waiting.agg(F.count("*").alias("n_lines"), F.lit("held").alias("status")), allowMissingColumns=True)
+            .fillna(0, _LOAD_COUNTS)
+            .select("file_id", "source_file", "status", *_LOAD_COUNTS, mean_temp().alias("mean_temp"))
+        )
+
+    return start(sensors, folder, _loaded, _combine_loaded, every, ledger, list_files)

@@ -1,4 +1,4 @@
-"""Running a stream into a versioned table."""
+"""Running a stream of sensor lines into a stored table."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -6,36 +6,70 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from driftgauge.storage.versioned_table import VersionedTable
+from driftgauge.operators.catalog import SensorData
+from driftgauge.storage.aggregate_table import AggregateTable, Step
+from driftgauge.streaming.unlisted import BATCH, HeldLines
 
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A running stream and the table that it keeps current."""
+    """A running stream, the table that it keeps current, and the lines that it holds back.
+
+    `present` turns the stored rows into the result.
+    """
 
     query: StreamingQuery
-    table: VersionedTable
+    table: AggregateTable
+    held: HeldLines
+    present: Callable[[DataFrame], DataFrame]
+
+    def read(self) -> DataFrame:
+        """The result of all lines so far."""
+        return self.present(self.table.read())
 
     def finish(self) -> DataFrame:
-        """Wait for the stream to end and read the table."""
+        """Wait for the stream to end and read the result."""
         self.query.awaitTermination()
-        return self.table.read()
+        return self.read()
 
 
 def start(
-    stream: DataFrame, folder: str, commit: Callable[[DataFrame, int], None], every: str | None
-) -> StreamingQuery:
-    """Hand each micro-batch and its number to `commit`.
+    sensors: SensorData,
+    folder: str,
+    summarise: Callable[[SensorData, Step], DataFrame],
+    combine: Callable[[DataFrame], DataFrame],
+    every: str | None,
+    present: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    list_again: Callable[[], SensorData] | None = None,
+) -> LiveTable:
+    """Add what `summarise` makes of each micro-batch to a table whose rows merge by `combine`.
+
+    The stream runs at intervals of `every`, such as "5 minutes", or without it until it has caught up. Started
+    again on the same folder, it goes on where it stopped, and a step that Spark then repeats is committed only once.
 
-    The stream runs at intervals of `every`, such as "5 minutes", or without it until it has caught
-    up. Started again on the same folder, it goes on where it stopped. Spark may then replay the last
-    batch under the same number, which a versioned table commits only once.
+    Lines of unlisted files are held. They are replayed when a stream starts that knows their files, or, given
+    `list_again`, with the first micro-batch that finds them listed.
     """
+    spark = sensors.catalog.table.sparkSession
+    table, held = AggregateTable(spark, f"{folder}/table", combine), HeldLines(spark, folder)
+
+    def load(known: SensorData, step: Step, lines: DataFrame) -> None:
+        if not table.has(step):
+            table.add(step, summarise(known.with_lines(lines), step))
+
+    def replay(known: SensorData) -> None:
+        if held.release(known):
+            load(known, *held.last_replay())
+
+    def commit(lines: DataFrame, number: int) -> None:
+        known, step = list_again() if list_again else sensors, Step(BATCH, number)
+        if list_again:
+            replay(known)
+        load(known, step, held.admit(step, known.with_lines(lines)))
+
+    if unfinished := held.last_replay():
+        load(sensors, *unfinished)
+    replay(sensors)
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{folder}/checkpoint")
-        .foreachBatch(commit)
-        .trigger(**trigger)
-        .start()
-    )
+    writer = sensors.lines.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
+    return LiveTable(writer.foreachBatch(commit).trigger(**trigger).start(), table, held, present)

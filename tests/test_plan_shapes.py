@@ -4,8 +4,13 @@ import re
 
 import pytest
 
-from driftgauge.plans import features, ingest, measurements, sql, training_data
+from driftgauge.operators.rollup import channel_days
+from driftgauge.operators.training import labelled_sensors
+from driftgauge.plans import features, incremental, ingest, logger_health, measurements, sql, streams, training_data
 from driftgauge.plans.common import load_sensors
+from driftgauge.sources import tables
+from driftgauge.sources.csv_files import read_csv_inputs
+from tests import scenarios
 from tests.comparison import assert_same_rows, run_sql
 
 # Shows in a plan wherever a cell is parsed as a number.
@@ -23,6 +28,26 @@ def explain(spark, small_tables, set_conf, capsys):
     return physical_plan
 
 
+@pytest.fixture
+def executed(spark, set_conf):
+    """The physical plans of all queries that some work runs, up to fetching its result."""
+    set_conf("spark.sql.maxMetadataStringLength", "1000")
+    set_conf("spark.sql.ui.explainMode", "simple")
+    set_conf("spark.sql.adaptive.enabled", "false")
+    # With a split for every core, lines are parsed where they are read, as those of a large table are.
+    set_conf("spark.sql.files.openCostInBytes", "1")
+
+    def plans(work) -> str:
+        start = spark._jvm.System.currentTimeMillis()
+        work().collect()
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        queries = spark._jsparkSession.sharedState().statusStore().executionsList()
+        recent = (queries.apply(index) for index in range(max(0, queries.size() - 100), queries.size()))
+        return "\n".join(query.physicalPlanDescription() for query in recent if query.submissionTime() >= start)
+
+    return plans
+
+
 @pytest.mark.parametrize(
     "plan", [features.daily_features_basic, features.daily_features_extended, ingest.ingest_audit_extended]
 )
@@ -66,3 +91,42 @@ def test_the_generated_parser_is_small_enough_for_the_jit(explain, set_conf):
     set_conf("spark.sql.adaptive.enabled", "false")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", explain(features.daily_features_extended, "codegen"))
     assert max(map(int, sizes)) < 8_000
+
+
+def test_each_delivery_pushes_its_times_to_the_scan(explain):
+    for number in (1, 2, 3):
+        text = explain(lambda *where: incremental.deliveries(tables.read_lines(*where), incremental.FEATURE_CUTOFFS)[number])
+        assert re.search(r"PushedFilters: \[[^]]*Than\w*\(received_at", text)
+
+
+def test_the_summary_of_both_presets_scans_the_lines_once(spark, small_tables, executed):
+    assert executed(lambda: training_data.training_summary(spark, small_tables)).count("sensor_lines") == 1
+
+
+@pytest.mark.parametrize("plan", [logger_health.logger_outages, logger_health.temperature_spikes])
+def test_samples_are_shuffled_once_before_their_neighbours_are_found(spark, small_tables, executed, plan):
+    (query,) = (text for text in executed(lambda: plan(spark, small_tables)).split("== Physical") if "AS run#" in text)
+    assert query.count("Exchange") == 1 and "Window" in query
+
+
+@pytest.mark.parametrize(
+    "plan", [ingest.bad_cell_quarantine, measurements.site_coverage, logger_health.approx_reporting_sites]
+)
+def test_reports_shuffle_no_raw_line_while_layouts_can_be_broadcast(spark, medium_tables, set_conf, executed, plan):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "30k")
+    steps_to_scan = executed(lambda: plan(spark, medium_tables)).partition("split(line_text")[2].partition("sensor_lines")
+    assert steps_to_scan[1] and "Exchange" not in steps_to_scan[0]
+
+
+@pytest.mark.parametrize("plan", [streams.stream_file_health, streams.stream_latest_profile, streams.stream_labelled_days])
+def test_streams_join_raw_lines_by_file_and_block(spark, small_tables, no_broadcast, executed, plan):
+    below_parser = executed(lambda: plan(spark, small_tables)).partition("split(line_text")[2]
+    assert "_slice" in re.search(r"SortMergeJoin \[.*", below_parser)[0]
+
+
+def test_csv_files_go_straight_from_their_scan_to_the_rollup(spark, tmp_path, executed):
+    folder = scenarios.worked_example().write_csv(tmp_path)
+    paths = f"{folder}/sensor_csvs", f"{folder}/sheet.csv"
+    queries = executed(lambda: channel_days(labelled_sensors(read_csv_inputs(spark, *paths)))).split("== Physical")
+    assert not any("InsertInto" in query for query in queries)
+    assert "Exchange" not in re.search(r"(?s)split\(line_text.*?Scan [^\n]*ordinal", queries[-1])[0]

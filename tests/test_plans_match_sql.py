@@ -16,6 +16,7 @@ JOINING = [
     "daily_features_basic",
     "leave_one_out_medians",
     "logger_outages",
+    "quality_control_job",
     "scoring_feature_coverage",
     "sheet_row_audit",
     "stream_file_health",

@@ -1,10 +1,12 @@
-"""Merges into a versioned table are atomic, happen once, and leave other partitions alone."""
+"""Changes to stored tables are atomic, happen once, and leave the other data alone."""
 
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from driftgauge.storage import aggregate_table
+from driftgauge.storage.aggregate_table import AggregateTable, Step
 from driftgauge.storage.versioned_table import VersionedTable
 
 
@@ -52,3 +54,16 @@ def test_a_merge_that_is_cut_short_is_invisible_and_can_be_repeated(table, rows,
     assert content(table) == before
     table.merge(2, rows("(1, 'a', 9)"), ["key"])
     assert content(table) == [("a", 9), *before[1:]]
+
+
+def test_small_parts_of_an_aggregate_are_merged_and_can_be_removed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(aggregate_table, "MAX_PARTS", 3)
+    counts = AggregateTable(spark, str(tmp_path), lambda parts: parts.groupBy("id").agg(F.sum("n").alias("n")))
+    (tmp_path / "v0-of-another-run").mkdir()
+    for number, n_keys in [(0, 5_000), (1, 1), (2, 1), (3, 1), (3, 1), (4, 2)]:
+        counts.add(Step("batch", number), spark.range(n_keys, numPartitions=1).withColumn("n", F.lit(1).cast("long")))
+    assert [Path(folder).name[:2] for folder in counts.live_folders()] == ["v0", "v3", "v4"]
+    assert len(counts.superseded_folders()) == 4
+    counts.remove_superseded()
+    assert counts.superseded_folders() == ["v0-of-another-run"]
+    assert dict(counts.read().collect()) == dict.fromkeys(range(5_000), 1) | {0: 5, 1: 2}

@@ -96,7 +96,13 @@ def test_a_drop_area_without_sensor_files_fails_clearly(spark, tmp_path, plan):
         plan(spark, area.write_tables(tmp_path))
 
 
-def test_an_oversized_vocabulary_fails_rather_than_being_cut(spark, worked, monkeypatch):
-    monkeypatch.setattr(feature_operators, "MAX_FEATURES", 5)
-    with pytest.raises(TooManyFeaturesError):
-        training_data.training_set_basic(spark, worked)
+def test_only_models_are_held_to_a_limit_on_features(spark, worked, monkeypatch):
+    monkeypatch.setattr(feature_operators, "_NAMES_PER_PAGE", 3)
+    spark.conf.set(feature_operators.MAX_FEATURES, "5")
+    try:
+        with pytest.raises(TooManyFeaturesError):
+            training_data.imputed_training_matrix(spark, worked)
+        long_forms = training_data.training_set_extended, training_data.feature_medians, training_data.leave_one_out_medians
+        assert [plan(spark, worked).count() for plan in long_forms] == [14] * 3
+    finally:
+        spark.conf.unset(feature_operators.MAX_FEATURES)
