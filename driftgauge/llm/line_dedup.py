@@ -12,14 +12,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftgauge.functions.arrays import once
-from driftgauge.llm.buckets import hub_pairs, pairs_across_components, with_components
+from driftgauge.llm.buckets import hub_pairs, pairs_across_components, with_both_ends, with_components
 from driftgauge.llm.components import connected_components
-from driftgauge.llm.joins import attach, measured, salted_join
+from driftgauge.llm.joins import attach, measured
 from driftgauge.llm.simhash import FINGERPRINT, hamming_distance, pigeonhole_keys, with_simhash
-from driftgauge.storage.workspace import pin, stage
+from driftgauge.storage.workspace import stage
 
 _WORD = r"[\p{L}\p{N}\p{M}]+"
+_WORTH_A_BOUND_BYTES = 150
+_ANCHOR_CHARS = 12
+# The bound counts a longer stretch without any agreement as rewritten whole.
+_MAX_STEPS_PER_STRETCH = 8
 _DOCUMENT = ["owner", "version"]
 _PLACE = [*_DOCUMENT, "line_no"]
 
@@ -69,18 +72,13 @@ def _bucket_members(occurrences: DataFrame) -> DataFrame:
 
 
 def _with_text(members: DataFrame, occurrences: DataFrame, texts: DataFrame) -> DataFrame:
-    """`node` and a `line` struct of `words`, `length` and fingerprint, for the lines in any bucket."""
+    """`node` and a `line` struct of normalised `text`, `length` and fingerprint, for the lines in any bucket."""
     wanted = occurrences.join(measured(members.select("node").distinct()), "node", "left_semi")
-    places = wanted.groupBy("node", "length", *FINGERPRINT).agg(F.min(F.struct(*_PLACE)).alias("place"))
-    by_document = pin(
-        places.groupBy("place.owner", "place.version").agg(
-            F.collect_list(F.struct("node", "length", *FINGERPRINT, "place.line_no")).alias("wanted")
-        )
-    )
-    holders = texts.join(measured(by_document.select("owner")), "owner", "left_semi").join(by_document, _DOCUMENT)
-    lines = holders.select(F.split("text", "\n").alias("lines"), "wanted").select("lines", F.inline("wanted"))
-    words = line_words(F.get("lines", "line_no")).alias("words")
-    return stage(lines.select("node", F.struct(words, "length", *FINGERPRINT).alias("line")), "line-texts")
+    firsts = wanted.groupBy("node", "length", *FINGERPRINT).agg(F.min(F.struct(*_PLACE)).alias("place"))
+    places = measured(firsts.select("node", "length", *FINGERPRINT, "place.*"))
+    lines = _lines(texts.join(measured(places.select("owner").distinct()), "owner", "left_semi")).join(places, _PLACE)
+    text = F.concat_ws(" ", line_words(F.col("line"))).alias("text")
+    return stage(lines.select("node", F.struct(text, "length", *FINGERPRINT).alias("line")), "line-texts")
 
 
 def _edit_budget(settings: LineDedupSettings) -> Column:
@@ -94,32 +92,51 @@ def _may_link(settings: LineDedupSettings) -> Column:
     return is_near & (F.abs(F.col("a.length") - F.col("b.length")) <= _edit_budget(settings))
 
 
-def within_edit_distance(rows: DataFrame, first: str, second: str, budget: Column) -> DataFrame:
-    """The rows whose two arrays of words, joined by spaces, are at most `budget` character edits apart.
+def _stretch_by_stretch(first: Column, second: Column, step: Column) -> Column:
+    """An upper bound on the edit distance: the texts are cut where they agree, and the stretches' distances added.
 
-    The distance costs the product of the lengths. So words that both have at either end are cut off, and a
-    pair is taken at once if rewriting each word that differs from its opposite is within the budget.
+    Every `step` characters, the next few are looked for in the second text, beginning where they would be without edits.
     """
-    sides = ("_first", "_second")
-    cut = rows.withColumns(
-        {side: F.transform(words, lambda word: F.concat(word, F.lit(" "))) for side, words in zip(sides, (first, second))}
-    )
-    for _ in ("from the start", "from the end"):
-        n_equal = F.array_position(F.array_append(F.zip_with(*sides, F.equal_null), False), False) - 1
-        rests = {side: F.reverse(F.slice(side, F.col("_n_equal") + 1, F.size(side))) for side in sides}
-        cut = cut.withColumn("_n_equal", n_equal.cast("int")).withColumns(rests)
 
-    costs = F.zip_with(*sides, lambda a, b: F.when(F.equal_null(a, b), 0).otherwise(F.greatest(F.length(a), F.length(b))))
-    is_plainly_near = F.aggregate(costs, F.lit(0), lambda total, cost: total + cost) <= budget
-    distance = F.call_function("levenshtein", *(F.concat_ws("", side) for side in sides), budget)
-    verdict = once(F.when(is_plainly_near, True).otherwise(distance >= 0))
-    return cut.withColumn("_is_near", verdict).where("_is_near").select(*rows.columns)
+    def cut(state: Column, place: Column) -> Column:
+        def advanced(other_place: Column) -> Column:
+            lengths = place - state["place"], other_place - state["other_place"]
+            one, other = F.substring(first, state["place"], lengths[0]), F.substring(second, state["other_place"], lengths[1])
+            is_lost = lengths[0] > _MAX_STEPS_PER_STRETCH * step
+            cost = F.when(one == other, 0).when(is_lost, F.greatest(*lengths)).otherwise(F.levenshtein(one, other))
+            moved = F.struct(place.alias("place"), other_place.alias("other_place"), (state["cost"] + cost).alias("cost"))
+            return F.when(other_place > 0, moved).otherwise(state)
+
+        anchor, expected = F.substring(first, place, _ANCHOR_CHARS), state["other_place"] + place - state["place"]
+        found = (
+            F.when(anchor == "", F.length(second) + 1)
+            .when(F.substring(second, expected, _ANCHOR_CHARS) == anchor, expected)
+            .otherwise(F.position(anchor, second, F.greatest(expected - 2 * _ANCHOR_CHARS, state["other_place"])))
+        )
+        return F.transform(F.array(found), advanced)[0]
+
+    places = F.sequence(F.lit(1), F.greatest(F.length(first) - _ANCHOR_CHARS, F.lit(1)), step)
+    at_start = F.struct(F.lit(1).alias("place"), F.lit(1).alias("other_place"), F.lit(0).alias("cost"))
+    return F.aggregate(F.array_append(places, F.length(first) + 1), at_start, cut)["cost"]
+
+
+def within_edit_distance(first: Column, second: Column, budget: Column) -> Column:
+    """Whether two texts are at most `budget` edits apart.
+
+    The distance costs the product of their lengths, so for long texts it is worked out only if a cheap upper bound
+    leaves the answer open.
+    """
+    step = F.greatest(F.sqrt(F.octet_length(first)).cast("int"), F.lit(4 * _ANCHOR_CHARS))
+    both_ways = F.array(F.array(first, second), F.array(second, first))
+    shorter_first = F.when(F.length(first) <= F.length(second), both_ways).otherwise(F.reverse(both_ways))
+    is_bounded = F.exists(shorter_first, lambda texts: _stretch_by_stretch(texts[0], texts[1], step) <= budget)
+    is_settled = (F.octet_length(first) > _WORTH_A_BOUND_BYTES) & is_bounded
+    return F.when(is_settled, True).otherwise(F.call_function("levenshtein", first, second, budget) >= 0)
 
 
 def _confirmed(pairs: DataFrame, lines: DataFrame, settings: LineDedupSettings) -> DataFrame:
-    with_own = pin(pairs).join(lines.toDF("node", "a").hint("merge"), "node")
-    both = salted_join(with_own, lines.toDF("other", "b"), "other", spread_by=["node"]).where(_may_link(settings))
-    return within_edit_distance(both, "a.words", "b.words", _edit_budget(settings)).select("node", "other")
+    both = with_both_ends(pairs, lines, "a", "b").where(_may_link(settings))
+    return both.where(within_edit_distance(F.col("a.text"), F.col("b.text"), _edit_budget(settings))).select("node", "other")
 
 
 def _line_groups(occurrences: DataFrame, texts: DataFrame, settings: LineDedupSettings) -> DataFrame:

@@ -6,18 +6,20 @@ share a key (Manku, Jain and Das Sarma, 2007). That includes all which differ in
 
 A line has few words. If each voted on every bit, one changed word would flip bits in nearly all blocks. So
 the projection is sparse: a word votes only in the block that its hash picks, and changing it leaves the other
-blocks as they are. A block that no word picked is voted on by all.
+blocks as they are. A block that no word picked is voted on by all, so that a key seldom rests on one word.
 """
 
-from itertools import combinations
+from itertools import batched, combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftgauge.functions.arrays import array_literal
+
 FINGERPRINT = ("simhash_0", "simhash_1")
 
 _N_BLOCKS = 5
-# Shorter words are mostly those that all lines have in common. They vote only in a line that has no others.
+# Shorter words are mostly those that all lines have in common. They pick no block.
 _MIN_VOTER_BYTES = 4
 
 # A long is seven lanes of nine bits. A block has three bits of every lane, so one long holds three blocks.
@@ -35,44 +37,55 @@ def block_mask(block: int, part: int) -> int:
     return sum(_LANES << offset for offset in _offsets(block)) if block // 3 == part else 0
 
 
-def _majority(hashes: Column, offset: int) -> Column:
-    """In every lane, the bit at `offset` if more than half of the hashes have it."""
-    needed = F.shiftright(F.size(hashes), 1).cast("long") + 1
-    # One addition counts a vote in all lanes. Each starts so that its top bit comes on with the deciding vote.
-    counts = F.aggregate(
-        hashes, (_LANE_HALF - needed) * _LANES, lambda sums, each: sums + F.shiftright(each, offset).bitwiseAND(_LANES)
-    )
-    all_at_once = F.shiftleft(F.shiftright(counts, _LANE_BITS - 1).bitwiseAND(_LANES), offset)
+def _majority(hashes: Column, start: Column, block: int) -> Column:
+    """Those of a block's bits that more than half of the hashes have.
+
+    One addition counts a vote in all lanes. From `start`, a lane's top bit comes on with the deciding vote.
+    Lanes that would overflow are counted a bit at a time.
+    """
+
+    def in_all_lanes(offset: int) -> Column:
+        def add(counts: Column, each: Column) -> Column:
+            return counts + (F.shiftright(each, offset) if offset else each).bitwiseAND(_LANES)
+
+        return F.shiftright(F.aggregate(hashes, start, add), _LANE_BITS - 1 - offset).bitwiseAND(_LANES << offset)
 
     def add_if_won(won: Column, bit: Column) -> Column:
         n_votes = F.size(F.filter(hashes, lambda each: each.bitwiseAND(bit) != 0))
-        return F.when(n_votes >= needed, won + bit).otherwise(won)
+        return F.when(2 * n_votes > F.size(hashes), won + bit).otherwise(won)
 
-    bits = F.array(*(F.lit(1 << lane + offset).cast("long") for lane in range(0, 63, _LANE_BITS)))
+    bits = array_literal((1 << bit for bit in range(63) if block_mask(block, block // 3) >> bit & 1), "long")
     one_by_one = F.aggregate(bits, F.lit(0).cast("long"), add_if_won)
-    return F.when(needed <= _LANE_HALF, all_at_once).otherwise(one_by_one)
+    return F.when(start > 0, sum(map(in_all_lanes, _offsets(block)))).otherwise(one_by_one)
 
 
 def with_simhash(rows: DataFrame, words: str) -> DataFrame:
     """Add the `FINGERPRINT` columns, from a column with a non-empty array of words. Each distinct word has one vote."""
+    blocks = range(_N_BLOCKS)
+    long_words = F.filter(words, lambda word: F.octet_length(word) >= _MIN_VOTER_BYTES)
+    # Sorted in among the hashes, the borders of the blocks' ranges cut them into each block's own voters.
+    borders = [-(2**63) + block * (2**64 // _N_BLOCKS) for block in range(_N_BLOCKS + 1)]
+    places = {f"_at_{at}": F.array_position("_sorted", border).cast("int") for at, border in enumerate(borders)}
+    n_own = [F.col(f"_at_{block + 1}") - F.col(f"_at_{block}") - 1 for block in blocks]
+
+    def hashed(some_words: Column | str) -> Column:
+        return F.transform(some_words, lambda word: F.xxhash64(word))
 
-    def or_else(first: str, second: str) -> Column:
-        return F.when(F.size(first) > 0, F.col(first)).otherwise(F.col(second))
+    def voters(block: int) -> Column:
+        own = F.slice("_sorted", F.col(f"_at_{block}") + 1, n_own[block])
+        return F.when(n_own[block] > 0, own).otherwise(F.col("_all"))
 
-    def picking(block: int) -> Column:
-        return F.filter("_hashes", lambda each: F.pmod(each, F.lit(_N_BLOCKS).cast("long")) == block)
+    def start(block: int) -> Column:
+        return F.greatest(_LANE_HALF - 1 - F.shiftright(F.size(f"_voters_{block}"), 1), F.lit(0)) * _LANES
 
-    voters = {f"_voters_{block}": block for block in range(_N_BLOCKS)}
-    parts = [
-        sum(_majority(F.col(name), offset) for name, block in voters.items() if block // 3 == part for offset in _offsets(block))
-        for part in range(len(FINGERPRINT))
-    ]
+    bits = [_majority(F.col(f"_voters_{block}"), F.col(f"_start_{block}"), block) for block in blocks]
     return (
-        rows.withColumn("_long_words", F.filter(words, lambda word: F.octet_length(word) >= _MIN_VOTER_BYTES))
-        .withColumn("_hashes", F.array_distinct(F.transform(or_else("_long_words", words), lambda word: F.xxhash64(word))))
-        .withColumns({name: picking(block) for name, block in voters.items()})
-        .withColumns({name: or_else(name, "_hashes") for name in voters})
-        .select(*rows.columns, *(part.alias(name) for part, name in zip(parts, FINGERPRINT)))
+        rows.withColumn("_sorted", F.sort_array(F.array_union(hashed(long_words), F.lit(borders))))
+        .withColumns(places)
+        .withColumn("_all", F.when(F.least(*n_own) == 0, F.array_distinct(hashed(words))))
+        .withColumns({f"_voters_{block}": voters(block) for block in blocks})
+        .withColumns({f"_start_{block}": start(block) for block in blocks})
+        .select(*rows.columns, *(sum(part).alias(name) for part, name in zip(batched(bits, 3), FINGERPRINT)))
     )
 
 

@@ -26,15 +26,13 @@ def plain_fingerprints(spark, lines):
     words = table(spark, "word string", [(word,) for word in {word for line in lines for word in line.split()}])
     hash_of = dict(words.select("word", F.xxhash64("word")).collect())
 
-    def block(number, hashes):
-        voters, mask = [each for each in hashes if each % 5 == number] or hashes, block_mask(number, number // 3)
-        return sum(1 << bit for bit in range(63) if mask >> bit & 1 and 2 * sum(each >> bit & 1 for each in voters) > len(voters))
+    def block(number, words):
+        own = [word for word in words if len(word.encode()) >= 4 and (hash_of[word] + 2**63) * 5 >> 64 == number]
+        voters = {hash_of[word] for word in own or words}
+        won = sum(1 << bit for bit in range(63) if 2 * sum(each >> bit & 1 for each in voters) > len(voters))
+        return won & block_mask(number, number // 3)
 
-    def blocks(words):
-        hashes = {hash_of[word] for word in [word for word in words if len(word.encode()) >= 4] or words}
-        return [block(number, hashes) for number in range(5)]
-
-    return {line: blocks(line.split()) for line in lines}
+    return {line: [block(number, line.split()) for number in range(5)] for line in lines}
 
 
 def brute_force(spark, rows):
@@ -71,10 +69,11 @@ def test_fingerprints_are_majority_votes(spark):
 
 def test_shortcuts_never_change_the_edit_test(spark):
     draw = random.Random(19)
-    pairs = [[draw.choices(["a", "b", "ab", "éab"], k=draw.randint(1, 6)) for _ in "ab"] for _ in range(1500)]
-    rows = [(n, a, b, n % 7) for n, (a, b) in enumerate(pairs)]
-    near = within_edit_distance(table(spark, "n long, a array<string>, b array<string>, k int", rows), "a", "b", F.col("k"))
-    assert sorted(row.n for row in near.collect()) == [n for n, a, b, k in rows if edit_distance(" ".join(a), " ".join(b)) <= k]
+    parts = ["a", "é", "ab" * 30, *(" ".join(made_up_words(draw, n)) for n in (1, 3, 12))]
+    pairs = [["".join(draw.choices(parts, k=draw.randint(1, 6))) for _ in "ab"] for _ in range(600)]
+    rows = [(n, a, b, max(0, edit_distance(a, b) - n % 2)) for n, (a, b) in enumerate(pairs)]
+    near = table(spark, "n long, a string, b string, k int", rows).where(within_edit_distance(*map(F.col, "abk")))
+    assert sorted(row.n for row in near.collect()) == [n for n, a, b, _ in rows if n % 2 == 0 or a == b]
 
 
 @pytest.mark.parametrize("is_large", [False, True])
