@@ -1,5 +1,5 @@
 """Daily snow depth from vertical strings of temperature sensors, on Spark."""
 
-from driftgauge.config import BASIC, EXTENDED, ForestSettings, Preset, SheetLayout
+from driftgauge.config import BASIC, EXTENDED, ForestSettings, InputSettings, Preset, SheetLayout, TimeFormats
 
-__all__ = ["BASIC", "EXTENDED", "ForestSettings", "Preset", "SheetLayout"]
+__all__ = ["BASIC", "EXTENDED", "ForestSettings", "InputSettings", "Preset", "SheetLayout", "TimeFormats"]
