@@ -38,5 +38,5 @@ def r_squared(actual: Column, estimate: Column) -> Column:
 
 
 def steady_mean(depth: Column) -> Column:
-    """The mean of a group's depths. A decimal sum does not depend on the order of its terms, so reruns agree exactly."""
+    """The mean of a group's depths. A decimal sum does not depend on the order of its terms, so reruns agree."""
     return F.sum(depth.try_cast("decimal(38, 14)")).cast("double") / F.count(depth)

@@ -50,7 +50,8 @@ def flag_readings(sensors: SensorData) -> DataFrame:
 
     extremes = [F.count("*").alias("n_readings"), F.min("temp").alias("min_temp"), F.max("temp").alias("max_temp")]
     stuck = find_stuck_days(_as_readings(profiles).groupBy(*KEYS).agg(*extremes), sensors.catalog)
-    for findings in (_first_lines_of_repeats(profiles), Lookup.of(stuck.select(*KEYS, F.lit(True).alias("is_stuck")), KEYS)):
+    stuck_days = Lookup.of(stuck.select(*KEYS, F.lit(True).alias("is_stuck")), KEYS)
+    for findings in (_first_lines_of_repeats(profiles), stuck_days):
         readings = findings.attach(readings, "left", line_block())
     flag = (
         F.when(F.col("is_reset"), "reset")

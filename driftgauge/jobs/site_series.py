@@ -20,7 +20,9 @@ def _bridged(days: DataFrame) -> DataFrame:
     n_absent = F.when(gap - 1 <= MAX_BRIDGED_DAYS, gap - 1).otherwise(0)
     model_cm = F.when(step > 0, _between(F.col("model_cm"), F.col("next_cm"), step / gap)).otherwise(F.col("model_cm"))
     return (
-        days.withColumns({"gap": F.datediff(F.lead("date").over(by_date), "date"), "next_cm": F.lead("model_cm").over(by_date)})
+        days.withColumns(
+            {"gap": F.datediff(F.lead("date").over(by_date), "date"), "next_cm": F.lead("model_cm").over(by_date)}
+        )
         .withColumn("step", F.explode(F.sequence(F.lit(0), n_absent)))
         .select(
             "site_key",
@@ -39,7 +41,9 @@ def site_depth_series(predictions: DataFrame, labels: DataFrame) -> DataFrame:
     `depth_cm` is the model's depth plus the offset, floored at 0. A window sees only one site's days.
     """
     day = ["site_key", "date"]
-    modelled = predictions.groupBy(*day).agg(F.count("*").alias("n_files"), steady_mean(F.col(PREDICTED)).alias("model_cm"))
+    modelled = predictions.groupBy(*day).agg(
+        F.count("*").alias("n_files"), steady_mean(F.col(PREDICTED)).alias("model_cm")
+    )
     measured = labels.groupBy(*day).agg(steady_mean(F.col(DEPTH)).alias("measured_cm"))
 
     error = F.col("measured_cm") - F.col("model_cm")

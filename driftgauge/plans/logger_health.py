@@ -93,7 +93,9 @@ def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_control_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flag every reading, quarantine the faulty ones, and publish daily statistics of the rest."""
     folder = output_dir or scratch_path(spark, "quality-control")
-    return run_quality_control(load_sensors(spark, data_dir), f"{folder}/flagged_readings", f"{folder}/daily_statistics")
+    return run_quality_control(
+        load_sensors(spark, data_dir), f"{folder}/flagged_readings", f"{folder}/daily_statistics"
+    )
 
 
 def sigma_clipped_channel_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,12 @@ from driftgauge.plans.common import load_arriving
 from driftgauge.sources import tables
 from driftgauge.storage.workspace import scratch_path
 from driftgauge.streaming.daily import start_daily_features, start_depth_scoring
-from driftgauge.streaming.monitors import start_file_health, start_labelled_days, start_latest_profile, start_load_ledger
+from driftgauge.streaming.monitors import (
+    start_file_health,
+    start_labelled_days,
+    start_latest_profile,
+    start_load_ledger,
+)
 
 
 def stream_daily_features(

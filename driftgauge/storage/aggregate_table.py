@@ -41,9 +41,10 @@ class AggregateTable(CommittedTable):
         """Commit a step's rows, which have no key twice, unless the step is in already."""
         if self.has(step):
             return
-        version = self.latest_version()
-        commit = {"schema": rows.schema.jsonValue(), "steps": {}, "sizes": {}} if version is None else self._latest_commit()
-        version, sizes = 0 if version is None else version + 1, commit["sizes"]
+        version, commit = 0, {"schema": rows.schema.jsonValue(), "steps": {}, "sizes": {}}
+        if (latest := self.latest_version()) is not None:
+            version, commit = latest + 1, self._latest_commit()
+        sizes = commit["sizes"]
 
         def append(part: DataFrame) -> None:
             folder = self._new_folder(version)

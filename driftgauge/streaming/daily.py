@@ -18,7 +18,9 @@ from driftgauge.streaming.runner import LiveTable, start
 
 
 def _dated_days(sensors: SensorData, preset: Preset) -> DataFrame:
-    days = rollup.channel_days(sensors.where(has_time_column() & has_channels()), preset.zone, gradients=preset.gradients)
+    days = rollup.channel_days(
+        sensors.where(has_time_column() & has_channels()), preset.zone, gradients=preset.gradients
+    )
     return days.where(F.col("date").isNotNull())
 
 
@@ -72,7 +74,9 @@ def start_depth_scoring(sensors: SensorData, model_path: str, folder: str, every
         stored.add(step, in_date_order(new))
         revised = stored.read(partial(_on_same_days, new=new))
         all_kept = batch.catalog.attach(revised).withColumn("is_dropped", F.lit(False))
-        return model.score(feature_days(all_kept, batch.catalog, preset)).select("source_file", "date", "n_samples", PREDICTED)
+        return model.score(feature_days(all_kept, batch.catalog, preset)).select(
+            "source_file", "date", "n_samples", PREDICTED
+        )
 
     def newest(depths: DataFrame) -> DataFrame:
         latest = [F.max("n_samples").alias("n_samples"), F.max_by(PREDICTED, "n_samples").alias(PREDICTED)]

@@ -45,7 +45,9 @@ def file_health(sensors: SensorData) -> DataFrame:
         )
     )
     is_clean = file_fault(True, *(F.col(name) > 0 for name in FAULT_COUNTS)).isNull()
-    return sensors.catalog.attach(counts).select("source_file", *_HEALTH_COUNTS, "last_sample_at", is_clean.alias("is_clean"))
+    return sensors.catalog.attach(counts).select(
+        "source_file", *_HEALTH_COUNTS, "last_sample_at", is_clean.alias("is_clean")
+    )
 
 
 def _combine_health(parts: DataFrame) -> DataFrame:
@@ -59,7 +61,11 @@ def _combine_health(parts: DataFrame) -> DataFrame:
 def _newest_per_site(rows: DataFrame) -> DataFrame:
     newest = F.max(F.struct("instant", "source_file", "line_no", "temp")).alias("newest")
     fields = (f"newest.{name}" for name in ("instant", "temp", "source_file", "line_no"))
-    return rows.groupBy("site_key", "channel", "height_m").agg(newest).select("site_key", "channel", "height_m", *fields)
+    return (
+        rows.groupBy("site_key", "channel", "height_m")
+        .agg(newest)
+        .select("site_key", "channel", "height_m", *fields)
+    )
 
 
 def latest_profile(sensors: SensorData) -> DataFrame:
@@ -109,7 +115,11 @@ def _loaded(sensors: SensorData, step: Step) -> DataFrame:
     contents = (
         channel_cells(samples(sensors))
         .groupBy("file_id")
-        .agg(F.count_if(is_first_cell()).alias("n_samples"), F.count("temp").alias("n_readings"), F.sum("temp").alias("sum_temp"))
+        .agg(
+            F.count_if(is_first_cell()).alias("n_samples"),
+            F.count("temp").alias("n_readings"),
+            F.sum("temp").alias("sum_temp"),
+        )
     )
     is_replayed = F.lit(step.source == REPLAY) & F.col("source_file").isNotNull()
     return (
@@ -120,7 +130,9 @@ def _loaded(sensors: SensorData, step: Step) -> DataFrame:
 
 
 def _combine_loaded(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("file_id", "source_file").agg(*(F.sum(name).alias(name) for name in [*_LOAD_COUNTS, "sum_temp"]))
+    return parts.groupBy("file_id", "source_file").agg(
+        *(F.sum(name).alias(name) for name in [*_LOAD_COUNTS, "sum_temp"])
+    )
 
 
 def start_file_health(sensors: SensorData, folder: str, every: str | None = None) -> LiveTable:
@@ -130,9 +142,11 @@ def start_file_health(sensors: SensorData, folder: str, every: str | None = None
 
 def start_latest_profile(sensors: SensorData, folder: str, every: str | None = None) -> LiveTable:
     """Keep `latest_profile` current."""
-    return start(
-        sensors, folder, lambda batch, _: latest_profile(batch), _newest_per_site, every, lambda rows: rows.drop("line_no")
-    )
+
+    def without_tiebreak(rows: DataFrame) -> DataFrame:
+        return rows.drop("line_no")
+
+    return start(sensors, folder, lambda batch, _: latest_profile(batch), _newest_per_site, every, without_tiebreak)
 
 
 def start_labelled_days(sensors: SensorData, folder: str, every: str | None = None) -> LiveTable:
@@ -152,7 +166,9 @@ def start_load_ledger(list_files: Callable[[], SensorData], folder: str, every:
         waiting = held.waiting().where(has_content(F.col("line_text"))).groupBy("file_id")
         return (
             loaded.withColumn("status", F.when(F.col("source_file").isNull(), "ignored").otherwise("loaded"))
-            .unionByName(waiting.agg(F.count("*").alias("n_lines"), F.lit("held").alias("status")), allowMissingColumns=True)
+            .unionByName(
+                waiting.agg(F.count("*").alias("n_lines"), F.lit("held").alias("status")), allowMissingColumns=True
+            )
             .fillna(0, _LOAD_COUNTS)
             .select("file_id", "source_file", "status", *_LOAD_COUNTS, mean_temp().alias("mean_temp"))
         )

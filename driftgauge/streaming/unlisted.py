@@ -59,7 +59,9 @@ class HeldLines:
         if self._held.latest_version() is None:
             return self._spark.read.schema(LINES_SCHEMA).parquet()
         held = self._held.read().drop(BATCH)
-        return held if self._released.latest_version() is None else _of_other_files(held, self._released.read().drop(REPLAY))
+        if self._released.latest_version() is None:
+            return held
+        return _of_other_files(held, self._released.read().drop(REPLAY))
 
     def release(self, sensors: SensorData) -> bool:
         """Begin the next replay, if the files of some waiting lines are listed by now."""

@@ -43,7 +43,9 @@ def hourly(number: int, *channels) -> list[str]:
 
 def picked(rows, columns: str) -> list[tuple]:
     values = zip(*rows.select(*columns.split()).toArrow().to_pydict().values())
-    return sorted((tuple(round(v, 9) if isinstance(v, float) else v for v in row) for row in values), key=lambda row: row[:2])
+    return sorted(
+        (tuple(round(v, 9) if isinstance(v, float) else v for v in row) for row in values), key=lambda row: row[:2]
+    )
 
 
 @pytest.fixture
@@ -83,7 +85,9 @@ def test_a_block_that_is_sent_again_is_no_reset(area, run):
 def test_a_sensor_is_stuck_only_above_one_that_swings(area, run):
     still, swing = [3] * 4, [0, 1.5, 0, 0]
     days = [(swing, swing, still), (still, swing, still), ([0, 1, 0, 0], still, still), (swing, swing, [3, 3, 3, ""])]
-    area.add_file("s1.csv", "timestamp,0.0 m,0.2 m,0.20 m", *(text for n, each in enumerate(days, 1) for text in hourly(n, *each)))
+    area.add_file(
+        "s1.csv", "timestamp,0.0 m,0.2 m,0.20 m", *(text for n, each in enumerate(days, 1) for text in hourly(n, *each))
+    )
     assert run(logger_health.stuck_sensors, "channel n_days first_day") == [("0.20 m", 1, day(1))]
 
 
@@ -97,7 +101,9 @@ def test_quality_control_gives_each_reading_its_first_flag(spark, area, tmp_path
         (day(1), "0.0 m", 7, 0, 2, 1, 0, 1, 3, 1, 0, 2, 1),
         (day(1), "0.2 m", 7, 0, 0, 2, 5, 0, 0, None, None, None, None),
     ]
-    quarantine = picked(spark.read.parquet(f"{tmp_path}/out/flagged_readings").where("channel = '0.0 m'"), "line_no flag")
+    quarantine = picked(
+        spark.read.parquet(f"{tmp_path}/out/flagged_readings").where("channel = '0.0 m'"), "line_no flag"
+    )
     assert quarantine == [(5, "fault_code"), (11, "spike"), (17, "repeat"), (20, "fault_code"), (23, "reset")]
 
 
@@ -116,7 +122,9 @@ def test_a_sample_is_late_after_more_than_48_hours(area, run):
 
 def test_ties_between_copies(area, run):
     area.add_file("a1.csv", ONE_CHANNEL, (line(at(1), 1), at(5)), line(at(1, 1), 9))
-    area.add_file("b1.csv", ONE_CHANNEL, (line(at(1), 2), at(4)), line(at(1, 1), 4), line(at(1, 1), 3), line(at(2), "NA"))
+    area.add_file(
+        "b1.csv", ONE_CHANNEL, (line(at(1), 2), at(4)), line(at(1, 1), 4), line(at(1, 1), 3), line(at(2), "NA")
+    )
     assert run(streams.stream_latest_profile, "instant temp source_file") == [(at(1, 1), 3, "b1.csv")]
     assert run(snowpack.site_daily_profile, "n_readings n_dropped n_conflicts mean_temp") == [(2, 3, 2, 2)]
 
@@ -125,7 +133,9 @@ def test_the_earlier_of_two_equally_near_days_wins(area, run):
     area.add_sheet_row(None, [str(day(n)) for n in (1, 2, 4, 5)])
     area.add_sheet_row("1", ["0"] * 4)
     area.add_file("s1.csv", ONE_CHANNEL, line(at(2), 0), *hourly(6, [0, 0]))
-    assert run(measurements.label_nearest_day, "slot offset_days n_samples") == [(1, 1, 1), (2, 0, 1), (3, -2, 1), (4, 1, 2)]
+    assert run(measurements.label_nearest_day, "slot offset_days n_samples") == [
+        (1, 1, 1), (2, 0, 1), (3, -2, 1), (4, 1, 2)
+    ]
 
 
 def test_a_monitor_glitch_is_not_taken_for_a_typo(area, run):
@@ -169,7 +179,9 @@ def test_a_file_that_lost_all_channels_is_still_scored(area, run):
     area.add_sheet_row(None, [str(day(1))])
     area.add_sheet_row("8", ["5"])
     area.add_file("s8.csv", ONE_CHANNEL, line(at(1), 1), line(at(2), "ERR"))
-    assert run(training_data.scoring_set_basic, "date feature value") == [(day(1), "site_id", 8), (day(2), "site_id", 8)]
+    assert run(training_data.scoring_set_basic, "date feature value") == [
+        (day(1), "site_id", 8), (day(2), "site_id", 8)
+    ]
 
 
 def test_headers_and_neighbours(area, run):
@@ -182,7 +194,9 @@ def test_headers_and_neighbours(area, run):
         ("s07.csv", 3, None, None),
         ("s07.csv", 4, 2, "1 m"),
     ]
-    assert run(ingest.sensor_layout_census, "layout n_samples") == [("0.2 m|0.20 m|1 m", 1), ("0.2 m|0.20 m|1 m|air m", 1)]
+    assert run(ingest.sensor_layout_census, "layout n_samples") == [
+        ("0.2 m|0.20 m|1 m", 1), ("0.2 m|0.20 m|1 m|air m", 1)
+    ]
     assert run(ingest.sensor_samples_load, "site_id temps") == [(7, [1, None, 4, 9]), (8, [None, 1, 4])]
     assert run(features.adjacent_gradients, "lower_channel gradient") == [("0.2 m", None), ("0.20 m", 3)]
 
@@ -201,7 +215,9 @@ def test_local_midnight_starts_the_day(area, run):
 def test_a_line_received_at_a_cutoff_is_in_the_later_delivery(area, run):
     arrivals = [(1, None), (1, datetime(2026, 1, 1, tzinfo=UTC)), (2, datetime(2026, 3, 1, tzinfo=UTC))]
     area.add_file("s1.csv", ONE_CHANNEL, *((line(at(number), number), received) for number, received in arrivals))
-    assert set(run(incremental.daily_features_upsert, "date first_delivery last_delivery")) == {(day(1), 1, 2), (day(2), 3, 3)}
+    assert set(run(incremental.daily_features_upsert, "date first_delivery last_delivery")) == {
+        (day(1), 1, 2), (day(2), 3, 3)
+    }
     assert run(incremental.daily_features_backfill, "month n_file_days n_rows max_value") == [(day(1), 2, 6, 2)]
 
 
@@ -229,9 +245,13 @@ def test_training_tables(area, run):
     assert run(training_data.training_preview, "position site_id") == [(1, 1), (2, 2), (3, 3), (4, 4)]
     medians = run(training_data.feature_medians, "feature n_missing median_value feature_index")
     assert medians[1::2] == [("0.2 m_mean", 1, 2.5, 1), ("0.2 m_var", 5, None, None)]
-    assert [row[1] for row in of_mean(training_data.leave_one_out_medians, "source_file fold_median")] == [2, 3, 3, 2, 2.5]
+    assert [
+        row[1] for row in of_mean(training_data.leave_one_out_medians, "source_file fold_median")
+    ] == [2, 3, 3, 2, 2.5]
     assert run(training_data.imputed_training_matrix, "site_id n_filled features")[3] == (4, 3, [2.5] * 3)
-    assert run(training_data.imputed_scoring_matrix, "site_id n_filled features")[6:] == [(4, 0, [12] * 3), (4, 3, [2.5] * 3)]
+    assert run(training_data.imputed_scoring_matrix, "site_id n_filled features")[6:] == [
+        (4, 0, [12] * 3), (4, 3, [2.5] * 3)
+    ]
     assert of_mean(training_data.feature_depth_correlation, "n_rows correlation slope_cm") == [(4, 1, 2.54)]
     assert of_mean(training_data.scoring_feature_coverage, "n_days n_filled n_below n_above") == [(8, 1, 0, 2)]
     assert run(validation.mean_baseline_validation, "site_id cv_predicted_cm")[-1] == (9999, 6.35)
@@ -239,7 +259,9 @@ def test_training_tables(area, run):
 
 def test_a_sites_series_bridges_a_week_and_follows_its_anchors(spark):
     def dated(column: str, values: list[tuple[int, float]]):
-        return spark.createDataFrame(pa.Table.from_pylist([{"site_key": "1", "date": day(n), column: v} for n, v in values]))
+        return spark.createDataFrame(
+            pa.Table.from_pylist([{"site_key": "1", "date": day(n), column: v} for n, v in values])
+        )
 
     predictions = dated(PREDICTED, [(1, 8.0), (1, 12.0), (9, 18.0), (18, 30.0), (19, 1.0)])
     series = site_depth_series(predictions, dated(DEPTH, [(2, 14.0), (2, 16.0), (12, 99.0), (18, 26.0)]))

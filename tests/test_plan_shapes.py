@@ -95,7 +95,9 @@ def test_the_generated_parser_is_small_enough_for_the_jit(explain, set_conf):
 
 def test_each_delivery_pushes_its_times_to_the_scan(explain):
     for number in (1, 2, 3):
-        text = explain(lambda *where: incremental.deliveries(tables.read_lines(*where), incremental.FEATURE_CUTOFFS)[number])
+        text = explain(
+            lambda *where: incremental.deliveries(tables.read_lines(*where), incremental.FEATURE_CUTOFFS)[number]
+        )
         assert re.search(r"PushedFilters: \[[^]]*Than\w*\(received_at", text)
 
 
@@ -114,11 +116,15 @@ def test_samples_are_shuffled_once_before_their_neighbours_are_found(spark, smal
 )
 def test_reports_shuffle_no_raw_line_while_layouts_can_be_broadcast(spark, medium_tables, set_conf, executed, plan):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "30k")
-    steps_to_scan = executed(lambda: plan(spark, medium_tables)).partition("split(line_text")[2].partition("sensor_lines")
+    steps_to_scan = executed(
+        lambda: plan(spark, medium_tables)
+    ).partition("split(line_text")[2].partition("sensor_lines")
     assert steps_to_scan[1] and "Exchange" not in steps_to_scan[0]
 
 
-@pytest.mark.parametrize("plan", [streams.stream_file_health, streams.stream_latest_profile, streams.stream_labelled_days])
+@pytest.mark.parametrize(
+    "plan", [streams.stream_file_health, streams.stream_latest_profile, streams.stream_labelled_days]
+)
 def test_streams_join_raw_lines_by_file_and_block(spark, small_tables, no_broadcast, executed, plan):
     below_parser = executed(lambda: plan(spark, small_tables)).partition("split(line_text")[2]
     assert "_slice" in re.search(r"SortMergeJoin \[.*", below_parser)[0]

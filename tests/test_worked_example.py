@@ -102,7 +102,8 @@ def test_only_models_are_held_to_a_limit_on_features(spark, worked, monkeypatch)
     try:
         with pytest.raises(TooManyFeaturesError):
             training_data.imputed_training_matrix(spark, worked)
-        long_forms = training_data.training_set_extended, training_data.feature_medians, training_data.leave_one_out_medians
-        assert [plan(spark, worked).count() for plan in long_forms] == [14] * 3
+        assert training_data.training_set_extended(spark, worked).count() == 14
+        assert training_data.feature_medians(spark, worked).count() == 14
+        assert training_data.leave_one_out_medians(spark, worked).count() == 14
     finally:
         spark.conf.unset(feature_operators.MAX_FEATURES)
