@@ -59,8 +59,7 @@ class Lookup:
         keys = list(self.keys)
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.table), keys, how)
-        # A stream cannot be read twice, but no key of it is larger than one micro-batch.
-        if slice_by is None or rows.isStreaming:
+        if slice_by is None:
             return rows.join(self.table.hint("merge"), keys, how)
         sliced = rows.withColumn("_slice", slice_by)
         per_slice = sliced.select(*keys, "_slice").distinct().join(self.table.hint("merge"), keys)
