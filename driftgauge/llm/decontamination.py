@@ -79,5 +79,7 @@ def leaked_items(text: Column, benchmark: DataFrame, settings: MatchSettings = M
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number).toArrow()
         passages = zip(rows["item_id"].to_pylist(), map(normalise, as_strings(rows["text"])))
         if block := [(item_id, passage) for item_id, passage in passages if passage]:
-            found.append(_leaks_of_block(text, benchmark.sparkSession.sparkContext.broadcast(block), settings.error_rate))
+            found.append(
+                _leaks_of_block(text, benchmark.sparkSession.sparkContext.broadcast(block), settings.error_rate)
+            )
     return F.sort_array(F.concat(*found))

@@ -126,7 +126,9 @@ def judge_urls(
     """
     visits = outcomes.select("url", "is_bad").unionByName(pages.select("url"), allowMissingColumns=True)
     reputation = host_reputation(visits, settings).select("name", "bad_rate", "bad_rate_lower")
-    located = pages.select("page_id", urls.host_of(F.col("url")).alias("host"), urls.path_of(F.col("url")).alias("path"))
+    located = pages.select(
+        "page_id", urls.host_of(F.col("url")).alias("host"), urls.path_of(F.col("url")).alias("path")
+    )
     named = located.withColumn("name", urls.machine_name(F.col("host")))
     by_reputation = F.when(F.col("bad_rate_lower") > settings.max_bad_rate, "block").otherwise("allow")
     return (

@@ -49,7 +49,8 @@ def salted_join(
 
     Keys are counted in a pass of their own, over `rows` or a cheaper table `keys_from` that has the same.
     """
-    counts = (rows if keys_from is None else keys_from).groupBy(key).agg(F.ceil(F.count("*") / _ROWS_PER_SALT).alias("_n_salts"))
+    keys = rows if keys_from is None else keys_from
+    counts = keys.groupBy(key).agg(F.ceil(F.count("*") / _ROWS_PER_SALT).alias("_n_salts"))
     heaviest = counts.where(F.col("_n_salts") > 1).orderBy(F.desc("_n_salts"), key).limit(_MAX_SALTED_KEYS)
     hot = F.broadcast(pin(heaviest).withColumnRenamed(key, "_hot_key"))
 

@@ -100,7 +100,9 @@ class Network:
             errors = (sigmoid(hidden @ second + layers[3]) - labels[batch]) / len(batch)
             blame = np.outer(errors, second) * (hidden > 0)
             shrink = sparsity * first / (np.linalg.norm(first, axis=1, keepdims=True) + 1e-8)
-            slopes = (standard[batch].T @ blame + shrink, blame.sum(axis=0), errors @ hidden + sparsity * second, errors.sum())
+            slopes = (
+                standard[batch].T @ blame + shrink, blame.sum(axis=0), errors @ hidden + sparsity * second, errors.sum()
+            )
             rate = 0.01 * (1 - step / n_steps) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
             for layer, slope, mean, square in zip(layers, slopes, means, squares):
                 mean += 0.1 * (slope - mean)

@@ -17,7 +17,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftgauge.llm.buckets import hub_pairs, in_divided_buckets, pairs_across_components, with_both_ends, with_components
+from driftgauge.llm.buckets import (
+    hub_pairs,
+    in_divided_buckets,
+    pairs_across_components,
+    with_both_ends,
+    with_components,
+)
 from driftgauge.llm.components import connected_components
 from driftgauge.llm.joins import attach, measured
 from driftgauge.llm.lsh_forest import LshForest, search_forest
@@ -80,7 +86,8 @@ def _full_sets(texts: DataFrame, pairs: DataFrame, n_words: int) -> DataFrame:
 def _confirmed(pairs: DataFrame, sets: DataFrame, settings: NearDedupSettings) -> DataFrame:
     both = with_both_ends(pairs, sets, "shingles", "other_shingles")
     n_common = F.size(F.array_intersect("shingles", "other_shingles"))
-    return both.where(settings.is_enough(n_common, F.size("shingles"), F.size("other_shingles"))).select("node", "other")
+    is_linked = settings.is_enough(n_common, F.size("shingles"), F.size("other_shingles"))
+    return both.where(is_linked).select("node", "other")
 
 
 def _prefix_pairs(sets: DataFrame, settings: NearDedupSettings) -> DataFrame:

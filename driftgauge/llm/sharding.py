@@ -113,7 +113,9 @@ def _find_cuts(points: DataFrame, nodes: Sequence[_Node], shard_bytes: float, to
                 node.bytes_left += size
 
 
-def _grow(points: DataFrame, n_dimensions: int, n_shards: int, shard_bytes: float, tolerance: float) -> list[list[_Node]]:
+def _grow(
+    points: DataFrame, n_dimensions: int, n_shards: int, shard_bytes: float, tolerance: float
+) -> list[list[_Node]]:
     """The inner nodes of the tree, level by level. Only one row per node is ever collected."""
     levels, nodes = [], [_Node(0, n_shards, 0)]
     while nodes := [node for node in nodes if node.end - node.first > 1]:
@@ -124,7 +126,9 @@ def _grow(points: DataFrame, n_dimensions: int, n_shards: int, shard_bytes: floa
         nodes = [
             child
             for node in nodes
-            for child in (_Node(node.first, node.middle, node.bytes_before), _Node(node.middle, node.end, node.bytes_left))
+            for child in (
+                _Node(node.first, node.middle, node.bytes_before), _Node(node.middle, node.end, node.bytes_left)
+            )
         ]
     return levels
 

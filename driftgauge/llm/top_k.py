@@ -137,7 +137,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, block_cells: int = 1 <
         block = block.sort_by("id")
         lists, matrix = SortedLists(_matrix(block["vector"], width)), _matrix(asked["vector"], width)
         # One more than k, since the query's own vector may be among them.
-        found = [lists.search(matrix[at : at + _QUERIES_AT_ONCE], k + 1) for at in range(0, len(matrix), _QUERIES_AT_ONCE)]
+        found = [
+            lists.search(matrix[at : at + _QUERIES_AT_ONCE], k + 1) for at in range(0, len(matrix), _QUERIES_AT_ONCE)
+        ]
         scores, rows = map(np.concatenate, zip(*found))
         return pa.table(
             {

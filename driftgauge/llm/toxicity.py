@@ -170,7 +170,9 @@ def _training_rows(
                     yield pa.record_batch({"key": products.rows, "column": products.columns, "value": products.values})
 
     def cells(make: Callable) -> list[np.ndarray]:
-        made = sample.select("key", F.col("text").cast("binary")).mapInArrow(make, "key long, column long, value double")
+        made = sample.select("key", F.col("text").cast("binary")).mapInArrow(
+            make, "key long, column long, value double"
+        )
         summed = made.groupBy("key", "column").agg(F.round(F.sum("value"), 6).alias("value")).toArrow()
         return [column.to_numpy() for column in summed.sort_by([("key", "ascending"), ("column", "ascending")]).columns]
 

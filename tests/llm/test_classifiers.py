@@ -59,7 +59,9 @@ def test_the_penalty_spares_neutral_mentions_and_still_catches_abuse(biased_exam
 
 def test_toxicity_of_odd_texts(spark, toxicity):
     long_text = prose(random.Random(11), 200_000)
-    null, empty, blank, clean, buried = scores(spark, toxicity, [None, "", " \n", long_text, f"{long_text} {' '.join(INSULTS)}"])
+    null, empty, blank, clean, buried = scores(
+        spark, toxicity, [None, "", " \n", long_text, f"{long_text} {' '.join(INSULTS)}"]
+    )
     assert null == empty == blank < 0.05 and clean < 0.3 < buried
 
 
@@ -88,17 +90,26 @@ def test_the_sample_is_bounded_and_has_no_held_out_label(spark):
     docs = documents(spark, [*((n, str(n)) for n in range(200)), (None, "no id")])
     labels = table(spark, "doc_id long, toxic int", [*((n, [0, 1, None][n % 3]) for n in range(400)), (None, 1)])
     allowed = {str(n) for n in range(200) if n % 3 < 2 and zlib.crc32(str(n).encode()) % 4 != 2}
-    whole, bounded = ({row.text for row in labelled_sample(docs, training_labels(labels, "toxic"), n).collect()} for n in (999, 50))
+    whole, bounded = (
+        {row.text for row in labelled_sample(docs, training_labels(labels, "toxic"), n).collect()} for n in (999, 50)
+    )
     assert whole == allowed and len(bounded) == 50 and bounded < allowed
 
 
-@pytest.mark.parametrize(("examples", "toxic", "good"), [([], 0, 0.5), ([(None, 0), ("a", 0)], 0, 0), ([("a b", 1)], 1, 1)])
+@pytest.mark.parametrize(
+    ("examples", "toxic", "good"), [([], 0, 0.5), ([(None, 0), ("a", 0)], 0, 0), ([("a b", 1)], 1, 1)]
+)
 def test_too_few_labels(spark, examples, toxic, good):
     assert scores(spark, fit_toxicity(*labelled(spark, examples)), [None, "a b"]) == [toxic] * 2
     texts = [text for text, _ in examples] or ["a"]
     assert scores(spark, fit_quality(*labelled(spark, examples)), texts) == pytest.approx([good] * len(texts), abs=0.2)
 
 
+def test_without_any_cue_every_text_scores_the_share_of_toxic_labels(spark):
+    model = fit_toxicity(*labelled(spark, [("a man", 1), ("b", 0), ("c", 0), ("", 0)]))
+    assert scores(spark, model, [None, "a man"]) == pytest.approx([0.25] * 2)
+
+
 def test_context_sums_cover_all_neighbours_within_texts(spark, as_if_large):
     draw = random.Random(13)
     texts = [prose(draw, n).title() for n in range(60)]
@@ -133,7 +144,9 @@ def test_calibration_finds_the_true_temperature():
     draw = np.random.default_rng(16)
     inputs = draw.normal(size=(20_000, 1))
     labels = (draw.random(20_000) < sigmoid(2 * inputs[:, 0])).astype(int)
-    too_sure = Network(np.zeros(1), np.ones(1), (np.array([[1.0, -1.0]]), np.zeros(2), np.array([6.0, -6.0]), np.zeros(1)))
+    too_sure = Network(
+        np.zeros(1), np.ones(1), (np.array([[1.0, -1.0]]), np.zeros(2), np.array([6.0, -6.0]), np.zeros(1))
+    )
     assert too_sure.calibrated(inputs, labels).temperature == pytest.approx(3, rel=0.1)
 
 
@@ -142,7 +155,9 @@ def test_quality_on_unseen_and_odd_texts(spark):
     spoilers = [str.upper, lambda text: text.replace(" ", " | "), lambda text: " ".join(sorted(text.split()[:6] * 10))]
     examples = [(spoilers[n % 3](prose(draw, 60)), 0) if n % 2 else (prose(draw, 60), 1) for n in range(500)]
     model = fit_quality(*labelled(spark, examples[:400]))
-    null, empty, long_text, *unseen = scores(spark, model, [None, "", prose(draw, 100_000), *(text for text, _ in examples[400:])])
+    null, empty, long_text, *unseen = scores(
+        spark, model, [None, "", prose(draw, 100_000), *(text for text, _ in examples[400:])]
+    )
     assert [int(score >= 0.7) for score in unseen] == [label for _, label in examples[400:]]
     assert 0 <= null <= 1 and null == pytest.approx(empty) and long_text > 0.7
     assert scores(spark, model, []) == []

@@ -39,7 +39,13 @@ def test_a_hot_key_is_spread_and_loses_no_row(spark, as_if_large, set_conf, how)
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = [(number, 0 if number < 400 else number % 7 or None) for number in range(600)]
     names = {0: "hot", 1: "one", 2: "two", 99: "unused"}
-    joined = attach(table(spark, "id long, key long", rows), table(spark, "key long, name string", names.items()), "key", ["id"], how)
+    joined = attach(
+        table(spark, "id long, key long", rows),
+        table(spark, "key long, name string", names.items()),
+        "key",
+        ["id"],
+        how,
+    )
     found = joined.select("id", "name", F.spark_partition_id().alias("task")).collect()
     expected = [(number, names.get(key)) for number, key in rows if how == "left" or key in names]
     assert sorted(row[:2] for row in found) == expected
@@ -55,5 +61,7 @@ def test_only_pairs_across_components_are_made(spark, as_if_large):
 
 
 def test_the_hub_is_the_most_central_over_all_buckets(spark):
-    members = table(spark, "bucket long, node long, depth long", [(1, 5, 2), (1, 6, 3), (1, 7, 1), (2, 5, 2), (2, 8, 3)])
+    members = table(
+        spark, "bucket long, node long, depth long", [(1, 5, 2), (1, 6, 3), (1, 7, 1), (2, 5, 2), (2, 8, 3)]
+    )
     assert sorted(map(tuple, hub_pairs(members, "depth").collect())) == [(6, 5), (7, 5), (8, 5)]

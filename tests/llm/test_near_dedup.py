@@ -28,8 +28,14 @@ def brute_force(texts):
 def test_shingle_hashes_stand_for_the_shingles():
     draw = random.Random(23)
     words = ["a", "A", "É", "é", "a\0", "x\u00a0y", "\x1c", "sixteen-letters-x", "sixteen-letters-y", "12345678"]
-    texts = ["", " \t", *("".join(word + draw.choice(" \t\n\v\f\r") for word in draw.choices(words, k=n % 9)) for n in range(300))]
-    hashed, plain = [set(each) for each in shingle_sets([text.encode() for text in texts], 5)], list(map(plain_shingles, texts))
+    texts = [
+        "",
+        " \t",
+        *("".join(word + draw.choice(" \t\n\v\f\r") for word in draw.choices(words, k=n % 9)) for n in range(300)),
+    ]
+    hashed, plain = [
+        set(each) for each in shingle_sets([text.encode() for text in texts], 5)
+    ], list(map(plain_shingles, texts))
     assert all(len(hashed[a] & hashed[b]) == len(plain[a] & plain[b]) for a in range(302) for b in range(a, 302))
 
 

@@ -51,7 +51,13 @@ def test_a_hot_group_is_split_and_small_ones_are_not(spark):
 
 
 def test_odd_rows(spark):
-    odd = [(None, None, None, None), (1, float("nan"), float("inf"), 5), (2, 1.0, None, 5), (2, 1.0, None, 5), (3, -1e300, None, 10**12)]
+    odd = [
+        (None, None, None, None),
+        (1, float("nan"), float("inf"), 5),
+        (2, 1.0, None, 5),
+        (2, 1.0, None, 5),
+        (3, -1e300, None, 10**12),
+    ]
     rows = with_clashing_columns(table(spark, ROWS, odd))
     found = shards(rows.withColumn("shard", F.lit("old")), n_shards=7)
     assert list(found.columns) == [*rows.columns, "shard", "slot"] and set(found["point"]) == {"point"}

@@ -34,7 +34,9 @@ def test_parts_and_the_longest_rule(spark):
     rows = [*enumerate(expected), (0, None), (None, None)]
     pages = with_clashing_columns(table(spark, PAGES, rows))
     result = judge_urls(pages, table(spark, OUTCOMES, []), URL_RULES)
-    assert sorted((row[:5] for row in result.collect()), key=repr) == sorted(((n, *expected[url]) for n, url in rows), key=repr)
+    assert sorted((row[:5] for row in result.collect()), key=repr) == sorted(
+        ((n, *expected[url]) for n, url in rows), key=repr
+    )
     assert not runs_python(result)
     assert judge_urls(pages.limit(0), table(spark, OUTCOMES, [])).count() == 0
 
@@ -92,12 +94,20 @@ def test_shrinkage_beats_raw_shares_and_the_bound_holds(spark):
     outcomes = table(spark, OUTCOMES, [row for host in rates for row in visits(host, bad[host], 5 - bad[host])])
     found = host_reputation(outcomes).toArrow().to_pandas()
     truth = found["name"].map(rates)
-    assert ((found["bad_rate"] - truth) ** 2).mean() < 0.3 * ((found["n_bad"] / found["n_labelled"] - truth) ** 2).mean()
+    assert ((found["bad_rate"] - truth) ** 2).mean() < 0.3 * (
+        (found["n_bad"] / found["n_labelled"] - truth) ** 2
+    ).mean()
     assert 0.92 < (found["bad_rate_lower"] <= truth).mean() < 0.995
 
 
 def test_junk_pages(spark):
     prose = "plain words " * 40
-    expected = {f"<p>{prose}</p>": False, f"<p>Hi<SCRIPT>{prose}</script>": True, prose.replace(" ", " | "): True, "": True, None: None}
+    expected = {
+        f"<p>{prose}</p>": False,
+        f"<p>Hi<SCRIPT>{prose}</script>": True,
+        prose.replace(" ", " | "): True,
+        "": True,
+        None: None,
+    }
     pages = table(spark, "html string", [(html,) for html in expected])
     assert dict(pages.select("html", is_junk_page(F.col("html"))).collect()) == expected
