@@ -90,7 +90,9 @@ class PassageSearch:
                 run = passage[start : min(cuts[pieces[-1] + 1], start + _WORD_BITS)]
                 for piece in pieces:
                     end = cuts[piece + 1]
-                    uses[passage[cuts[piece] : end]].append((index, end, len(runs), end - start, len(run), len(pieces) - 1))
+                    uses[passage[cuts[piece] : end]].append(
+                        (index, end, len(runs), end - start, len(run), len(pieces) - 1)
+                    )
                 runs.append(run)
 
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)

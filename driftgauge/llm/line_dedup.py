@@ -95,16 +95,19 @@ def _may_link(settings: LineDedupSettings) -> Column:
 def _stretch_by_stretch(first: Column, second: Column, step: Column) -> Column:
     """An upper bound on the edit distance: the texts are cut where they agree, and the stretches' distances added.
 
-    Every `step` characters, the next few are looked for in the second text, beginning where they would be without edits.
+    Every `step` characters, the next few are looked for in the second text, near where they are expected.
     """
 
     def cut(state: Column, place: Column) -> Column:
         def advanced(other_place: Column) -> Column:
             lengths = place - state["place"], other_place - state["other_place"]
-            one, other = F.substring(first, state["place"], lengths[0]), F.substring(second, state["other_place"], lengths[1])
+            one = F.substring(first, state["place"], lengths[0])
+            other = F.substring(second, state["other_place"], lengths[1])
             is_lost = lengths[0] > _MAX_STEPS_PER_STRETCH * step
             cost = F.when(one == other, 0).when(is_lost, F.greatest(*lengths)).otherwise(F.levenshtein(one, other))
-            moved = F.struct(place.alias("place"), other_place.alias("other_place"), (state["cost"] + cost).alias("cost"))
+            moved = F.struct(
+                place.alias("place"), other_place.alias("other_place"), (state["cost"] + cost).alias("cost")
+            )
             return F.when(other_place > 0, moved).otherwise(state)
 
         anchor, expected = F.substring(first, place, _ANCHOR_CHARS), state["other_place"] + place - state["place"]
@@ -136,7 +139,8 @@ def within_edit_distance(first: Column, second: Column, budget: Column) -> Colum
 
 def _confirmed(pairs: DataFrame, lines: DataFrame, settings: LineDedupSettings) -> DataFrame:
     both = with_both_ends(pairs, lines, "a", "b").where(_may_link(settings))
-    return both.where(within_edit_distance(F.col("a.text"), F.col("b.text"), _edit_budget(settings))).select("node", "other")
+    is_similar = within_edit_distance(F.col("a.text"), F.col("b.text"), _edit_budget(settings))
+    return both.where(is_similar).select("node", "other")
 
 
 def _line_groups(occurrences: DataFrame, texts: DataFrame, settings: LineDedupSettings) -> DataFrame:
@@ -174,7 +178,11 @@ def remove_duplicate_lines(docs: DataFrame, settings: LineDedupSettings = LineDe
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
     rewritten = F.array_join(F.transform(staying, lambda line_no: F.get("lines", line_no)), "\n")
     text = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(rewritten)
-    row = F.col("row").withField("text", text).withField("n_lines_removed", F.coalesce(F.array_size("removed"), F.lit(0)))
+    row = (
+        F.col("row")
+        .withField("text", text)
+        .withField("n_lines_removed", F.coalesce(F.array_size("removed"), F.lit(0)))
+    )
     return (
         docs.select(*_document_key(), F.struct("*").alias("row"))
         .join(removed, _DOCUMENT, "left")

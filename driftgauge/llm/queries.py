@@ -69,19 +69,22 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def kd_tree_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal `documents` into 24 shards of equal bytes, by length, number of lines and bytes per character.
 
-    Those follow from the text alone, so copies share a shard unless they are too many for its size.
+    Those follow from the text alone, so copies share a shard unless they are too many for its size. A null text
+    counts as empty.
     """
-    text = F.col("text")
+    text = F.coalesce("text", F.lit(""))
     metadata = read_table(spark, data_dir, "documents").select(
         "doc_id",
-        (F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 8).alias("size"),
+        (F.octet_length(text).cast("long") + 8).alias("size"),
         F.crc32(text).alias("text_crc32"),
         F.length(text).alias("n_chars"),
         (F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))).alias("n_line_ends"),
     )
     dimensions = [F.log1p("n_chars"), F.log1p("n_line_ends"), F.try_divide(F.col("size") - 8, "n_chars")]
     rows = stage(metadata, "document-metadata")
-    shards = assign_shards(rows, dimensions, F.col("size"), F.col("doc_id"), n_shards=N_SHARDS, group=F.col("text_crc32"))
+    shards = assign_shards(
+        rows, dimensions, F.col("size"), F.col("doc_id"), n_shards=N_SHARDS, group=F.col("text_crc32")
+    )
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return shards.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
@@ -107,7 +110,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five greatest inner products among all `embeddings`, in steps of 1/256, for every fiftieth id."""
-    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", quantise(F.col("embedding"), 256).alias("vector"))
+    vectors = read_table(spark, data_dir, "embeddings").select(
+        "vec_id", quantise(F.col("embedding"), 256).alias("vector")
+    )
     queries = vectors.where(F.col("vec_id") % 50 == 0).withColumnRenamed("vec_id", "query_id")
     return top_k(vectors, queries, k=5)
 

@@ -43,11 +43,17 @@ def test_no_match_is_lost_or_made_up(error_rate, alphabet):
 
     passages = [noise(length) for length in (1, 9, 10, 31, 64, 65, 130, 260)]
     texts = [""] + [
-        noise(draw.choice([0, 40])) + with_edits(draw, passage, int(error_rate * len(passage)) + more, alphabet) + noise(draw.choice([0, 40]))
+        noise(draw.choice([0, 40])) + with_edits(
+            draw, passage, int(error_rate * len(passage)) + more, alphabet
+        ) + noise(draw.choice([0, 40]))
         for passage in passages
         for more in (0, 0, 1, 2, 4)
     ]
-    distances = [(t, p, edit_distance(passage, text, anywhere=True)) for t, text in enumerate(texts) for p, passage in enumerate(passages)]
+    distances = [
+        (t, p, edit_distance(passage, text, anywhere=True))
+        for t, text in enumerate(texts)
+        for p, passage in enumerate(passages)
+    ]
     expected = [(t, p, distance) for t, p, distance in distances if distance <= int(error_rate * len(passages[p]))]
     assert list(PassageSearch(passages, error_rate).find(texts)) == expected
 

@@ -61,10 +61,14 @@ def brute_force(spark, rows):
 
 def test_fingerprints_are_majority_votes(spark):
     draw = random.Random(18)
-    lines = ["a", "of the", "größe größe", *(" ".join(made_up_words(draw, n)) for n in [*range(1, 40), 3300, 3500, 9000])]
+    lines = [
+        "a", "of the", "größe größe", *(" ".join(made_up_words(draw, n)) for n in [*range(1, 40), 3300, 3500, 9000])
+    ]
     rows = with_simhash(table(spark, "words array<string>", [(line.split(),) for line in lines]), "words")
     found = {" ".join(words): parts for words, *parts in rows.select("words", *FINGERPRINT).collect()}
-    assert found == {line: [sum(blocks[:3]), sum(blocks[3:])] for line, blocks in plain_fingerprints(spark, lines).items()}
+    assert found == {
+        line: [sum(blocks[:3]), sum(blocks[3:])] for line, blocks in plain_fingerprints(spark, lines).items()
+    }
 
 
 def test_shortcuts_never_change_the_edit_test(spark):
@@ -98,7 +102,10 @@ def test_equals_brute_force_with_a_hot_group_and_chains(spark, request, is_large
 def test_nearly_all_lines_with_one_other_word_are_found(spark):
     draw = random.Random(21)
     lines = [made_up_words(draw, draw.randint(12, 80)) for _ in range(300)]
-    rows = [(0, "\n".join(map(" ".join, lines))), (1, "\n".join(" ".join(with_other_words(draw, words, 1)) for words in lines))]
+    rows = [
+        (0, "\n".join(map(" ".join, lines))),
+        (1, "\n".join(" ".join(with_other_words(draw, words, 1)) for words in lines)),
+    ]
     first, second = sorted(remove_duplicate_lines(documents(spark, rows)).collect())
     assert first.n_lines_removed == 0 and second.n_lines_removed >= 0.97 * len(lines)
 
