@@ -138,6 +138,13 @@ def test_the_earlier_of_two_equally_near_days_wins(area, run):
     ]
 
 
+def test_two_slots_of_one_date_both_meet_its_readings(area, run):
+    area.add_sheet_row(None, [str(day(2))] * 2)
+    area.add_sheet_row("1", ["5", "0"])
+    area.add_file("s1.csv", ONE_CHANNEL, line(at(2, -1), 9), *hourly(2, [1, 2, "ERR"]), line(at(3), 9))
+    assert run(streams.stream_labelled_days, f"slot {DEPTH} n_readings mean_temp") == [(1, 5, 2, 1.5), (2, 0, 2, 1.5)]
+
+
 def test_a_monitor_glitch_is_not_taken_for_a_typo(area, run):
     area.add_sheet_row(None, [str(day(n)) for n in (1, 2, 3)])
     area.add_sheet_row("glitch", ["30", "32", "36"], ["31", "232", "35"])
