@@ -9,9 +9,10 @@ checks all hits at once. The pigeonhole argument holds here too: some run has fe
 one of its own pieces is untouched. What passes is checked against the whole passage.
 """
 
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain
+from os.path import commonprefix
 
 import ahocorasick
 import numpy as np
@@ -22,15 +23,15 @@ _WORD_BITS = 64
 _HITS_AT_ONCE = 1 << 14
 
 
-def best_match(pattern: str, text: str) -> tuple[int, int]:
-    """The least edit distance between the pattern and any part of the text, and where the first such part ends."""
+def _distances(pattern: str, text: str, start_anywhere: bool) -> Iterator[int]:
+    """The pattern's edit distance to the text up to each place in turn, from its start or from the best place."""
     places = defaultdict(int)
     for place, char in enumerate(pattern):
         places[char] |= 1 << place
     all_bits, last_bit = (1 << len(pattern)) - 1, 1 << len(pattern) >> 1
     rises, falls, distance = all_bits, 0, len(pattern)
-    best = (distance, 0)
-    for end, char in enumerate(text, 1):
+    yield distance
+    for char in text:
         equal = places.get(char, 0)
         level = (((equal & rises) + rises) ^ rises) | equal | falls
         gains, losses = falls | ~(level | rises), rises & level
@@ -38,10 +39,23 @@ def best_match(pattern: str, text: str) -> tuple[int, int]:
             distance += 1
         elif losses & last_bit:
             distance -= 1
-            best = min(best, (distance, end))
-        gains <<= 1
+        yield distance
+        gains = gains << 1 | (not start_anywhere)
         rises, falls = ((losses << 1) | ~(level | gains)) & all_bits, gains & level & all_bits
-    return best
+
+
+def best_match(pattern: str, text: str) -> int:
+    """The least edit distance between a non-empty pattern and any part of the text."""
+    return min(_distances(pattern, text, start_anywhere=True))
+
+
+def is_within_distance(first: str, second: str, budget: int) -> bool:
+    """Whether two whole texts are at most `budget` edits apart. What they share at either end is cut off first."""
+    for _ in ("at the start", "at the end"):
+        n_shared = len(commonprefix([first, second]))
+        first, second = first[n_shared:][::-1], second[n_shared:][::-1]
+    shorter, longer = sorted([first, second], key=len)
+    return len(longer) <= budget or deque(_distances(longer, shorter, start_anywhere=False), maxlen=1)[0] <= budget
 
 
 def _least_distances(equal_by_step: Iterable[np.ndarray], lengths: np.ndarray) -> np.ndarray:
@@ -131,6 +145,6 @@ class PassageSearch:
         for (text, passage), spans in sorted(windows.items()):
             pattern, parts = self._passages[passage], [texts[text][start:end] for start, end in _merged(spans)]
             is_exact = any(pattern in part for part in parts)
-            distance = 0 if is_exact else min(best_match(pattern, part)[0] for part in parts)
+            distance = 0 if is_exact else min(best_match(pattern, part) for part in parts)
             if distance <= self._budgets[passage]:
                 yield text, passage, distance

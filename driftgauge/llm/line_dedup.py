@@ -1,4 +1,4 @@
-"""Removing lines that repeat across a corpus, exactly or nearly, with DataFrame functions alone.
+"""Removing lines that repeat across a corpus, exactly or nearly; by default with DataFrame functions alone.
 
 A line is *normalised* to its runs of letters and digits, in lower case, with one space between them. Two
 normalised lines are *linked* if their SimHash fingerprints share a pigeonhole key, differ in few bits, and the
@@ -7,7 +7,9 @@ lines pass a test of edit similarity. Of all occurrences of a connected group, o
 Lines travel as hashes. Text is fetched again only for the few that have a candidate.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from driftgauge.llm.joins import attach, measured
 from driftgauge.llm.simhash import FINGERPRINT, hamming_distance, pigeonhole_keys, with_simhash
 from driftgauge.storage.workspace import stage
 
-_WORD = r"[\p{L}\p{N}\p{M}]+"
+WORD = r"[\p{L}\p{N}\p{M}]+"
 _WORTH_A_BOUND_BYTES = 150
 _ANCHOR_CHARS = 12
 # The bound counts a longer stretch without any agreement as rewritten whole.
@@ -40,9 +42,21 @@ class LineDedupSettings:
     min_similarity_percent: int = 80
 
 
+class LineSteps(NamedTuple):
+    """The two steps that take most of the time.
+
+    Attributes:
+        describe: Replaces `line`, which has a word, by its normalised form's hash as `node`, `length` and fingerprint.
+        is_near: As `within_edit_distance`.
+    """
+
+    describe: Callable[[DataFrame], DataFrame]
+    is_near: Callable[[Column, Column, Column], Column]
+
+
 def line_words(line: Column) -> Column:
     """The words of a line once it is normalised."""
-    return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
+    return F.regexp_extract_all(F.lower(line), F.lit(WORD), 0)
 
 
 def _document_key() -> list[Column]:
@@ -55,12 +69,10 @@ def _lines(texts: DataFrame) -> DataFrame:
     return texts.select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
 
 
-def _occurrences(texts: DataFrame) -> DataFrame:
-    """The place of each line that has a word, with its normalised form's hash as `node`, `length` and fingerprint."""
-    worded = _lines(texts).where(F.col("line").rlike(_WORD)).select(*_PLACE, line_words(F.col("line")).alias("words"))
-    length = F.length(F.concat_ws(" ", "words"))
-    described = with_simhash(worded, "words").withColumns({"node": F.xxhash64("words"), "length": length})
-    return stage(described.drop("words"), "line-occurrences")
+def _described(lines: DataFrame) -> DataFrame:
+    worded = with_simhash(lines.withColumn("words", line_words(F.col("line"))).drop("line"), "words")
+    identity = {"node": F.xxhash64("words"), "length": F.length(F.concat_ws(" ", "words"))}
+    return worded.withColumns(identity).drop("words")
 
 
 def _bucket_members(occurrences: DataFrame) -> DataFrame:
@@ -137,21 +149,25 @@ def within_edit_distance(first: Column, second: Column, budget: Column) -> Colum
     return F.when(is_settled, True).otherwise(F.call_function("levenshtein", first, second, budget) >= 0)
 
 
-def _confirmed(pairs: DataFrame, lines: DataFrame, settings: LineDedupSettings) -> DataFrame:
-    both = with_both_ends(pairs, lines, "a", "b").where(_may_link(settings))
-    is_similar = within_edit_distance(F.col("a.text"), F.col("b.text"), _edit_budget(settings))
-    return both.where(is_similar).select("node", "other")
+BUILT_IN = LineSteps(_described, within_edit_distance)
 
 
-def _line_groups(occurrences: DataFrame, texts: DataFrame, settings: LineDedupSettings) -> DataFrame:
+def _line_groups(occurrences: DataFrame, texts: DataFrame, settings: LineDedupSettings, steps: LineSteps) -> DataFrame:
     members = _bucket_members(occurrences)
     lines = _with_text(members, occurrences, texts)
-    so_far = connected_components(_confirmed(hub_pairs(members, "n_lines").distinct(), lines, settings))
-    untried = pairs_across_components(with_components(members, so_far), _may_link(settings))
-    return connected_components(so_far.union(_confirmed(untried, lines, settings)))
+    is_linked = _may_link(settings) & steps.is_near(F.col("a.text"), F.col("b.text"), _edit_budget(settings))
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        return with_both_ends(pairs, lines, "a", "b").where(is_linked).select("node", "other")
+
+    so_far = connected_components(confirmed(hub_pairs(members, "n_lines").distinct()))
+    others = pairs_across_components(with_components(members, so_far), _may_link(settings))
+    return connected_components(so_far.union(confirmed(others)))
 
 
-def remove_duplicate_lines(docs: DataFrame, settings: LineDedupSettings = LineDedupSettings()) -> DataFrame:
+def remove_duplicate_lines(
+    docs: DataFrame, settings: LineDedupSettings = LineDedupSettings(), steps: LineSteps = BUILT_IN
+) -> DataFrame:
     """Every row of `docs`, with repeated lines taken out of `text` and counted in `n_lines_removed`.
 
     Lines end at line feeds, and a group's first occurrence is by `doc_id` and then by line. A line without a letter
@@ -160,8 +176,9 @@ def remove_duplicate_lines(docs: DataFrame, settings: LineDedupSettings = LineDe
     are passed on, but for one named like the count. An empty table gives no rows.
     """
     texts = docs.select(*_document_key(), "text")
-    occurrences = _occurrences(texts)
-    grouped = with_components(occurrences.select("node", *_PLACE), _line_groups(occurrences, texts, settings))
+    occurrences = stage(steps.describe(_lines(texts).where(F.col("line").rlike(WORD))), "line-occurrences")
+    groups = _line_groups(occurrences, texts, settings, steps)
+    grouped = with_components(occurrences.select("node", *_PLACE), groups)
     firsts = (
         grouped.groupBy("component")
         .agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("n_occurrences"))

@@ -1,0 +1,83 @@
+"""The two costly steps of line deduplication in Python: the same results as the built-in functions, for less CPU.
+
+Spark interprets the functions that fingerprints need word by word, and its edit distance is not bit-parallel.
+"""
+
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, repeat
+
+import numpy as np
+import pyarrow as pa
+import regex
+import xxhash
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from driftgauge.llm.edit_search import is_within_distance
+from driftgauge.llm.line_dedup import WORD, LineSteps
+from driftgauge.llm.simhash import BLOCK_BORDERS, FINGERPRINT, MIN_VOTER_BYTES, N_BLOCKS, block_mask
+from driftgauge.llm.words import as_strings, chunks
+
+# The seed of Spark's `xxhash64`.
+_SEED = 42
+_ASCII_SIGNS_TO_SPACE = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
+
+
+def _words(line: str) -> list[bytes]:
+    """Like `line_words`. The pattern is needed only where something beyond ASCII may part words."""
+    lower = line.lower()
+    words = lower.encode().translate(_ASCII_SIGNS_TO_SPACE).split()
+    return words if b"".join(words).decode().isalnum() else [word.encode() for word in regex.findall(WORD, lower)]
+
+
+def _fingerprints(word_sets: Sequence[set[bytes]]) -> np.ndarray:
+    """Like `with_simhash`: a row for each of the `FINGERPRINT` columns."""
+    words = list(chain.from_iterable(word_sets))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words, repeat(_SEED)), np.uint64).view(np.int64)
+    lines = np.repeat(np.arange(len(word_sets)), list(map(len, word_sets)))
+    is_long = np.fromiter(map(len, words), np.int64) >= MIN_VOTER_BYTES
+    picked = np.where(is_long, np.searchsorted(BLOCK_BORDERS, hashes) - 1, -1)
+
+    parts = np.zeros((len(FINGERPRINT), len(word_sets)), np.int64)
+    for block in range(N_BLOCKS):
+        has_own = np.bincount(lines[picked == block], minlength=len(word_sets)) > 0
+        is_voter = (picked == block) | ~has_own[lines]
+        votes, n_voters = hashes[is_voter], np.bincount(lines[is_voter])
+        firsts, mask = np.cumsum(n_voters) - n_voters, block_mask(block, block // 3)
+        for bit in (bit for bit in range(63) if mask >> bit & 1):
+            parts[block // 3] |= (2 * np.add.reduceat(votes >> bit & 1, firsts) > n_voters).astype(np.int64) << bit
+    return parts
+
+
+def _described(lines: DataFrame) -> DataFrame:
+    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in chunks(batch["line"]):
+                # A line has a word for Spark, though a Python with older Unicode tables might find none.
+                worded = [_words(line) or [line.encode()] for line in as_strings(batch["line"][chunk])]
+                normalised = list(map(b" ".join, worded))
+                yield pa.record_batch(
+                    {
+                        **{name: batch[name][chunk] for name in batch.schema.names if name != "line"},
+                        **dict(zip(FINGERPRINT, _fingerprints(list(map(set, worded))))),
+                        "node": np.fromiter(map(xxhash.xxh64_intdigest, normalised), np.uint64).view(np.int64),
+                        "length": pa.array([len(text.decode()) for text in normalised], pa.int32()),
+                    }
+                )
+
+    added = {**dict.fromkeys([*FINGERPRINT, "node"], F.lit(0).cast("long")), "length": F.lit(0)}
+    schema = lines.drop("line").withColumns(added).schema.toNullable()
+    return lines.withColumn("line", F.col("line").cast("binary")).mapInArrow(describe, schema)
+
+
+def _within_edit_distance(first: Column, second: Column, budget: Column) -> Column:
+    @F.arrow_udf("boolean")
+    def is_near(firsts: pa.Array, seconds: pa.Array, budgets: pa.Array) -> pa.Array:
+        return pa.array(
+            map(is_within_distance, firsts.to_pylist(), seconds.to_pylist(), budgets.to_pylist()), pa.bool_()
+        )
+
+    return is_near(first, second, budget)
+
+
+IN_PYTHON = LineSteps(_described, _within_edit_distance)

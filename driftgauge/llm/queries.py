@@ -13,6 +13,7 @@ from driftgauge.llm.host_reputation import is_junk_page, judge_urls
 from driftgauge.llm.joins import attach, measured
 from driftgauge.llm.labelled import is_held_out, training_labels
 from driftgauge.llm.line_dedup import remove_duplicate_lines
+from driftgauge.llm.line_steps_in_python import IN_PYTHON
 from driftgauge.llm.near_dedup import near_duplicate_groups
 from driftgauge.llm.packing import pack_documents
 from driftgauge.llm.quality import fit_quality
@@ -119,7 +120,7 @@ def threshold_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fuzzy_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each of `documents` without the lines that occur earlier in the corpus, exactly or nearly."""
-    return remove_duplicate_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return remove_duplicate_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"), steps=IN_PYTHON)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

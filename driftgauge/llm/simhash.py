@@ -18,9 +18,11 @@ from driftgauge.functions.arrays import array_literal
 
 FINGERPRINT = ("simhash_0", "simhash_1")
 
-_N_BLOCKS = 5
+N_BLOCKS = 5
+# A word picks the block between whose borders its hash lies.
+BLOCK_BORDERS = [-(2**63) + block * (2**64 // N_BLOCKS) for block in range(N_BLOCKS + 1)]
 # Shorter words are mostly those that all lines have in common. They pick no block.
-_MIN_VOTER_BYTES = 4
+MIN_VOTER_BYTES = 4
 
 # A long is seven lanes of nine bits. A block has three bits of every lane, so one long holds three blocks.
 _LANE_BITS = 9
@@ -61,11 +63,10 @@ def _majority(hashes: Column, start: Column, block: int) -> Column:
 
 def with_simhash(rows: DataFrame, words: str) -> DataFrame:
     """Add the `FINGERPRINT` columns, from a column with a non-empty array of words. Each distinct word has one vote."""
-    blocks = range(_N_BLOCKS)
-    long_words = F.filter(words, lambda word: F.octet_length(word) >= _MIN_VOTER_BYTES)
+    blocks = range(N_BLOCKS)
+    long_words = F.filter(words, lambda word: F.octet_length(word) >= MIN_VOTER_BYTES)
     # Sorted in among the hashes, the borders of the blocks' ranges cut them into each block's own voters.
-    borders = [-(2**63) + block * (2**64 // _N_BLOCKS) for block in range(_N_BLOCKS + 1)]
-    places = {f"_at_{at}": F.array_position("_sorted", border).cast("int") for at, border in enumerate(borders)}
+    places = {f"_at_{at}": F.array_position("_sorted", border).cast("int") for at, border in enumerate(BLOCK_BORDERS)}
     n_own = [F.col(f"_at_{block + 1}") - F.col(f"_at_{block}") - 1 for block in blocks]
 
     def hashed(some_words: Column | str) -> Column:
@@ -80,7 +81,7 @@ def with_simhash(rows: DataFrame, words: str) -> DataFrame:
 
     bits = [_majority(F.col(f"_voters_{block}"), F.col(f"_start_{block}"), block) for block in blocks]
     return (
-        rows.withColumn("_sorted", F.sort_array(F.array_union(hashed(long_words), F.lit(borders))))
+        rows.withColumn("_sorted", F.sort_array(F.array_union(hashed(long_words), F.lit(BLOCK_BORDERS))))
         .withColumns(places)
         .withColumn("_all", F.when(F.least(*n_own) == 0, F.array_distinct(hashed(words))))
         .withColumns({f"_voters_{block}": voters(block) for block in blocks})
@@ -96,7 +97,7 @@ def pigeonhole_keys() -> Column:
         masks = (sum(block_mask(block, part) for block in blocks) for part in range(len(FINGERPRINT)))
         return F.xxhash64(F.lit(number), *(F.col(name).bitwiseAND(mask) for name, mask in zip(FINGERPRINT, masks)))
 
-    return F.array(*(key(number, blocks) for number, blocks in enumerate(combinations(range(_N_BLOCKS), 2))))
+    return F.array(*(key(number, blocks) for number, blocks in enumerate(combinations(range(N_BLOCKS), 2))))
 
 
 def hamming_distance(first: str, second: str) -> Column:

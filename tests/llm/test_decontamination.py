@@ -30,7 +30,7 @@ def leaks(spark, texts, benchmark, **options):
 @settings(deadline=None, database=None)
 @given(st.text("abé", min_size=1, max_size=150), st.text("abé", max_size=200))
 def test_bit_parallel_distance(pattern, text):
-    assert best_match(pattern, text)[0] == edit_distance(pattern, text, anywhere=True)
+    assert best_match(pattern, text) == edit_distance(pattern, text, anywhere=True)
 
 
 @pytest.mark.parametrize("error_rate", [0, 0.01, 0.04, 0.1, 0.3])
