@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftgauge.functions.arrays import once
 from driftgauge.llm.buckets import hub_pairs, pairs_across_components, with_both_ends, with_components
 from driftgauge.llm.components import connected_components
 from driftgauge.llm.joins import attach, measured
@@ -21,6 +22,8 @@ from driftgauge.llm.simhash import FINGERPRINT, hamming_distance, pigeonhole_key
 from driftgauge.storage.workspace import stage
 
 WORD = r"[\p{L}\p{N}\p{M}]+"
+# Words with single spaces between them. Java scans a run of one category far faster than a run of a union.
+_PHRASE = r"[\p{L}\p{N}\p{M}](?: \p{L}+|\p{L}+| ?[\p{N}\p{M}])*+"
 _WORTH_A_BOUND_BYTES = 150
 _ANCHOR_CHARS = 12
 # The bound counts a longer stretch without any agreement as rewritten whole.
@@ -46,7 +49,7 @@ class LineSteps(NamedTuple):
     """The two steps that take most of the time.
 
     Attributes:
-        describe: Replaces `line`, which has a word, by its normalised form's hash as `node`, `length` and fingerprint.
+        describe: Keeps each `line` that has a word, as its normalised form's hash `node`, `length` and fingerprint.
         is_near: As `within_edit_distance`.
     """
 
@@ -54,9 +57,9 @@ class LineSteps(NamedTuple):
     is_near: Callable[[Column, Column, Column], Column]
 
 
-def line_words(line: Column) -> Column:
-    """The words of a line once it is normalised."""
-    return F.regexp_extract_all(F.lower(line), F.lit(WORD), 0)
+def normalised(line: Column) -> Column:
+    """A line's words in lower case, with one space between them."""
+    return F.concat_ws(" ", F.regexp_extract_all(F.lower(line), F.lit(_PHRASE), 0))
 
 
 def _document_key() -> list[Column]:
@@ -70,9 +73,9 @@ def _lines(texts: DataFrame) -> DataFrame:
 
 
 def _described(lines: DataFrame) -> DataFrame:
-    worded = with_simhash(lines.withColumn("words", line_words(F.col("line"))).drop("line"), "words")
-    identity = {"node": F.xxhash64("words"), "length": F.length(F.concat_ws(" ", "words"))}
-    return worded.withColumns(identity).drop("words")
+    worded = lines.withColumn("line", once(normalised(F.col("line")))).where(F.col("line") != "")
+    hashed = with_simhash(worded, F.split("line", " "))
+    return hashed.withColumns({"node": F.xxhash64("line"), "length": F.length("line")}).drop("line")
 
 
 def _bucket_members(occurrences: DataFrame) -> DataFrame:
@@ -89,7 +92,7 @@ def _with_text(members: DataFrame, occurrences: DataFrame, texts: DataFrame) ->
     firsts = wanted.groupBy("node", "length", *FINGERPRINT).agg(F.min(F.struct(*_PLACE)).alias("place"))
     places = measured(firsts.select("node", "length", *FINGERPRINT, "place.*"))
     lines = _lines(texts.join(measured(places.select("owner").distinct()), "owner", "left_semi")).join(places, _PLACE)
-    text = F.concat_ws(" ", line_words(F.col("line"))).alias("text")
+    text = normalised(F.col("line")).alias("text")
     return stage(lines.select("node", F.struct(text, "length", *FINGERPRINT).alias("line")), "line-texts")
 
 
@@ -176,7 +179,7 @@ def remove_duplicate_lines(
     are passed on, but for one named like the count. An empty table gives no rows.
     """
     texts = docs.select(*_document_key(), "text")
-    occurrences = stage(steps.describe(_lines(texts).where(F.col("line").rlike(WORD))), "line-occurrences")
+    occurrences = stage(steps.describe(_lines(texts)), "line-occurrences")
     groups = _line_groups(occurrences, texts, settings, steps)
     grouped = with_components(occurrences.select("node", *_PLACE), groups)
     firsts = (

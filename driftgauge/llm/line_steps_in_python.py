@@ -24,7 +24,7 @@ _ASCII_SIGNS_TO_SPACE = bytes(byte if byte > 127 or chr(byte).isalnum() else ord
 
 
 def _words(line: str) -> list[bytes]:
-    """Like `line_words`. The pattern is needed only where something beyond ASCII may part words."""
+    """The words of `normalised`. The pattern is needed only where something beyond ASCII may part words."""
     lower = line.lower()
     words = lower.encode().translate(_ASCII_SIGNS_TO_SPACE).split()
     return words if b"".join(words).decode().isalnum() else [word.encode() for word in regex.findall(WORD, lower)]
@@ -67,7 +67,8 @@ def _described(lines: DataFrame) -> DataFrame:
 
     added = {**dict.fromkeys([*FINGERPRINT, "node"], F.lit(0).cast("long")), "length": F.lit(0)}
     schema = lines.drop("line").withColumns(added).schema.toNullable()
-    return lines.withColumn("line", F.col("line").cast("binary")).mapInArrow(describe, schema)
+    worded = lines.where(F.col("line").rlike(WORD))
+    return worded.withColumn("line", F.col("line").cast("binary")).mapInArrow(describe, schema)
 
 
 def _within_edit_distance(first: Column, second: Column, budget: Column) -> Column:

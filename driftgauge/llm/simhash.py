@@ -61,16 +61,15 @@ def _majority(hashes: Column, start: Column, block: int) -> Column:
     return F.when(start > 0, sum(map(in_all_lanes, _offsets(block)))).otherwise(one_by_one)
 
 
-def with_simhash(rows: DataFrame, words: str) -> DataFrame:
+def with_simhash(rows: DataFrame, words: Column | str) -> DataFrame:
     """Add the `FINGERPRINT` columns, from a column with a non-empty array of words. Each distinct word has one vote."""
     blocks = range(N_BLOCKS)
-    long_words = F.filter(words, lambda word: F.octet_length(word) >= MIN_VOTER_BYTES)
     # Sorted in among the hashes, the borders of the blocks' ranges cut them into each block's own voters.
     places = {f"_at_{at}": F.array_position("_sorted", border).cast("int") for at, border in enumerate(BLOCK_BORDERS)}
     n_own = [F.col(f"_at_{block + 1}") - F.col(f"_at_{block}") - 1 for block in blocks]
 
-    def hashed(some_words: Column | str) -> Column:
-        return F.transform(some_words, lambda word: F.xxhash64(word))
+    def hash_or_border(word: Column) -> Column:
+        return F.when(F.octet_length(word) >= MIN_VOTER_BYTES, F.xxhash64(word)).otherwise(BLOCK_BORDERS[0])
 
     def voters(block: int) -> Column:
         own = F.slice("_sorted", F.col(f"_at_{block}") + 1, n_own[block])
@@ -80,10 +79,11 @@ def with_simhash(rows: DataFrame, words: str) -> DataFrame:
         return F.greatest(_LANE_HALF - 1 - F.shiftright(F.size(f"_voters_{block}"), 1), F.lit(0)) * _LANES
 
     bits = [_majority(F.col(f"_voters_{block}"), F.col(f"_start_{block}"), block) for block in blocks]
+    all_hashes = F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
     return (
-        rows.withColumn("_sorted", F.sort_array(F.array_union(hashed(long_words), F.lit(BLOCK_BORDERS))))
+        rows.withColumn("_sorted", F.sort_array(F.array_union(F.transform(words, hash_or_border), F.lit(BLOCK_BORDERS))))
         .withColumns(places)
-        .withColumn("_all", F.when(F.least(*n_own) == 0, F.array_distinct(hashed(words))))
+        .withColumn("_all", F.when(F.least(*n_own) == 0, all_hashes))
         .withColumns({f"_voters_{block}": voters(block) for block in blocks})
         .withColumns({f"_start_{block}": start(block) for block in blocks})
         .select(*rows.columns, *(sum(part).alias(name) for part, name in zip(batched(bits, 3), FINGERPRINT)))
