@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from driftgauge.functions.arrays import once
 from driftgauge.llm.buckets import hub_pairs, pairs_across_components, with_both_ends, with_components
 from driftgauge.llm.components import connected_components
+from driftgauge.llm.edit_bounds import within_edit_distance
 from driftgauge.llm.joins import attach, measured
 from driftgauge.llm.simhash import FINGERPRINT, hamming_distance, pigeonhole_keys, with_simhash
 from driftgauge.storage.workspace import stage
@@ -24,10 +25,6 @@ from driftgauge.storage.workspace import stage
 WORD = r"[\p{L}\p{N}\p{M}]+"
 # Words with single spaces between them. Java scans a run of one category far faster than a run of a union.
 _PHRASE = r"[\p{L}\p{N}\p{M}](?: \p{L}+|\p{L}+| ?[\p{N}\p{M}])*+"
-_WORTH_A_BOUND_BYTES = 150
-_ANCHOR_CHARS = 12
-# The bound counts a longer stretch without any agreement as rewritten whole.
-_MAX_STEPS_PER_STRETCH = 8
 _DOCUMENT = ["owner", "version"]
 _PLACE = [*_DOCUMENT, "line_no"]
 
@@ -107,51 +104,6 @@ def _may_link(settings: LineDedupSettings) -> Column:
     return is_near & (F.abs(F.col("a.length") - F.col("b.length")) <= _edit_budget(settings))
 
 
-def _stretch_by_stretch(first: Column, second: Column, step: Column) -> Column:
-    """An upper bound on the edit distance: the texts are cut where they agree, and the stretches' distances added.
-
-    Every `step` characters, the next few are looked for in the second text, near where they are expected.
-    """
-
-    def cut(state: Column, place: Column) -> Column:
-        def advanced(other_place: Column) -> Column:
-            lengths = place - state["place"], other_place - state["other_place"]
-            one = F.substring(first, state["place"], lengths[0])
-            other = F.substring(second, state["other_place"], lengths[1])
-            is_lost = lengths[0] > _MAX_STEPS_PER_STRETCH * step
-            cost = F.when(one == other, 0).when(is_lost, F.greatest(*lengths)).otherwise(F.levenshtein(one, other))
-            moved = F.struct(
-                place.alias("place"), other_place.alias("other_place"), (state["cost"] + cost).alias("cost")
-            )
-            return F.when(other_place > 0, moved).otherwise(state)
-
-        anchor, expected = F.substring(first, place, _ANCHOR_CHARS), state["other_place"] + place - state["place"]
-        found = (
-            F.when(anchor == "", F.length(second) + 1)
-            .when(F.substring(second, expected, _ANCHOR_CHARS) == anchor, expected)
-            .otherwise(F.position(anchor, second, F.greatest(expected - 2 * _ANCHOR_CHARS, state["other_place"])))
-        )
-        return F.transform(F.array(found), advanced)[0]
-
-    places = F.sequence(F.lit(1), F.greatest(F.length(first) - _ANCHOR_CHARS, F.lit(1)), step)
-    at_start = F.struct(F.lit(1).alias("place"), F.lit(1).alias("other_place"), F.lit(0).alias("cost"))
-    return F.aggregate(F.array_append(places, F.length(first) + 1), at_start, cut)["cost"]
-
-
-def within_edit_distance(first: Column, second: Column, budget: Column) -> Column:
-    """Whether two texts are at most `budget` edits apart.
-
-    The distance costs the product of their lengths, so for long texts it is worked out only if a cheap upper bound
-    leaves the answer open.
-    """
-    step = F.greatest(F.sqrt(F.octet_length(first)).cast("int"), F.lit(4 * _ANCHOR_CHARS))
-    both_ways = F.array(F.array(first, second), F.array(second, first))
-    shorter_first = F.when(F.length(first) <= F.length(second), both_ways).otherwise(F.reverse(both_ways))
-    is_bounded = F.exists(shorter_first, lambda texts: _stretch_by_stretch(texts[0], texts[1], step) <= budget)
-    is_settled = (F.octet_length(first) > _WORTH_A_BOUND_BYTES) & is_bounded
-    return F.when(is_settled, True).otherwise(F.call_function("levenshtein", first, second, budget) >= 0)
-
-
 BUILT_IN = LineSteps(_described, within_edit_distance)
 
 
