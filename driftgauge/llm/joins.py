@@ -22,11 +22,13 @@ _MAX_SALTED_KEYS = 10_000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a stored table whose columns are numbers, strings or bytes."""
+    """Measure a stored table whose columns are numbers, arrays of numbers, strings or bytes."""
     row_bytes = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(table.columns))
     for name, kind in table.dtypes:
         if kind in ("string", "binary"):
             row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
+        elif kind.startswith("array"):
+            row_bytes += _ROW_OVERHEAD_BYTES + 8 * F.coalesce(F.array_size(name), F.lit(0)).cast("long")
     limit = int(table.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 

@@ -157,7 +157,7 @@ def remove_duplicate_lines(
     )
     return (
         docs.select(*_document_key(), F.struct("*").alias("row"))
-        .join(removed, _DOCUMENT, "left")
+        .join(measured(removed), _DOCUMENT, "left")
         .withColumn("lines", F.when(F.col("removed").isNotNull(), F.split("row.text", "\n")))
         .select(F.inline(F.array(row)))
     )
