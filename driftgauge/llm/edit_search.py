@@ -9,10 +9,9 @@ checks all hits at once. The pigeonhole argument holds here too: some run has fe
 one of its own pieces is untouched. What passes is checked against the whole passage.
 """
 
-from collections import defaultdict, deque
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain
-from os.path import commonprefix
 
 import ahocorasick
 import numpy as np
@@ -23,8 +22,8 @@ _WORD_BITS = 64
 _HITS_AT_ONCE = 1 << 14
 
 
-def _distances(pattern: str, text: str, start_anywhere: bool) -> Iterator[int]:
-    """The pattern's edit distance to the text up to each place in turn, from its start or from the best place."""
+def _distances(pattern: str, text: str) -> Iterator[int]:
+    """For each place of the text in turn, the pattern's least edit distance to a part that ends there."""
     places = defaultdict(int)
     for place, char in enumerate(pattern):
         places[char] |= 1 << place
@@ -40,22 +39,13 @@ def _distances(pattern: str, text: str, start_anywhere: bool) -> Iterator[int]:
         elif losses & last_bit:
             distance -= 1
         yield distance
-        gains = gains << 1 | (not start_anywhere)
+        gains <<= 1
         rises, falls = ((losses << 1) | ~(level | gains)) & all_bits, gains & level & all_bits
 
 
 def best_match(pattern: str, text: str) -> int:
     """The least edit distance between a non-empty pattern and any part of the text."""
-    return min(_distances(pattern, text, start_anywhere=True))
-
-
-def is_within_distance(first: str, second: str, budget: int) -> bool:
-    """Whether two whole texts are at most `budget` edits apart. What they share at either end is cut off first."""
-    for _ in ("at the start", "at the end"):
-        n_shared = len(commonprefix([first, second]))
-        first, second = first[n_shared:][::-1], second[n_shared:][::-1]
-    shorter, longer = sorted([first, second], key=len)
-    return len(longer) <= budget or deque(_distances(longer, shorter, start_anywhere=False), maxlen=1)[0] <= budget
+    return min(_distances(pattern, text))
 
 
 def _least_distances(equal_by_step: Iterable[np.ndarray], lengths: np.ndarray) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""Removing lines that repeat across a corpus, exactly or nearly; by default with DataFrame functions alone.
+"""Removing lines that repeat across a corpus, exactly or nearly, with DataFrame functions alone.
 
 A line is *normalised* to its runs of letters and digits, in lower case, with one space between them. Two
 normalised lines are *linked* if their SimHash fingerprints share a pigeonhole key, differ in few bits, and the
@@ -7,9 +7,7 @@ lines pass a test of edit similarity. Of all occurrences of a connected group, o
 Lines travel as hashes. Text is fetched again only for the few that have a candidate.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +20,6 @@ from driftgauge.llm.joins import attach, measured
 from driftgauge.llm.simhash import FINGERPRINT, hamming_distance, pigeonhole_keys, with_simhash
 from driftgauge.storage.workspace import stage
 
-WORD = r"[\p{L}\p{N}\p{M}]+"
 # Words with single spaces between them. Java scans a run of one category far faster than a run of a union.
 _PHRASE = r"[\p{L}\p{N}\p{M}](?: \p{L}+|\p{L}+| ?[\p{N}\p{M}])*+"
 _DOCUMENT = ["owner", "version"]
@@ -42,18 +39,6 @@ class LineDedupSettings:
     min_similarity_percent: int = 80
 
 
-class LineSteps(NamedTuple):
-    """The two steps that take most of the time.
-
-    Attributes:
-        describe: Keeps each `line` that has a word, as its normalised form's hash `node`, `length` and fingerprint.
-        is_near: As `within_edit_distance`.
-    """
-
-    describe: Callable[[DataFrame], DataFrame]
-    is_near: Callable[[Column, Column, Column], Column]
-
-
 def normalised(line: Column) -> Column:
     """A line's words in lower case, with one space between them."""
     return F.concat_ws(" ", F.regexp_extract_all(F.lower(line), F.lit(_PHRASE), 0))
@@ -70,6 +55,7 @@ def _lines(texts: DataFrame) -> DataFrame:
 
 
 def _described(lines: DataFrame) -> DataFrame:
+    """Each `line` that has a word, as its normalised form's hash `node`, `length` and fingerprint."""
     worded = lines.withColumn("line", once(normalised(F.col("line")))).where(F.col("line") != "")
     hashed = with_simhash(worded, F.split("line", " "))
     return hashed.withColumns({"node": F.xxhash64("line"), "length": F.length("line")}).drop("line")
@@ -104,13 +90,10 @@ def _may_link(settings: LineDedupSettings) -> Column:
     return is_near & (F.abs(F.col("a.length") - F.col("b.length")) <= _edit_budget(settings))
 
 
-BUILT_IN = LineSteps(_described, within_edit_distance)
-
-
-def _line_groups(occurrences: DataFrame, texts: DataFrame, settings: LineDedupSettings, steps: LineSteps) -> DataFrame:
+def _line_groups(occurrences: DataFrame, texts: DataFrame, settings: LineDedupSettings) -> DataFrame:
     members = _bucket_members(occurrences)
     lines = _with_text(members, occurrences, texts)
-    is_linked = _may_link(settings) & steps.is_near(F.col("a.text"), F.col("b.text"), _edit_budget(settings))
+    is_linked = _may_link(settings) & within_edit_distance(F.col("a.text"), F.col("b.text"), _edit_budget(settings))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         return with_both_ends(pairs, lines, "a", "b").where(is_linked).select("node", "other")
@@ -120,9 +103,7 @@ def _line_groups(occurrences: DataFrame, texts: DataFrame, settings: LineDedupSe
     return connected_components(so_far.union(confirmed(others)))
 
 
-def remove_duplicate_lines(
-    docs: DataFrame, settings: LineDedupSettings = LineDedupSettings(), steps: LineSteps = BUILT_IN
-) -> DataFrame:
+def remove_duplicate_lines(docs: DataFrame, settings: LineDedupSettings = LineDedupSettings()) -> DataFrame:
     """Every row of `docs`, with repeated lines taken out of `text` and counted in `n_lines_removed`.
 
     Lines end at line feeds, and a group's first occurrence is by `doc_id` and then by line. A line without a letter
@@ -131,8 +112,8 @@ def remove_duplicate_lines(
     are passed on, but for one named like the count. An empty table gives no rows.
     """
     texts = docs.select(*_document_key(), "text")
-    occurrences = stage(steps.describe(_lines(texts)), "line-occurrences")
-    groups = _line_groups(occurrences, texts, settings, steps)
+    occurrences = stage(_described(_lines(texts)), "line-occurrences")
+    groups = _line_groups(occurrences, texts, settings)
     grouped = with_components(occurrences.select("node", *_PLACE), groups)
     firsts = (
         grouped.groupBy("component")

@@ -5,10 +5,11 @@ import re
 from itertools import combinations
 
 import pytest
+import regex
 from pyspark.sql import functions as F
 
-from driftgauge.llm.line_dedup import BUILT_IN, remove_duplicate_lines
-from driftgauge.llm.line_steps_in_python import IN_PYTHON
+from driftgauge.llm.edit_bounds import within_edit_distance
+from driftgauge.llm.line_dedup import normalised, remove_duplicate_lines
 from driftgauge.llm.simhash import FINGERPRINT, block_mask, with_simhash
 from tests.llm.corpus import (
     documents,
@@ -37,10 +38,10 @@ def plain_fingerprints(spark, lines):
 
 
 def brute_force(spark, rows):
-    def normalised(line):
+    def plain(line):
         return " ".join(re.findall(r"[^\W_]+", line.lower()))
 
-    lines = {normalised(line) for _, text in rows for line in text.split("\n")} - {""}
+    lines = {plain(line) for _, text in rows for line in text.split("\n")} - {""}
     prints = plain_fingerprints(spark, lines)
 
     def is_linked(a, b):
@@ -52,7 +53,7 @@ def brute_force(spark, rows):
     for doc_id, text in sorted(rows):
         kept = []
         for line in text.split("\n"):
-            group = groups.get(normalised(line))
+            group = groups.get(plain(line))
             if group is None or group not in seen:
                 kept.append(line)
             seen.add(group)
@@ -72,30 +73,26 @@ def test_fingerprints_are_majority_votes(spark):
     }
 
 
-def test_python_describes_lines_as_the_built_in_functions_do(spark):
+def test_a_normalised_line_is_its_words_in_lower_case(spark):
     draw = random.Random(33)
     odd = ["a" + "".join(draw.choices("ab1 .-_\t\rÉßİ²—“日🙂\N{COMBINING ACUTE ACCENT}", k=n % 30)) for n in range(2000)]
-    lines = table(
-        spark, "n long, line string", enumerate([*odd, *(" ".join(made_up_words(draw, n)) for n in range(1, 4000, 99))])
-    )
-    built_in, in_python = (steps.describe(lines).orderBy("n").toArrow().to_pandas() for steps in (BUILT_IN, IN_PYTHON))
-    assert not runs_python(BUILT_IN.describe(lines))
-    assert built_in.drop(columns="node").equals(in_python.drop(columns="node"))
-    assert (built_in["node"].factorize()[0] == in_python["node"].factorize()[0]).all()
+    lines = [*odd, "", " - ", *(" ".join(made_up_words(draw, n)) for n in range(1, 4000, 99))]
+    found = table(spark, "line string", [(line,) for line in lines]).select("line", normalised(F.col("line")))
+    word = regex.compile(r"[\p{L}\p{N}\p{M}]+")
+    assert dict(found.collect()) == {line: " ".join(word.findall(line.lower())) for line in lines}
 
 
-@pytest.mark.parametrize("steps", [BUILT_IN, IN_PYTHON], ids=["built in", "in Python"])
-def test_shortcuts_never_change_the_edit_test(spark, steps):
+def test_shortcuts_never_change_the_edit_test(spark):
     draw = random.Random(19)
     parts = ["a", "é", "ab" * 30, *(" ".join(made_up_words(draw, n)) for n in (1, 3, 12))]
     pairs = [["".join(draw.choices(parts, k=draw.randint(1, 6))) for _ in "ab"] for _ in range(600)]
     rows = [(n, a, b, max(0, edit_distance(a, b) - n % 2)) for n, (a, b) in enumerate(pairs)]
-    near = table(spark, "n long, a string, b string, k int", rows).where(steps.is_near(*map(F.col, "abk")))
+    near = table(spark, "n long, a string, b string, k int", rows).where(within_edit_distance(*map(F.col, "abk")))
     assert sorted(row.n for row in near.collect()) == [n for n, a, b, _ in rows if n % 2 == 0 or a == b]
 
 
-@pytest.mark.parametrize(("steps", "is_large"), [(BUILT_IN, False), (BUILT_IN, True), (IN_PYTHON, False)])
-def test_equals_brute_force_with_a_hot_group_and_chains(spark, request, steps, is_large):
+@pytest.mark.parametrize("is_large", [False, True])
+def test_equals_brute_force_with_a_hot_group_and_chains(spark, request, is_large):
     if is_large:
         request.getfixturevalue("as_if_large")
     draw = random.Random(20)
@@ -108,7 +105,7 @@ def test_equals_brute_force_with_a_hot_group_and_chains(spark, request, steps, i
     lines += [made_up_words(draw, n) for n in range(60)]
     draw.shuffle(lines)
     rows = [(n, "\n".join(" ".join(words) for words in lines[n::40])) for n in range(40)]
-    result = remove_duplicate_lines(documents(spark, rows), steps=steps)
+    result = remove_duplicate_lines(documents(spark, rows))
     assert sorted(map(tuple, result.collect())) == brute_force(spark, rows)
     assert not runs_python(result)
 
