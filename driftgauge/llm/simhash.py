@@ -79,9 +79,10 @@ def with_simhash(rows: DataFrame, words: Column | str) -> DataFrame:
         return F.greatest(_LANE_HALF - 1 - F.shiftright(F.size(f"_voters_{block}"), 1), F.lit(0)) * _LANES
 
     bits = [_majority(F.col(f"_voters_{block}"), F.col(f"_start_{block}"), block) for block in blocks]
+    among_borders = F.array_union(F.transform(words, hash_or_border), F.lit(BLOCK_BORDERS))
     all_hashes = F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
     return (
-        rows.withColumn("_sorted", F.sort_array(F.array_union(F.transform(words, hash_or_border), F.lit(BLOCK_BORDERS))))
+        rows.withColumn("_sorted", F.sort_array(among_borders))
         .withColumns(places)
         .withColumn("_all", F.when(F.least(*n_own) == 0, all_hashes))
         .withColumns({f"_voters_{block}": voters(block) for block in blocks})
