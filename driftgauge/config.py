@@ -82,7 +82,7 @@ class ForestSettings:
     """The regression forest.
 
     `max_bins` limits the split thresholds tried for each feature. In leave-one-out validation, the rows are
-    drawn afresh for every `trees_per_deal` trees; 1 makes all trees independent, at the cost of more Spark jobs.
+    drawn afresh after at most `trees_per_deal` trees; 1 makes all trees independent, at the cost of more Spark jobs.
     """
 
     n_trees: int = 300
