@@ -19,6 +19,7 @@ _ROW_OVERHEAD_BYTES = 24
 _ROWS_PER_SALT = 20_000
 # A key that is not among so many of the heaviest holds too small a share of the rows to need salt.
 _MAX_SALTED_KEYS = 10_000
+_FILTER_SLOTS = 1 << 18
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -39,6 +40,20 @@ def measured(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
+def possibly_in(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """All rows whose key is in the table, and some others, without shuffling them.
+
+    The keys are broadcast as a Bloom filter of fixed size, so a larger table only lets more others through.
+    """
+    mixed = F.xxhash64(key)
+    slot = F.pmod(mixed, F.lit(_FILTER_SLOTS))
+    places = (F.shiftright(mixed, by).bitwiseAND(63).cast("int") for by in (48, 56))
+    one, other = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = one.bitwiseOR(other)
+    slots = table.groupBy(slot.alias("_slot")).agg(F.bit_or(bits).alias("_bits"))
+    return rows.join(F.broadcast(slots), [slot == F.col("_slot"), F.col("_bits").bitwiseAND(bits) == bits], "left_semi")
+
+
 def salted_join(
     rows: DataFrame,
     table: DataFrame,

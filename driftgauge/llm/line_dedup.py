@@ -1,8 +1,9 @@
 """Removing lines that repeat across a corpus, exactly or nearly, with DataFrame functions alone.
 
 A line is *normalised* to its runs of letters and digits, in lower case, with one space between them. Two
-normalised lines are *linked* if their SimHash fingerprints share a pigeonhole key, differ in few bits, and the
-lines pass a test of edit similarity. Of all occurrences of a connected group, only the first stays.
+normalised lines are *linked* if their SimHash fingerprints differ in few bits and the lines pass a test of edit
+similarity. Of all occurrences of a connected group, only the first stays. Candidates for a link share a pigeonhole
+key of their fingerprints or one of the keys of `line_keys`.
 
 Lines travel as hashes. Text is fetched again only for the few that have a candidate.
 """
@@ -16,14 +17,16 @@ from driftgauge.functions.arrays import once
 from driftgauge.llm.buckets import hub_pairs, pairs_across_components, with_both_ends, with_components
 from driftgauge.llm.components import connected_components
 from driftgauge.llm.edit_bounds import within_edit_distance
-from driftgauge.llm.joins import attach, measured
-from driftgauge.llm.simhash import FINGERPRINT, hamming_distance, pigeonhole_keys, with_simhash
-from driftgauge.storage.workspace import stage
+from driftgauge.llm.joins import attach, measured, possibly_in
+from driftgauge.llm.line_keys import sample_keys, with_samples
+from driftgauge.llm.simhash import FINGERPRINT, hamming_distance, pigeonhole_keys, voter_hashes, with_simhash
+from driftgauge.storage.workspace import pin, stage
 
 # Words with single spaces between them. Java scans a run of one category far faster than a run of a union.
 _PHRASE = r"[\p{L}\p{N}\p{M}](?: \p{L}+|\p{L}+| ?[\p{N}\p{M}])*+"
 _DOCUMENT = ["owner", "version"]
 _PLACE = [*_DOCUMENT, "line_no"]
+_OUTLINE = ["length", *FINGERPRINT]
 
 
 @dataclass(frozen=True)
@@ -55,28 +58,42 @@ def _lines(texts: DataFrame) -> DataFrame:
 
 
 def _described(lines: DataFrame) -> DataFrame:
-    """Each `line` that has a word, as its normalised form's hash `node`, `length` and fingerprint."""
+    """Each `line` that has a word, as its normalised form's hash `node`, `length`, fingerprint and samples."""
     worded = lines.withColumn("line", once(normalised(F.col("line")))).where(F.col("line") != "")
-    hashed = with_simhash(worded, F.split("line", " "))
-    return hashed.withColumns({"node": F.xxhash64("line"), "length": F.length("line")}).drop("line")
+    hashed = with_simhash(worded.withColumn("words", F.split("line", " ")), "words")
+    sampled = with_samples(hashed, voter_hashes("words"), "word_samples")
+    return sampled.withColumns({"node": F.xxhash64("line"), "length": F.length("line")}).drop("line", "words")
 
 
-def _bucket_members(occurrences: DataFrame) -> DataFrame:
-    """Each distinct line once for every `bucket`, or key, that it shares with others, and their number."""
-    distinct = occurrences.select("node", "length", *FINGERPRINT).distinct()
-    keyed = stage(distinct, "distinct-lines").withColumn("bucket", F.explode(pigeonhole_keys()))
-    shared = keyed.groupBy("bucket").agg(F.count("*").alias("n_lines")).where(F.col("n_lines") > 1)
-    return stage(attach(keyed, shared, "bucket", spread_by=["node"]), "line-buckets")
+def _first_occurrences(occurrences: DataFrame) -> DataFrame:
+    """Each distinct line where it first occurs. Only places are shuffled to find them, as samples are bulky."""
+    repeated = (
+        occurrences.groupBy("node")
+        .agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("n_occurrences"))
+        .where(F.col("n_occurrences") > 1)
+        .select("node", *(F.col("first")[name].alias(f"first_{name}") for name in _PLACE))
+    )
+    first = F.struct(*(F.coalesce(f"first_{name}", name).alias(name) for name in _PLACE))
+    marked = attach(occurrences, repeated, "node", spread_by=_PLACE, how="left")
+    return marked.where(F.struct(*_PLACE) == first).select(*occurrences.columns)
+
+
+def _bucket_members(firsts: DataFrame) -> DataFrame:
+    """Each distinct line for every `bucket`, or key, that it shares with others, and their number."""
+    keys = F.concat(pigeonhole_keys(), sample_keys("word_samples"))
+    keyed = firsts.select("node", *_OUTLINE, F.explode(keys).alias("bucket"))
+    shared = pin(keyed.groupBy("bucket").agg(F.count("*").alias("n_lines")).where(F.col("n_lines") > 1))
+    likely = stage(possibly_in(keyed, shared, "bucket"), "likely-line-buckets")
+    return stage(attach(likely, shared, "bucket", spread_by=["node"]), "line-buckets")
 
 
-def _with_text(members: DataFrame, occurrences: DataFrame, texts: DataFrame) -> DataFrame:
-    """`node` and a `line` struct of normalised `text`, `length` and fingerprint, for the lines in any bucket."""
-    wanted = occurrences.join(measured(members.select("node").distinct()), "node", "left_semi")
-    firsts = wanted.groupBy("node", "length", *FINGERPRINT).agg(F.min(F.struct(*_PLACE)).alias("place"))
-    places = measured(firsts.select("node", "length", *FINGERPRINT, "place.*"))
+def _texts_of(pairs: DataFrame, firsts: DataFrame, texts: DataFrame) -> DataFrame:
+    """`node` and a `line` struct of normalised `text` and `length`, for the lines at either end of a pair."""
+    nodes = pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct()
+    places = measured(firsts.join(measured(nodes), "node", "left_semi").select("node", "length", *_PLACE).distinct())
     lines = _lines(texts.join(measured(places.select("owner").distinct()), "owner", "left_semi")).join(places, _PLACE)
     text = normalised(F.col("line")).alias("text")
-    return stage(lines.select("node", F.struct(text, "length", *FINGERPRINT).alias("line")), "line-texts")
+    return stage(lines.select("node", F.struct(text, "length").alias("line")), "line-texts")
 
 
 def _edit_budget(settings: LineDedupSettings) -> Column:
@@ -91,14 +108,18 @@ def _may_link(settings: LineDedupSettings) -> Column:
 
 
 def _line_groups(occurrences: DataFrame, texts: DataFrame, settings: LineDedupSettings) -> DataFrame:
-    members = _bucket_members(occurrences)
-    lines = _with_text(members, occurrences, texts)
-    is_linked = _may_link(settings) & within_edit_distance(F.col("a.text"), F.col("b.text"), _edit_budget(settings))
+    firsts = _first_occurrences(occurrences)
+    members = _bucket_members(firsts)
+    is_similar = within_edit_distance(F.col("a.text"), F.col("b.text"), _edit_budget(settings))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        return with_both_ends(pairs, lines, "a", "b").where(is_linked).select("node", "other")
+        pairs = pin(pairs.select("node", "other"))
+        lines = _texts_of(pairs, firsts, texts)
+        return with_both_ends(pairs, lines, "a", "b").where(is_similar).select("node", "other")
 
-    so_far = connected_components(confirmed(hub_pairs(members, "n_lines").distinct()))
+    outlines = pin(members.select("node", *_OUTLINE).distinct()).select("node", F.struct(*_OUTLINE))
+    with_hubs = with_both_ends(hub_pairs(members, "n_lines").distinct(), outlines, "a", "b")
+    so_far = connected_components(confirmed(with_hubs.where(_may_link(settings))))
     others = pairs_across_components(with_components(members, so_far), _may_link(settings))
     return connected_components(so_far.union(confirmed(others)))
 

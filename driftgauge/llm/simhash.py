@@ -61,6 +61,12 @@ def _majority(hashes: Column, start: Column, block: int) -> Column:
     return F.when(start > 0, sum(map(in_all_lanes, _offsets(block)))).otherwise(one_by_one)
 
 
+def voter_hashes(words: Column | str) -> Column:
+    """The distinct hashes of the words that are long enough to tell lines apart."""
+    voters = F.filter(words, lambda word: F.octet_length(word) >= MIN_VOTER_BYTES)
+    return F.array_distinct(F.transform(voters, lambda word: F.xxhash64(word)))
+
+
 def with_simhash(rows: DataFrame, words: Column | str) -> DataFrame:
     """Add the `FINGERPRINT` columns, from a column with a non-empty array of words. Each distinct word has one vote."""
     blocks = range(N_BLOCKS)

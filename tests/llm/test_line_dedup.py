@@ -46,7 +46,7 @@ def brute_force(spark, rows):
 
     def is_linked(a, b):
         differing = [(x ^ y).bit_count() for x, y in zip(prints[a], prints[b])]
-        return differing.count(0) >= 2 and sum(differing) <= 28 and 5 * edit_distance(a, b) <= max(len(a), len(b))
+        return sum(differing) <= 28 and 5 * edit_distance(a, b) <= max(len(a), len(b))
 
     groups = smallest_reachable(lines, (pair for pair in combinations(lines, 2) if is_linked(*pair)))
     seen, result = set(), []
@@ -121,6 +121,31 @@ def test_nearly_all_lines_with_one_other_word_are_found(spark):
     assert first.n_lines_removed == 0 and second.n_lines_removed >= 0.97 * len(lines)
 
 
+def share_found(spark, lines):
+    """Of the lines that edit similarity alone would remove, the share that is removed. No other may be."""
+
+    def is_similar(a, b):
+        budget = max(len(a), len(b)) // 5
+        # An edit spoils at most three runs of three characters.
+        return len(runs[a] - runs[b]) <= 3 * budget >= len(runs[b] - runs[a]) and edit_distance(a, b) <= budget
+
+    runs = {line: set(zip(line, line[1:], line[2:])) for line in lines}
+    links = ((m, n) for (m, a), (n, b) in combinations(enumerate(lines), 2) if is_similar(a, b))
+    expected = {n for n, first in smallest_reachable(range(len(lines)), links).items() if n != first}
+    result = remove_duplicate_lines(documents(spark, enumerate(lines)))
+    removed = {row.doc_id for row in result.collect() if row.n_lines_removed}
+    assert removed <= expected
+    return len(removed) / len(expected)
+
+
+def test_lines_with_2_to_15_percent_other_words_are_found(spark):
+    draw, lines = random.Random(34), []
+    for percent in [2, 5, 10, 15] * 60:
+        words = made_up_words(draw, draw.randint(20, 150))
+        lines += [words, with_other_words(draw, words, max(1, len(words) * percent // 100))]
+    assert share_found(spark, list(map(" ".join, lines))) >= 0.99
+
+
 def test_odd_documents(spark):
     long_line = made_up_words(random.Random(22), 100_000)
     rows = {
