@@ -3,7 +3,8 @@
 A line is *normalised* to its runs of letters and digits, in lower case, with one space between them. Two
 normalised lines are *linked* if their SimHash fingerprints differ in few bits and the lines pass a test of edit
 similarity. Of all occurrences of a connected group, only the first stays. Candidates for a link share a pigeonhole
-key of their fingerprints or one of the keys of `line_keys`.
+key of their fingerprints or one of the keys of `line_keys`. Lines with few words have a second fingerprint, of
+their character bigrams, and either may be the near one. For tiny lines the edit test alone decides.
 
 Lines travel as hashes. Text is fetched again only for the few that have a candidate.
 """
@@ -18,7 +19,7 @@ from driftgauge.llm.buckets import hub_pairs, pairs_across_components, with_both
 from driftgauge.llm.components import connected_components
 from driftgauge.llm.edit_bounds import within_edit_distance
 from driftgauge.llm.joins import attach, measured, possibly_in
-from driftgauge.llm.line_keys import sample_keys, with_samples
+from driftgauge.llm.line_keys import TINY_CHARS, character_grams, deletion_keys, sample_keys, with_samples
 from driftgauge.llm.simhash import FINGERPRINT, hamming_distance, pigeonhole_keys, voter_hashes, with_simhash
 from driftgauge.storage.workspace import pin, stage
 
@@ -26,7 +27,10 @@ from driftgauge.storage.workspace import pin, stage
 _PHRASE = r"[\p{L}\p{N}\p{M}](?: \p{L}+|\p{L}+| ?[\p{N}\p{M}])*+"
 _DOCUMENT = ["owner", "version"]
 _PLACE = [*_DOCUMENT, "line_no"]
-_OUTLINE = ["length", *FINGERPRINT]
+_GRAM_FINGERPRINT = ("gram_simhash_0", "gram_simhash_1")
+_OUTLINE = ["length", *FINGERPRINT, *_GRAM_FINGERPRINT]
+# With fewer long words than this, one changed word is a large share of a line, so its characters describe it too.
+_FEW_WORDS = 8
 
 
 @dataclass(frozen=True)
@@ -58,11 +62,16 @@ def _lines(texts: DataFrame) -> DataFrame:
 
 
 def _described(lines: DataFrame) -> DataFrame:
-    """Each `line` that has a word, as its normalised form's hash `node`, `length`, fingerprint and samples."""
+    """Each `line` that has a word, as its normalised form's hash `node`, `length`, fingerprint and samples.
+
+    A line with few words keeps its text as `short_text`.
+    """
     worded = lines.withColumn("line", once(normalised(F.col("line")))).where(F.col("line") != "")
     hashed = with_simhash(worded.withColumn("words", F.split("line", " ")), "words")
-    sampled = with_samples(hashed, voter_hashes("words"), "word_samples")
-    return sampled.withColumns({"node": F.xxhash64("line"), "length": F.length("line")}).drop("line", "words")
+    sampled = with_samples(hashed.withColumn("voters", voter_hashes("words")), F.col("voters"), "word_samples")
+    short_text = F.when(F.size("voters") < _FEW_WORDS, F.col("line"))
+    described = sampled.withColumns({"node": F.xxhash64("line"), "length": F.length("line"), "short_text": short_text})
+    return described.drop("line", "words", "voters")
 
 
 def _first_occurrences(occurrences: DataFrame) -> DataFrame:
@@ -78,10 +87,25 @@ def _first_occurrences(occurrences: DataFrame) -> DataFrame:
     return marked.where(F.struct(*_PLACE) == first).select(*occurrences.columns)
 
 
-def _bucket_members(firsts: DataFrame) -> DataFrame:
-    """Each distinct line for every `bucket`, or key, that it shares with others, and their number."""
-    keys = F.concat(pigeonhole_keys(), sample_keys("word_samples"))
-    keyed = firsts.select("node", *_OUTLINE, F.explode(keys).alias("bucket"))
+def _keyed(firsts: DataFrame, settings: LineDedupSettings) -> DataFrame:
+    """Each line's `node` and outline for every `bucket`, or key, of its own. Few lines have a gram fingerprint."""
+    text = F.col("short_text")
+    word_keys = F.concat(pigeonhole_keys(), sample_keys("word_samples"))
+    all_keys = F.concat(word_keys, sample_keys("gram_samples"), deletion_keys(text, settings.min_similarity_percent))
+
+    # An edit changes few pairs of characters, which steadies a fingerprint. Longer runs keep samples selective.
+    short = firsts.where(text.isNotNull()).withColumn("grams", character_grams(text, 2))
+    gram_hashes = F.array_distinct(F.transform(character_grams(text, 4), lambda gram: F.xxhash64(gram)))
+    hashed = with_simhash(short, "grams", _GRAM_FINGERPRINT).drop("grams")
+    sampled = pin(with_samples(hashed, gram_hashes, "gram_samples"))
+
+    by_words = firsts.where(text.isNull()).select("node", "length", *FINGERPRINT, F.explode(word_keys).alias("bucket"))
+    by_both = sampled.select("node", *_OUTLINE, F.explode(all_keys).alias("bucket"))
+    return by_words.unionByName(by_both, allowMissingColumns=True)
+
+
+def _bucket_members(keyed: DataFrame) -> DataFrame:
+    """Each distinct line for every `bucket` that it shares with others, and their number."""
     shared = pin(keyed.groupBy("bucket").agg(F.count("*").alias("n_lines")).where(F.col("n_lines") > 1))
     likely = stage(possibly_in(keyed, shared, "bucket"), "likely-line-buckets")
     return stage(attach(likely, shared, "bucket", spread_by=["node"]), "line-buckets")
@@ -102,14 +126,15 @@ def _edit_budget(settings: LineDedupSettings) -> Column:
 
 
 def _may_link(settings: LineDedupSettings) -> Column:
-    """What can be told about lines `a` and `b` without their text."""
-    is_near = hamming_distance("a", "b") <= settings.max_differing_bits
+    """What can be told about lines `a` and `b` without their text. A tiny line's fingerprints tell too little."""
+    n_bits = F.least(hamming_distance("a", "b"), hamming_distance("a", "b", _GRAM_FINGERPRINT))
+    is_near = (n_bits <= settings.max_differing_bits) | (F.least("a.length", "b.length") <= TINY_CHARS)
     return is_near & (F.abs(F.col("a.length") - F.col("b.length")) <= _edit_budget(settings))
 
 
 def _line_groups(occurrences: DataFrame, texts: DataFrame, settings: LineDedupSettings) -> DataFrame:
     firsts = _first_occurrences(occurrences)
-    members = _bucket_members(firsts)
+    members = _bucket_members(_keyed(firsts, settings))
     is_similar = within_edit_distance(F.col("a.text"), F.col("b.text"), _edit_budget(settings))
 
     def confirmed(pairs: DataFrame) -> DataFrame:

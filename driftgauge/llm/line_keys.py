@@ -3,15 +3,44 @@
 A few changed words touch every block of a fingerprint, however long the line is. A *sample* rests on only three
 of a line's features, the first or last in a random order that all lines share (Broder, 1997). So its chance to
 survive depends on the share of features that changed and not on their number: about 0.4 if 15% were replaced.
+
+The features are a line's long words, and if it has few, its character n-grams as well. A tiny line has too few even
+of those, so its keys are what is left of it after deletions (Bocek, Hunt and Stiller, 2007), which miss nothing.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+TINY_CHARS = 19
+
 _N_ORDERS = 12
 _SAMPLE_SIZE = 3
 
 
+def character_grams(line: Column, size: int) -> Column:
+    """A line's runs of `size` characters. It is padded with spaces, so that each character is in as many runs."""
+    padding = F.lit(" " * (size - 1))
+    return F.regexp_extract_all(F.concat(padding, line, padding), F.lit(f"(?=(.{{{size}}}))."), 1)
+
+
+def deletion_keys(line: Column, min_similarity_percent: int) -> Column:
+    """An array of keys, one of which is shared by any two lines of up to `TINY_CHARS` that are so similar.
+
+    Such lines have that share of the longer one's characters in common, so each has to lose at most the rest.
+    """
+
+    def shortened(text: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.length(text) + 1), lambda at: F.overlay(text, F.lit(""), at, 1))
+
+    def delete_one(texts: Column, _: Column) -> Column:
+        return F.array_distinct(F.flatten(F.transform(texts, shortened)))
+
+    n_deletions = F.floor(F.length(line) * (100 - min_similarity_percent) / 100).cast("int")
+    remains = F.aggregate(F.array_repeat(F.lit(0), n_deletions), F.array(line), delete_one)
+    keys = F.transform(remains, lambda text: F.xxhash64(text))
+    return F.when(F.length(line) <= TINY_CHARS, keys).otherwise(F.array())
+
+
 def with_samples(rows: DataFrame, hashes: Column, name: str) -> DataFrame:
     """Add an array with a hash of each sample, from an array of the features' distinct hashes.
 

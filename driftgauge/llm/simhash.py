@@ -9,6 +9,7 @@ the projection is sparse: a word votes only in the block that its hash picks, an
 blocks as they are. A block that no word picked is voted on by all, so that a key seldom rests on one word.
 """
 
+from collections.abc import Sequence
 from itertools import batched, combinations
 
 from pyspark.sql import Column, DataFrame
@@ -67,8 +68,8 @@ def voter_hashes(words: Column | str) -> Column:
     return F.array_distinct(F.transform(voters, lambda word: F.xxhash64(word)))
 
 
-def with_simhash(rows: DataFrame, words: Column | str) -> DataFrame:
-    """Add the `FINGERPRINT` columns, from a column with a non-empty array of words. Each distinct word has one vote."""
+def with_simhash(rows: DataFrame, words: Column | str, names: Sequence[str] = FINGERPRINT) -> DataFrame:
+    """Add a fingerprint's columns, from a column with a non-empty array of words. Each distinct word has one vote."""
     blocks = range(N_BLOCKS)
     # Sorted in among the hashes, the borders of the blocks' ranges cut them into each block's own voters.
     places = {f"_at_{at}": F.array_position("_sorted", border).cast("int") for at, border in enumerate(BLOCK_BORDERS)}
@@ -93,7 +94,7 @@ def with_simhash(rows: DataFrame, words: Column | str) -> DataFrame:
         .withColumn("_all", F.when(F.least(*n_own) == 0, all_hashes))
         .withColumns({f"_voters_{block}": voters(block) for block in blocks})
         .withColumns({f"_start_{block}": start(block) for block in blocks})
-        .select(*rows.columns, *(sum(part).alias(name) for part, name in zip(batched(bits, 3), FINGERPRINT)))
+        .select(*rows.columns, *(sum(part).alias(name) for part, name in zip(batched(bits, 3), names)))
     )
 
 
@@ -107,6 +108,6 @@ def pigeonhole_keys() -> Column:
     return F.array(*(key(number, blocks) for number, blocks in enumerate(combinations(range(N_BLOCKS), 2))))
 
 
-def hamming_distance(first: str, second: str) -> Column:
+def hamming_distance(first: str, second: str, names: Sequence[str] = FINGERPRINT) -> Column:
     """The number of bits in which the fingerprints of two aliased rows differ."""
-    return sum(F.bit_count(F.col(f"{first}.{name}").bitwiseXOR(F.col(f"{second}.{name}"))) for name in FINGERPRINT)
+    return sum(F.bit_count(F.col(f"{first}.{name}").bitwiseXOR(F.col(f"{second}.{name}"))) for name in names)

@@ -146,6 +146,35 @@ def test_lines_with_2_to_15_percent_other_words_are_found(spark):
     assert share_found(spark, list(map(" ".join, lines))) >= 0.99
 
 
+def test_short_numbered_and_dated_lines_are_found(spark):
+    # Page furniture, made up for the test.
+    lines = [
+        "posted on 12 may by ann", "posted on 13 may by ann", "page 3 of 10", "page 4 of 10", "12 comments",
+        "13 comments", "1 like", "2 like", "2024 05 12 10 31", "2024 06 13 10 32", "fig 1", "fig 2", "no 1", "no 2",
+    ]
+    assert share_found(spark, lines) == 1
+
+
+def test_short_and_unspaced_lines_with_one_other_character_are_found(spark):
+    draw, lines = random.Random(35), []
+    unspaced = ["".join(chr(0x4E00 + draw.randrange(2000)) for _ in range(n)) for n in range(5, 105)]
+    for line in [*unspaced, *(" ".join(made_up_words(draw, 2 + n % 6)) for n in range(150))]:
+        place = draw.randrange(len(line))
+        lines += [line, f"{line[:place]}7{line[place + 1 :]}"]
+    assert share_found(spark, lines) == 1
+
+
+def test_tiny_lines_are_linked_by_edit_similarity_alone(spark):
+    draw, lines = random.Random(36), []
+    for length in [*range(4, 20)] * 8:
+        line = "".join(draw.choices("abcdefgh日𠀀", k=length))
+        edited = list(line)
+        for place in draw.sample(range(length), length // 5):
+            edited[place] = draw.choice(["", "7"])
+        lines += [line, "".join(edited)]
+    assert share_found(spark, lines) == 1
+
+
 def test_odd_documents(spark):
     long_line = made_up_words(random.Random(22), 100_000)
     rows = {
