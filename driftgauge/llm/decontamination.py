@@ -43,11 +43,42 @@ def normalise(text: str) -> str:
     return " ".join(text.lower().split())
 
 
-def with_item_lines(benchmark: DataFrame, min_chars: int = 80) -> DataFrame:
-    """`item_id` and `text` of the items and of their long lines, to catch items that lost some of their lines."""
-    items = benchmark.select("item_id", "text")
-    lines = items.where(F.col("text").contains("\n")).withColumn("text", F.explode(F.split("text", "\n")))
-    return items.unionByName(lines.where(F.length("text") >= min_chars))
+def _remnants(item: str, min_chars: int, min_words: int) -> list[str]:
+    """An item's long lines, and the runs of its short lines that are just long enough together.
+
+    A long line is found by itself if it stayed, so runs pass over all of those. They may also pass over one
+    stretch of short lines, which keeps their number within the square of the lines'.
+    """
+
+    def is_long(text: str) -> bool:
+        return len(text) >= min_chars or len(text.split()) >= min_words
+
+    found, unbroken, broken_off, resumed = set(), set(), set(), set()
+    for line in filter(str.strip, item.split("\n")):
+        if is_long(line):
+            found.add(line)
+            continue
+        resumed = {f"{run} {line}" for run in broken_off | resumed}
+        broken_off |= unbroken
+        unbroken = {line, *(f"{run} {line}" for run in unbroken)}
+        found.update(filter(is_long, unbroken | resumed))
+        unbroken, resumed = unbroken - found, resumed - found
+    return sorted(found)
+
+
+def with_item_lines(benchmark: DataFrame, min_chars: int = 80, min_words: int = 8) -> DataFrame:
+    """`item_id` and `text` of the items and of what is left when they lose some of their lines.
+
+    What is left, one line or several joined, counts from `min_words` words or `min_chars` characters.
+    """
+
+    @F.arrow_udf("array<string>")
+    def remnants(texts: pa.Array) -> pa.Array:
+        return pa.array([_remnants(text, min_chars, min_words) for text in as_strings(texts)], pa.list_(pa.string()))
+
+    items, text = benchmark.select("item_id", "text"), F.col("text")
+    parts = items.where(text.contains("\n")).withColumn("text", F.explode(remnants(text.cast("binary"))))
+    return items.unionByName(parts)
 
 
 def _leaks_of_block(text: Column, block: Broadcast, error_rate: float) -> Column:
