@@ -3,14 +3,17 @@
 import random
 import re
 from itertools import combinations
+from pathlib import Path
 
 import pytest
 import regex
 from pyspark.sql import functions as F
 
+from driftgauge.llm import line_dedup
 from driftgauge.llm.edit_bounds import within_edit_distance
 from driftgauge.llm.line_dedup import normalised, remove_duplicate_lines
 from driftgauge.llm.simhash import FINGERPRINT, block_mask, with_simhash
+from driftgauge.storage.workspace import shared_folder
 from tests.llm.corpus import (
     documents,
     edit_distance,
@@ -194,3 +197,15 @@ def test_odd_documents(spark):
     found = [(row.doc_id, row.text, row.n_lines_removed, row.lines) for row in result.collect()]
     assert sorted(found, key=repr) == sorted(((row[0], *rows[row], "lines") for row in given), key=repr)
     assert result.columns == [*docs.columns, "n_lines_removed"]
+
+
+def test_several_passes_find_the_same_lines_and_leave_no_bulky_table(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_LINES_PER_PASS", 30)
+    draw, lines = random.Random(37), ["fig 1", "fig 2", "fig 33"]
+    for n_words in range(4, 30):
+        line = " ".join(made_up_words(draw, n_words))
+        lines += [line, f"7{line[1:]}"]
+    scratch = Path(shared_folder(spark).removeprefix("file:")) / "driftgauge"
+    before = set(scratch.glob("*"))
+    assert share_found(spark, lines) == 1
+    assert {path.name.rpartition("-")[0] for path in set(scratch.glob("*")) - before} <= {"edges", "line-links"}
