@@ -42,8 +42,9 @@ def find_stuck_days(days: DataFrame, catalog: Lookup) -> DataFrame:
     """
     # Channels of equal height share the place of the first of them.
     ground_up = Window.partitionBy("file_id", "date").orderBy(F.array_position("channel_heights", height_at()))
+    is_still_or_swings = (temp_range() == 0) | (temp_range() > DAMPED_RANGE)
     return (
-        catalog.attach(days.where(F.col("n_readings") >= MIN_READINGS_FOR_RANGE))
+        catalog.attach(days.where((F.col("n_readings") >= MIN_READINGS_FOR_RANGE) & is_still_or_swings))
         .where(height_at().isNotNull())
         .withColumn("range_below", F.max(temp_range()).over(ground_up.rangeBetween(Window.unboundedPreceding, -1)))
         .where((temp_range() == 0) & (F.col("range_below") > DAMPED_RANGE))
