@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from driftgauge.config import DAMPED_RANGE, EXTENDED, MIN_READINGS_FOR_RANGE
 from driftgauge.operators.catalog import channel_at, height_at
 from driftgauge.operators.features import screened_days
-from driftgauge.operators.lines import readings, samples
+from driftgauge.operators.lines import profile, readings, samples
 from driftgauge.operators.rollup import mean_gradient, reading_days, temp_range
+from driftgauge.operators.series import n_tasks_for
 from driftgauge.operators.sheet import DEPTH
 from driftgauge.operators.training import labels_of_day
 from driftgauge.plans.common import TOLERANCE, load_labelled, load_sensors
@@ -136,15 +137,21 @@ def site_daily_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A site's overlapping downloads and copies as one daily profile, each instant counted once.
 
     Of readings for the same instant the one received last wins, then the greatest file name and
-    line. The winner is found by an aggregate, so any number of copies shrinks before the shuffle.
+    line. Whole samples are shuffled once, by site and day, and only then taken apart into readings.
     """
     sensors = load_sensors(spark, data_dir).where(F.col("site_key").isNotNull())
-    day = ["site_key", F.col("local_day").alias("date"), channel_at().alias("channel")]
+    site_day, precedence = ["site_key", "date"], ["received_at", "source_file", "line_no"]
     instants = (
-        readings(samples(sensors, "site_key", "source_file"))
-        .groupBy(*day, "instant")
+        samples(sensors, "site_key", "source_file")
+        .withColumnRenamed("local_day", "date")
+        .select(*site_day, *precedence, "instant", "channel_names", profile().alias("temps"))
+        .repartition(n_tasks_for(sensors.lines), *site_day)
+        .withColumn("rank", F.row_number().over(Window.partitionBy(*site_day).orderBy(*precedence)))
+        .select("*", F.posexplode_outer("temps").alias("level", "temp"))
+        .where(F.col("temp").isNotNull())
+        .groupBy(*site_day, channel_at().alias("channel"), "instant")
         .agg(
-            F.max_by("temp", F.struct("received_at", "source_file", "line_no")).alias("kept"),
+            F.max_by("temp", "rank").alias("kept"),
             F.count("*").alias("n_copies"),
             (F.min("temp") != F.max("temp")).alias("is_conflict"),
         )
