@@ -111,8 +111,9 @@ def run_quality_control(sensors: SensorData, quarantine_path: str, statistics_pa
     named = dated.repartition(n_tasks_for(sensors.lines), *file_month).join(names.hint("merge"), file_month)
     accepted = F.when(is_accepted, F.col("temp"))
     statistics = {"mean": F.avg, "min": F.min, "max": F.max, "var": F.var_samp}
+    # The last bits of a variance follow the order of its readings.
     days = (
-        flag_readings(named)
+        flag_readings(named.sortWithinPartitions(*_LINE))
         .groupBy(*file_month, "source_file", "date", channel)
         .agg(
             F.count("*").alias("n_readings"),
