@@ -3,7 +3,7 @@
 import random
 import re
 from itertools import combinations
-from pathlib import Path
+from uuid import uuid4
 
 import pytest
 import regex
@@ -13,7 +13,7 @@ from driftgauge.llm import line_dedup
 from driftgauge.llm.edit_bounds import within_edit_distance
 from driftgauge.llm.line_dedup import normalised, remove_duplicate_lines
 from driftgauge.llm.simhash import FINGERPRINT, block_mask, with_simhash
-from driftgauge.storage.workspace import shared_folder
+from driftgauge.storage import workspace
 from tests.llm.corpus import (
     documents,
     edit_distance,
@@ -199,13 +199,12 @@ def test_odd_documents(spark):
     assert result.columns == [*docs.columns, "n_lines_removed"]
 
 
-def test_several_passes_find_the_same_lines_and_leave_no_bulky_table(spark, monkeypatch):
+def test_several_passes_find_the_same_lines_and_leave_no_bulky_table(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(line_dedup, "_LINES_PER_PASS", 30)
     draw, lines = random.Random(37), ["fig 1", "fig 2", "fig 33"]
     for n_words in range(4, 30):
         line = " ".join(made_up_words(draw, n_words))
         lines += [line, f"7{line[1:]}"]
-    scratch = Path(shared_folder(spark).removeprefix("file:")) / "driftgauge"
-    before = set(scratch.glob("*"))
+    monkeypatch.setattr(workspace, "scratch_path", lambda _, label: f"{tmp_path}/{label}-{uuid4().hex}")
     assert share_found(spark, lines) == 1
-    assert {path.name.rpartition("-")[0] for path in set(scratch.glob("*")) - before} <= {"edges", "line-links"}
+    assert {path.name.rpartition("-")[0] for path in tmp_path.iterdir()} == {"edges", "line-links"}
