@@ -20,7 +20,8 @@ def test_codes_somewhat_over_the_broadcast_threshold_keep_lines_in_place(spark,
 
 def test_days_without_any_label_are_not_shuffled_for_training(spark, tmp_path):
     area = scenarios.worked_example()
-    area.add_file("site_12_old.csv", "timestamp,0.2 m", *(f"{year}-06-01 12:00,1" for year in range(1700, 2000)))
+    lines = (f"2023-{month:02}-{day:02} 12:00,1" for month in range(1, 13) for day in range(1, 26))
+    area.add_file("site_12_old.csv", "timestamp,0.2 m", *lines)
     data = JobData.prepare(tables.read_inputs(spark, area.write_tables(tmp_path)), EXTENDED)
     assert data.channel_days.count() > 300
     assert rows_shuffled(spark, lambda: training_set(data.sensors, EXTENDED, data.channel_days)) < 100
