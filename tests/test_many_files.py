@@ -4,13 +4,14 @@ from pyspark.sql import functions as F
 
 from driftgauge.functions.hash_sets import is_among
 from driftgauge.sources.sensor_folder import read_sensor_folder
+from driftgauge.storage.settings import session_setting
 
 
-def test_small_files_share_tasks(spark, tmp_path, set_conf):
-    set_conf("spark.sql.files.minPartitionNum", "2")
+def test_small_files_share_tasks(spark, tmp_path):
     for site in range(200):
         (tmp_path / f"site_{site}.csv").write_text("timestamp,0.2 m\n2026-01-01 12:00,1\n")
-    _, lines = read_sensor_folder(spark, str(tmp_path))
+    with session_setting(spark, "spark.sql.files.minPartitionNum", "2"):
+        _, lines = read_sensor_folder(spark, str(tmp_path))
     assert lines.count() == 200
     assert lines.rdd.getNumPartitions() <= 3
 
