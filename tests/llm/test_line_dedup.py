@@ -24,6 +24,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     with_other_words,
 )
+from tests.shuffles import rows_shuffled
 
 
 def plain_fingerprints(spark, lines):
@@ -208,3 +209,13 @@ def test_several_passes_find_the_same_lines_and_leave_no_bulky_table(spark, monk
     monkeypatch.setattr(workspace, "scratch_path", lambda _, label: f"{tmp_path}/{label}-{uuid4().hex}")
     assert share_found(spark, lines) == 1
     assert {path.name.rpartition("-")[0] for path in tmp_path.iterdir()} == {"edges", "line-links"}
+
+
+def test_lines_with_a_passage_in_common_are_not_listed_in_pairs(spark):
+    draw = random.Random(43)
+    passage = " ".join(f"passage{letter}" for letter in "abcdefghijklmnop")
+    lines = [" ".join([passage, *(str(draw.randrange(100, 1000)) for _ in range(30))]) for _ in range(300)]
+    docs, found = documents(spark, enumerate([*lines, *(f"{line} 7" for line in lines[:5])])), []
+    n_shuffled = rows_shuffled(spark, lambda: found.extend(remove_duplicate_lines(docs).collect()))
+    assert {row.doc_id for row in found if row.n_lines_removed} == set(range(300, 305))
+    assert n_shuffled < 50 * len(lines)
