@@ -1,12 +1,11 @@
-"""Counting the rows that some work shuffles."""
+"""Counting the rows and bytes that some work shuffles."""
 
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
 
-def rows_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
-    """The most rows that any one stage of the work writes to a shuffle."""
+def _stages(spark: SparkSession, work: Callable[[], object]) -> list:
     context = spark.sparkContext._jsc.sc()
     tracker = spark.sparkContext.statusTracker()
     context.listenerBus().waitUntilEmpty()
@@ -15,4 +14,14 @@ def rows_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
     context.listenerBus().waitUntilEmpty()
     jobs = set(tracker.getJobIdsForGroup()) - earlier
     stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds if tracker.getStageInfo(stage)}
-    return max(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    return [context.statusStore().lastStageAttempt(stage) for stage in stages]
+
+
+def rows_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The most rows that any one stage of the work writes to a shuffle."""
+    return max(stage.shuffleWriteRecords() for stage in _stages(spark, work))
+
+
+def bytes_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The bytes that all stages of the work write to shuffles."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages(spark, work))
