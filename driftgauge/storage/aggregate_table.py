@@ -37,10 +37,13 @@ class AggregateTable(CommittedTable):
         """Whether the step is committed."""
         return step.number <= self.last_step(step.source)
 
-    def add(self, step: Step, rows: DataFrame) -> None:
-        """Commit a step's rows, which have no key twice, unless the step is in already."""
+    def add(self, step: Step, rows: DataFrame) -> DataFrame:
+        """Commit a step's rows, which have no key twice, unless the step is in already.
+
+        Returns the same rows. If they were written just now, they are read from there and not worked out again.
+        """
         if self.has(step):
-            return
+            return rows
         version, commit = 0, {"schema": rows.schema.jsonValue(), "steps": {}, "sizes": {}}
         if (latest := self.latest_version()) is not None:
             version, commit = latest + 1, self._latest_commit()
@@ -52,6 +55,7 @@ class AggregateTable(CommittedTable):
             sizes[folder] = self._fs.n_bytes(f"{self._path}/{folder}")
 
         append(rows)
+        own_folder = next(reversed(sizes))
         if len(sizes) > MAX_PARTS:
             merged = dict([sizes.popitem(), sizes.popitem()])
             while sizes and next(reversed(sizes.values())) <= sum(merged.values()):
@@ -59,6 +63,7 @@ class AggregateTable(CommittedTable):
             append(self._combine(self._read_folders(commit, merged)))
         commit["steps"][step.source] = step.number
         self._fs.create_json(self._commit_path(version), commit | {"folders": dict(enumerate(sizes))})
+        return self._read_folders(commit, [own_folder])
 
     def read(self, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """One row per key. `only` picks the keys that are wanted, before anything is combined."""

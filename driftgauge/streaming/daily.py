@@ -13,7 +13,6 @@ from driftgauge.operators.catalog import SensorData, channel_at, has_channels, h
 from driftgauge.operators.features import feature_days
 from driftgauge.operators.lookup import Lookup
 from driftgauge.storage.aggregate_table import AggregateTable, Step
-from driftgauge.storage.workspace import pin
 from driftgauge.streaming.runner import LiveTable, start
 
 
@@ -50,10 +49,17 @@ def start_daily_features(
 
 
 def _on_same_days(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """The stored rows of the file days that `new` has. Bounds on files and dates let the scan skip most others."""
-    touched = Lookup.of(new.select("file_id", "date").distinct(), ["file_id", "date"])
-    low, high, first, last = touched.table.agg(F.min("file_id"), F.max("file_id"), F.min("date"), F.max("date")).first()
-    return touched.attach(stored.where(F.col("file_id").between(low, high) & F.col("date").between(first, last)))
+    """The stored rows of the file days that `new` has. Bounds on files and dates let the scan skip most others.
+
+    The join goes by file alone, so its shuffle also serves to merge the rows, name their channels and gather the days.
+    """
+    dates = new.where(F.col("level") == 0).groupBy("file_id").agg(F.collect_set("date").alias("dates"))
+    touched = Lookup.of(dates, ["file_id"])
+    low, high, first, last = touched.table.agg(
+        F.min("file_id"), F.max("file_id"), F.min(F.array_min("dates")), F.max(F.array_max("dates"))
+    ).first()
+    nearby = stored.where(F.col("file_id").between(low, high) & F.col("date").between(first, last))
+    return touched.attach(nearby).where(F.array_contains("dates", F.col("date"))).drop("dates")
 
 
 def start_depth_scoring(sensors: SensorData, model_path: str, folder: str, every: str | None = None) -> LiveTable:
@@ -70,8 +76,7 @@ def start_depth_scoring(sensors: SensorData, model_path: str, folder: str, every
     stored = AggregateTable(spark, f"{folder}/rollup", lambda parts: in_date_order(rollup.merge_channel_days(parts)))
 
     def summarise(batch: SensorData, step: Step) -> DataFrame:
-        new = pin(_dated_days(batch, preset))
-        stored.add(step, in_date_order(new))
+        new = stored.add(step, in_date_order(_dated_days(batch, preset)))
         revised = stored.read(partial(_on_same_days, new=new))
         all_kept = batch.catalog.attach(revised).withColumn("is_dropped", F.lit(False))
         return model.score(feature_days(all_kept, batch.catalog, preset)).select(
