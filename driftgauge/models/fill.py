@@ -49,7 +49,7 @@ class MedianFill:
         """Of a row with `features`: how many known features have a value of their own."""
         return F.size(F.array_compact(values_in_order(self.features)))
 
-    def _rounded_values(self) -> Column:
+    def rounded_values(self) -> Column:
         """`values`, finite and in single precision.
 
         The last bits of a variance depend on the order in which partial aggregates met, and must
@@ -64,7 +64,7 @@ class MedianFill:
 
     def vector(self) -> Column:
         """`values` as the finite, rounded vector that tree models take."""
-        return array_to_vector(self._rounded_values())
+        return array_to_vector(self.rounded_values())
 
     def matrix(self, rows: DataFrame, n_rows: int, label: Column, *keep: str) -> DataFrame:
         """Pinned `label` and `vector` for fitting, beside the columns to `keep`.
@@ -77,7 +77,7 @@ class MedianFill:
         """
         carried = dict.fromkeys([*ROW_KEY, *keep])
         return pin(
-            rows.select(*carried, label.alias("label"), self._rounded_values().alias("values"))
+            rows.select(*carried, label.alias("label"), self.rounded_values().alias("values"))
             .repartition(math.ceil(n_rows / ROWS_PER_PARTITION), *ROW_KEY)
             .sortWithinPartitions(*ROW_KEY)
             .select(*keep, "label", array_to_vector(F.col("values")).alias("vector"))

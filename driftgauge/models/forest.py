@@ -6,8 +6,9 @@ and groves that grow side by side keep the cluster busy between them.
 """
 
 import threading
+from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 from typing import Any, Self
 
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -19,6 +20,7 @@ from driftgauge.errors import NoTrainingRowsError
 from driftgauge.functions.depths import floor_at_zero
 from driftgauge.models.concurrency import MAX_CONCURRENT_FITS, side_by_side
 from driftgauge.models.fill import MedianFill
+from driftgauge.models.scoring import forest_mean
 from driftgauge.operators.sheet import DEPTH
 
 PREDICTED = "predicted_snow_depth_cm"
@@ -110,15 +112,13 @@ class DepthModel:
         matrix = fill.matrix(rows, depths.n_rows, depths.to_offset(F.col(DEPTH)))
         return cls(fill, depths, side_by_side(rows.sparkSession, partial(fit_grove, matrix), grove_settings(forest)))
 
+    @cached_property
+    def _mean_offset(self) -> Callable[[Column], Column]:
+        return forest_mean(self.groves)
+
     def predict(self, days: DataFrame, column: str) -> DataFrame:
         """Add the forest's unfloored value for each row's `features`. This needs no shuffle."""
-        days = days.withColumn("vector", self.fill.vector())
-        sizes = {}
-        for index, grove in enumerate(self.groves):
-            days = grove.transform(days).withColumnRenamed("prediction", f"grove_{index}")
-            sizes[f"grove_{index}"] = grove.getNumTrees
-        offset = sum(F.col(name) * n_trees for name, n_trees in sizes.items()) / sum(sizes.values())
-        return days.withColumn(column, self.depths.from_offset(offset)).drop("vector", *sizes)
+        return days.withColumn(column, self.depths.from_offset(self._mean_offset(self.fill.rounded_values())))
 
     def score(self, days: DataFrame) -> DataFrame:
         """Add `predicted_snow_depth_cm`: the forest's value, floored at 0."""
