@@ -219,3 +219,21 @@ def test_lines_with_a_passage_in_common_are_not_listed_in_pairs(spark):
     n_shuffled = rows_shuffled(spark, lambda: found.extend(remove_duplicate_lines(docs).collect()))
     assert {row.doc_id for row in found if row.n_lines_removed} == set(range(300, 305))
     assert n_shuffled < 50 * len(lines)
+
+
+def test_keys_are_made_by_methods_small_enough_for_the_jit(spark, set_conf, monkeypatch, capsys):
+    def longest_allowed():
+        return int(spark.conf.get("spark.sql.codegen.hugeMethodLimit"))
+
+    def staged(rows, label):
+        rows.explain("codegen")
+        sizes = map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))
+        sizes_in_use.extend(size for size in sizes if size <= longest_allowed())
+        return workspace.staged(rows, label)
+
+    sizes_in_use, allowed_before = [], longest_allowed()
+    set_conf("spark.sql.adaptive.enabled", "false")
+    monkeypatch.setattr(line_dedup, "staged", staged)
+    assert share_found(spark, ["fig 1", "fig 2"]) == 1
+    assert max(sizes_in_use) <= 8_000
+    assert longest_allowed() == allowed_before
